@@ -29,45 +29,42 @@ def build_session(master: str = "local[*]", app_name: str = "brewlake", **conf:
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    Tables, snapshots, reports and checkpoints that the library writes live below it, so
-    every executor can read them after a loss. It is read from the session and never
-    invented here; callers that run without a cluster setting (tests) set it first.
-    """
-    jsc = spark.sparkContext._jsc
-    found = None
-    try:
-        opt = jsc.sc().getCheckpointDir()
-        if opt.isDefined():
-            found = opt.get()
-    except Exception:
-        found = None
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can read"
-        )
-    return found.rstrip("/")
+def warehouse_dir(spark: SparkSession) -> str:
+    """The session's warehouse folder (``spark.sql.warehouse.dir``), shared storage on a cluster."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, e.g. ``work_path(spark, 'warehouse', 'raw')``."""
-    return "/".join([shared_dir(spark), "brewlake", *parts])
+    """A path for the library's stored tables, below the warehouse folder."""
+    return "/".join([warehouse_dir(spark), "brewlake", *parts])
 
 
 def new_run_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh, never-used path below the shared folder, for one run's output."""
+    """A fresh, never-used path below the warehouse folder, for one run's output."""
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` when none is configured."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The configured checkpoint folder, if any."""
+    opt = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if opt.isDefined():
+        return opt.get()
+    return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """Return the cluster's checkpoint folder (``spark.checkpoint.dir``).
+
+    It is read from the session. Only when none is configured is one set: ``fallback`` if
+    given (tests), else a folder below the warehouse, which is shared storage on a cluster.
+    """
+    found = checkpoint_dir(spark)
+    if found:
+        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            spark.sparkContext.setCheckpointDir(found)
+        return found
+    target = fallback or work_path(spark, "_checkpoints")
+    if fallback:
         os.makedirs(fallback, exist_ok=True)
-        spark.sparkContext.setCheckpointDir(fallback)
-        return shared_dir(spark)
+    spark.sparkContext.setCheckpointDir(target)
+    return target

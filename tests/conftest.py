@@ -22,7 +22,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", "brewlake-tests", spark__sql__shuffle__partitions="8")
+    s = build_session(
+        "local[4]", "brewlake-tests",
+        spark__sql__shuffle__partitions="8",
+        spark__sql__warehouse__dir=tempfile.mkdtemp(prefix="brewlake-wh-"),
+    )
     s.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="brewlake-ckpt-"))
     yield s
