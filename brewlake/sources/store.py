@@ -70,9 +70,11 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 
 def enforce_nullability(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Re-apply a schema's nullability (Parquet reads every column back as nullable).
+    """Cast to a schema and enforce its required columns (Parquet reads all back as nullable).
 
-    Non-nullable columns are checked: a NULL there fails the write instead of being stored.
+    A NULL in a required column fails the query instead of being stored or returned. The
+    trailing ``coalesce`` default is never reached; it only lets Spark declare the column
+    non-nullable again.
     """
     from pyspark.sql import functions as F
 
@@ -80,7 +82,11 @@ def enforce_nullability(df: DataFrame, schema: T.StructType) -> DataFrame:
     for f in schema.fields:
         c = F.col(f.name).cast(f.dataType)
         if not f.nullable:
-            c = F.coalesce(c, F.raise_error(F.lit(f"NULL in required column {f.name}")).cast(f.dataType))
+            guarded = F.when(c.isNotNull(), c).otherwise(
+                F.raise_error(F.lit(f"NULL in required column {f.name}")).cast(f.dataType)
+            )
+            c = F.coalesce(guarded, F.lit(0).cast("timestamp").cast(f.dataType)
+                           if isinstance(f.dataType, (T.TimestampType, T.DateType)) else F.lit(0).cast(f.dataType))
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
@@ -122,10 +128,9 @@ class VersionedTable:
         path = self.current_path()
         if path is None:
             raise FileNotFoundError(f"no table at {self.root}")
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        if schema is None:
+            return self.spark.read.parquet(path)
+        return enforce_nullability(self.spark.read.schema(schema).parquet(path), schema)
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
@@ -142,3 +147,66 @@ def publish_table_view(spark: SparkSession, table: VersionedTable, qualified_nam
     """Point a catalog view at the table's current version (one atomic catalog update)."""
     path = table.current_path()
     spark.sql(f"CREATE OR REPLACE VIEW {qualified_name} AS SELECT * FROM parquet.`{path}`")
+
+
+class PartitionedTable:
+    """A table split by one key (e.g. ``run_date``) whose partitions are replaced atomically.
+
+    Each partition's rows live in an immutable folder; a small manifest maps partition
+    values to folders. Replacing a partition writes its new folder first and then rewrites
+    the manifest with one atomic rename, so readers see the old or the new rows of that
+    partition and all other partitions untouched. An empty replacement removes the
+    partition from the manifest (which Spark's dynamic partition overwrite cannot do).
+    """
+
+    MANIFEST = "_manifest.json"
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.schema = schema
+
+    def manifest(self) -> dict[str, str]:
+        import json
+
+        text = read_text_file(self.spark, f"{self.root}/{self.MANIFEST}")
+        return json.loads(text) if text else {}
+
+    def _save(self, manifest: dict[str, str]) -> None:
+        import json
+
+        write_text_file(self.spark, f"{self.root}/{self.MANIFEST}", json.dumps(manifest, sort_keys=True))
+
+    def write_all(self, df: DataFrame) -> None:
+        """Replace the partitions present in ``df`` with its rows, in one manifest update."""
+        from pyspark.sql import functions as F
+
+        version = uuid.uuid4().hex
+        path = f"{self.root}/_p/{version}"
+        rows = enforce_nullability(df, self.schema)
+        rows.withColumn("_part", F.col(self.key).cast("string")).write.partitionBy("_part").parquet(path)
+        found = [r["_part"] for r in self.spark.read.parquet(path).select("_part").distinct().collect()]
+        m = self.manifest()
+        for value in found:
+            m[str(value)] = f"_p/{version}/_part={value}"
+        self._save(m)
+
+    def replace_partition(self, value: str, df: DataFrame) -> None:
+        """Make ``df`` (rows whose key equals ``value``) the whole content of that partition."""
+        version = uuid.uuid4().hex
+        path = f"{self.root}/_p/{version}"
+        enforce_nullability(df, self.schema).write.parquet(path)
+        m = self.manifest()
+        if self.spark.read.parquet(path).limit(1).count() == 0:
+            m.pop(str(value), None)
+        else:
+            m[str(value)] = f"_p/{version}"
+        self._save(m)
+
+    def read(self, values: list[str] | None = None) -> DataFrame:
+        m = self.manifest()
+        keep = [f"{self.root}/{p}" for v, p in sorted(m.items()) if values is None or v in values]
+        if not keep:
+            return self.spark.createDataFrame([], self.schema)
+        return enforce_nullability(self.spark.read.schema(self.schema).parquet(*keep), self.schema)
