@@ -102,9 +102,19 @@ class VersionedTable:
     def pointer(self) -> str:
         return f"{self.root}/{POINTER}"
 
-    def current_version(self) -> str | None:
+    def _pointer(self) -> tuple[str | None, str | None]:
         text = read_text_file(self.spark, self.pointer)
-        return text.strip() if text else None
+        if not text or not text.strip():
+            return None, None
+        version, _, meta = text.strip().partition("\t")
+        return version, (meta or None)
+
+    def current_version(self) -> str | None:
+        return self._pointer()[0]
+
+    def current_meta(self) -> str | None:
+        """The note stored with the current version (e.g. the last load merged into it)."""
+        return self._pointer()[1]
 
     def current_path(self) -> str | None:
         v = self.current_version()
@@ -113,15 +123,22 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new version and make it current; returns the version path."""
+    def new_version_path(self) -> tuple[str, str]:
         version = uuid.uuid4().hex
-        path = f"{self.root}/_v/{version}"
+        return version, f"{self.root}/_v/{version}"
+
+    def commit(self, version: str, meta: str | None = None) -> None:
+        """Make a fully written version current, with an optional note, in one rename."""
+        write_text_file(self.spark, self.pointer, version if meta is None else f"{version}\t{meta}")
+
+    def replace(self, df: DataFrame, partition_by: list[str] | None = None, meta: str | None = None) -> str:
+        """Write ``df`` as a new version and make it current; returns the version path."""
+        version, path = self.new_version_path()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        write_text_file(self.spark, self.pointer, version)
+        self.commit(version, meta)
         return path
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
