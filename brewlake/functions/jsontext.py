@@ -17,16 +17,30 @@ def is_json(c: Column | str) -> Column:
     return F.coalesce(F.try_parse_json(_col(c)).isNotNull(), F.lit(False))
 
 
-def array_length(c: Column | str) -> Column:
-    """Number of elements when the text is a strict JSON array, else NULL."""
-    c = _col(c)
-    return F.when(is_json(c), F.json_array_length(c))
+# Strict JSON: no single quotes, NaN, leading zeros, unquoted names or control characters.
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+    "allowUnquotedControlChars": "false",
+}
 
 
 def elements(c: Column | str) -> Column:
-    """The array's elements, each as its own JSON text (all keys kept); NULL if not an array."""
-    c = _col(c)
-    return F.when(array_length(c).isNotNull(), F.from_json(c, "array<string>", {"allowSingleQuotes": "false"}))
+    """The array's elements, each as its own JSON text (all keys kept); NULL if not an array.
+
+    One strict parse gives both the verdict (NULL when the text is not a JSON array) and the
+    elements, so a page body is parsed once.
+    """
+    return F.from_json(_col(c), "array<string>", STRICT)
+
+
+def array_length(c: Column | str) -> Column:
+    """Number of elements when the text is a strict JSON array, else NULL."""
+    el = elements(c)
+    return F.when(el.isNotNull(), F.size(el))
 
 
 def all_objects(arr: Column) -> Column:

@@ -6,13 +6,14 @@ import datetime as _dt
 import hashlib
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.functions.timefn import utc_date
 from brewlake.schema import LOAD_TIME, RAW_COLUMNS, RAW_SCHEMA
-from brewlake.session import new_run_path, work_path
+from brewlake.session import ensure_checkpoint_dir, new_run_path, work_path
 from brewlake.sources import feed_pages as fp
 from brewlake.sources import snapshots as snap
 from brewlake.sources.store import PartitionedTable, VersionedTable, create_namespace, enforce_nullability
@@ -35,9 +36,17 @@ def extract(pages: DataFrame, snapshot_root: str, quarantine_root: str, run_date
     """
     if run_date is not None:
         pages = pages.filter(F.col("run_date") == F.lit(run_date))
-    fp.quarantine(pages).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "run_date").parquet(quarantine_root)
-    recs = fp.records(pages)
+    ensure_checkpoint_dir(pages.sparkSession)
+    # Pages are parsed once: the classified effective pages are kept while both the
+    # quarantine and the records are derived, and the small run verdicts are materialised.
+    eff = fp.classified_effective(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        status = fp.run_status(eff).checkpoint()
+        fp.quarantine_from(eff, status).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "run_date").parquet(quarantine_root)
+        recs = fp.records_from(eff, status).checkpoint()
+    finally:
+        eff.unpersist()
     snap.land_snapshots(recs, snapshot_root)
     return recs
 
@@ -97,9 +106,7 @@ def pages_vs_raw(recs: DataFrame, pages: DataFrame, raw: DataFrame) -> DataFrame
 def ingest_feed_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land every good feed run's records, one snapshot folder per run date; return the records."""
     base = work_path(spark, "landing", _folder_key(folder))
-    pages = fp.read_pages(spark, folder)
-    extract(pages, f"{base}/snapshots", f"{base}/quarantine")
-    return fp.records(pages)
+    return extract(fp.read_pages(spark, folder), f"{base}/snapshots", f"{base}/quarantine")
 
 
 def quarantine_bad_pages_job(spark: SparkSession, folder: str) -> DataFrame:

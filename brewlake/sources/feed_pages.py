@@ -35,18 +35,21 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify(pages: DataFrame) -> DataFrame:
-    """Add ``n_elements`` (NULL unless a JSON array), ``is_empty`` and the first ``reason`` it is bad."""
+    """Add ``elements`` and ``n_elements`` (NULL unless a JSON array), ``is_empty`` and the
+    first ``reason`` the page is bad. The body is parsed once; only bodies that are not
+    arrays are parsed a second time, to tell 'not_json' from 'not_array'."""
     body = F.col("body")
-    n = J.array_length(body)
-    elems = J.elements(body)
+    parsed = pages.withColumn("elements", J.elements(body))
+    elems = F.col("elements")
+    n = F.when(elems.isNotNull(), F.size(elems))
     reason = (
         F.when(F.col("http_status") != 200, "http_error")
         .when(body.isNull(), "null_body")
-        .when(~J.is_json(body), "not_json")
-        .when(n.isNull(), "not_array")
+        .when(elems.isNull() & ~J.is_json(body), "not_json")
+        .when(elems.isNull(), "not_array")
         .when(~J.all_objects(elems), "bad_element")
     )
-    return pages.withColumns({"n_elements": n, "is_empty": F.coalesce(n == 0, F.lit(False)), "reason": reason})
+    return parsed.withColumns({"n_elements": n, "is_empty": F.coalesce(n == 0, F.lit(False)), "reason": reason})
 
 
 def effective_pages(pages: DataFrame) -> DataFrame:
@@ -79,24 +82,32 @@ def run_status(eff: DataFrame) -> DataFrame:
     return out.withColumn("good", F.coalesce(good, F.lit(False)))
 
 
-def good_page_rows(pages: DataFrame) -> DataFrame:
-    """Effective pages of good runs, numbered below the run's end page."""
-    eff = classify(effective_pages(pages))
-    status = run_status(eff).filter("good").select(*RUN, "end_page")
-    return eff.join(status, RUN).filter((F.col("page") >= 1) & (F.col("page") < F.col("end_page")))
+def classified_effective(pages: DataFrame) -> DataFrame:
+    """The classified latest fetch of every page (the input of run verdicts)."""
+    return classify(effective_pages(pages))
+
+
+def records_from(eff: DataFrame, status: DataFrame) -> DataFrame:
+    """Records of good runs from classified effective pages and their runs' status."""
+    good = status.filter("good").select(*RUN, "end_page")
+    rows = eff.join(good, RUN).filter((F.col("page") >= 1) & (F.col("page") < F.col("end_page")))
+    out = rows.select(*RUN, "page", F.posexplode("elements").alias("pos", "record"))
+    return out.select(*RUN, "page", F.col("pos").cast("int").alias("pos"), "record", J.record_id("record").alias("id"))
 
 
 def records(pages: DataFrame) -> DataFrame:
     """Snapshot records of good runs: one row per array element, in page order, duplicates kept."""
-    rows = good_page_rows(pages)
-    out = rows.select(*RUN, "page", F.posexplode(J.elements("body")).alias("pos", "record"))
-    return out.select(*RUN, "page", F.col("pos").cast("int").alias("pos"), "record", J.record_id("record").alias("id"))
+    eff = classified_effective(pages)
+    return records_from(eff, run_status(eff))
 
 
 def quarantine(pages: DataFrame) -> DataFrame:
     """Page responses that make a run fail, with the reason; plus 'no_end' and 'missing_page' rows."""
-    eff = classify(effective_pages(pages))
-    status = run_status(eff)
+    eff = classified_effective(pages)
+    return quarantine_from(eff, run_status(eff))
+
+
+def quarantine_from(eff: DataFrame, status: DataFrame) -> DataFrame:
     below = eff.join(status.select(*RUN, "end_page"), RUN).filter(
         F.col("end_page").isNull() | (F.col("page") < F.col("end_page"))
     )
