@@ -42,3 +42,19 @@ def any_differs(a_cols: Sequence[Column], b_cols: Sequence[Column]) -> Column:
         e = ~a.eqNullSafe(b)
         cond = e if cond is None else cond | e
     return cond
+
+
+def _tagged(cols: Sequence[str]) -> list[Column]:
+    # A NULL flag per column keeps (NULL, 'x') and ('x', NULL) apart: hash functions skip NULLs.
+    return [F.struct(F.col(c).isNull(), F.col(c)) for c in cols]
+
+
+def row_fingerprint(cols: Sequence[str]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a row's values, NULL-safe (a 128-bit fingerprint)."""
+    tagged = _tagged(cols)
+    return F.xxhash64(F.lit(1), *tagged), F.xxhash64(F.lit(2), *tagged)
+
+
+def value_hash(col: str) -> Column:
+    """A NULL-safe 64-bit hash of one column's value."""
+    return F.xxhash64(*_tagged([col]))

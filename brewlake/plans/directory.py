@@ -29,14 +29,14 @@ def top_states_by_total(mart: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` states with most cleaned breweries and their share of the mart's total.
 
     ``orderBy().limit(n)`` plans as a per-partition top-n followed by a merge of n rows per
-    partition; the grand total is a separate global aggregate joined as one row.
+    partition; the grand total is a scalar subquery.
     """
-    total = mart.agg(F.sum("total_breweries").alias("grand"))
+    grand = mart.agg(F.sum("total_breweries")).scalar()
     top = mart.select("state", "total_breweries").orderBy(F.desc("total_breweries"), F.asc("state")).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("total_breweries"), F.asc("state"))))
-    return ranked.join(total, how="left").select(
+    return ranked.select(
         F.col("rank").cast("int").alias("rank"), "state", "total_breweries",
-        pct(F.col("total_breweries"), F.col("grand")).alias("share_pct"),
+        pct(F.col("total_breweries"), grand).alias("share_pct"),
     )
 
 

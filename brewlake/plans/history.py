@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brewlake.functions.text import std_lower
 from brewlake.operators.dedupe import latest_per_key
-from brewlake.operators.loads import load_index, null_safe_equal, with_load_order
+from brewlake.operators.loads import load_index, row_fingerprint, value_hash, with_load_order
 from brewlake.plans import models, sqltext
 from brewlake.schema import RAW_COLUMNS, RAW_PAYLOAD_COLUMNS
 from brewlake.sources.tables import raw_breweries
@@ -66,48 +66,52 @@ def load_volume_anomalies(raw: DataFrame, window: int = 6, tolerance: float = 0.
 
 # --------------------------------------------------------------------------- per id
 
-def _distinct_payloads(raw: DataFrame, loads: DataFrame) -> DataFrame:
-    """Distinct ``(id, load, payload)`` rows for non-NULL ids, with the load order ``k``."""
-    d = raw.filter(F.col("id").isNotNull()).select(*RAW_COLUMNS).distinct()
-    return with_load_order(d, loads.drop("n_loads"))
+def _row_sets(raw: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per non-NULL id and load ``k``: the number of distinct payload rows and a set signature.
+
+    Rows are reduced to a 128-bit fingerprint on the map side, so only ``(id, load, h1, h2)``
+    is shuffled; the signature of a set of distinct rows is its size and the two sums of its
+    members' hashes, which equal another set's only if the sets are equal (short of a
+    128-bit collision).
+    """
+    h1, h2 = row_fingerprint(RAW_PAYLOAD_COLUMNS)
+    fp = raw.filter(F.col("id").isNotNull()).select("id", TS, h1.alias("h1"), h2.alias("h2"))
+    distinct_rows = fp.select("id", TS, "h1", "h2").distinct()
+    sig = distinct_rows.groupBy("id", TS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("h1").cast("decimal(38,0)")).alias("s1"),
+        F.sum(F.col("h2").cast("decimal(38,0)")).alias("s2"),
+    )
+    return with_load_order(sig, loads.drop("n_loads")).drop(TS)
 
 
 def load_diff(raw: DataFrame) -> DataFrame:
     """Ids added, removed, changed and unchanged in each load compared with the previous load.
 
-    An id in both loads is unchanged when its sets of distinct payload rows are equal. The
-    sets are compared exactly: a NULL-safe join of the two loads' distinct rows counts the
-    rows they share, and the sets are equal when both sizes equal that count.
+    An id in both loads is unchanged when its sets of distinct payload rows are equal, judged
+    by the sets' signatures (see :func:`_row_sets`); only narrow per-(id, load) rows move.
     """
     loads = load_index(raw)
-    d = _distinct_payloads(raw, loads)
-    sizes = d.groupBy("id", "k").agg(F.count(F.lit(1)).alias("n"))
-    cur = d.alias("cur")
-    prev = d.select(*[F.col(c) for c in RAW_PAYLOAD_COLUMNS], (F.col("k") + 1).alias("k")).alias("prev")
-    shared = (
-        cur.join(prev, null_safe_equal(cur, prev, RAW_PAYLOAD_COLUMNS) & (cur["k"] == prev["k"]), "inner")
-        .groupBy(cur["id"], cur["k"]).agg(F.count(F.lit(1)).alias("m"))
-    )
-    p = sizes.select("id", (F.col("k") + 1).alias("k"), F.col("n").alias("n_prev"))
-    both = (
-        sizes.join(p, ["id", "k"], "full_outer")
-        .join(shared, ["id", "k"], "left")
-        .select(
-            "k",
-            F.col("n").isNotNull().alias("in_cur"),
-            F.col("n_prev").isNotNull().alias("in_prev"),
-            ((F.col("n") == F.col("n_prev")) & (F.col("n") == F.coalesce(F.col("m"), F.lit(0)))).alias("same"),
-        )
+    sets = _row_sets(raw, loads)
+    prev = sets.select("id", (F.col("k") + 1).alias("k"), F.col("n").alias("pn"), F.col("s1").alias("p1"),
+                       F.col("s2").alias("p2"))
+    both = sets.join(prev, ["id", "k"], "full_outer").select(
+        "k",
+        F.col("n").isNotNull().alias("in_cur"),
+        F.col("pn").isNotNull().alias("in_prev"),
+        F.coalesce((F.col("n") == F.col("pn")) & (F.col("s1") == F.col("p1")) & (F.col("s2") == F.col("p2")),
+                   F.lit(False)).alias("same"),
     )
     counts = both.groupBy("k").agg(
         F.count_if(F.col("in_cur")).alias("ids"),
         F.count_if(F.col("in_cur") & ~F.col("in_prev")).alias("added"),
         F.count_if(~F.col("in_cur") & F.col("in_prev")).alias("removed"),
-        F.count_if(F.col("in_cur") & F.col("in_prev") & ~F.coalesce(F.col("same"), F.lit(False))).alias("changed"),
-        F.count_if(F.col("in_cur") & F.col("in_prev") & F.coalesce(F.col("same"), F.lit(False))).alias("unchanged"),
+        F.count_if(F.col("in_cur") & F.col("in_prev") & ~F.col("same")).alias("changed"),
+        F.count_if(F.col("in_cur") & F.col("in_prev") & F.col("same")).alias("unchanged"),
     )
     prev_time = loads.select((F.col("k") + 1).alias("k"), F.col("load_time").alias("previous_load"))
     out = loads.drop("n_loads").join(counts, "k", "left").join(prev_time, "k", "left")
+
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
 
@@ -115,17 +119,25 @@ def load_diff(raw: DataFrame) -> DataFrame:
 
 
 def changed_fields_per_load(raw: DataFrame) -> DataFrame:
-    """Per load and payload column, ids whose single row changed value since the previous load."""
+    """Per load and payload column, ids whose single row changed value since the previous load.
+
+    Each row is reduced to its fingerprint and one NULL-safe hash per column before any
+    shuffle; ids with exactly one distinct row in both loads are compared column by column
+    on those hashes.
+    """
     loads = load_index(raw)
-    d = _distinct_payloads(raw, loads)
-    sizes = d.groupBy("id", "k").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == 1)
-    single = d.join(sizes.drop("n"), ["id", "k"], "left_semi").drop("n_loads")
-    cur = single.alias("cur")
-    prev = single.select("id", (F.col("k") + 1).alias("k"), *[F.col(c).alias(f"p_{c}") for c in PAYLOAD_NO_ID])
-    j = cur.join(prev, ["id", "k"], "inner")
-    counts = j.groupBy("k").agg(
-        *[F.count_if(~F.col(c).eqNullSafe(F.col(f"p_{c}"))).alias(c) for c in PAYLOAD_NO_ID]
+    h1, h2 = row_fingerprint(RAW_PAYLOAD_COLUMNS)
+    hashed = raw.filter(F.col("id").isNotNull()).select(
+        "id", TS, h1.alias("h1"), h2.alias("h2"), *[value_hash(c).alias(c) for c in PAYLOAD_NO_ID]
     )
+    distinct_rows = hashed.groupBy("id", TS, "h1", "h2").agg(*[F.first(c).alias(c) for c in PAYLOAD_NO_ID])
+    single = distinct_rows.groupBy("id", TS).agg(
+        F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in PAYLOAD_NO_ID]
+    ).filter(F.col("n") == 1)
+    single = with_load_order(single, loads.drop("n_loads")).drop(TS, "n")
+    prev = single.select("id", (F.col("k") + 1).alias("k"), *[F.col(c).alias(f"p_{c}") for c in PAYLOAD_NO_ID])
+    j = single.join(prev, ["id", "k"], "inner")
+    counts = j.groupBy("k").agg(*[F.count_if(F.col(c) != F.col(f"p_{c}")).alias(c) for c in PAYLOAD_NO_ID])
     later = loads.filter(F.col("k") > 1).drop("n_loads")
     out = later.join(counts, "k", "left")
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("changed")) for c in PAYLOAD_NO_ID]))
@@ -261,9 +273,11 @@ def mart_trend_by_state(raw: DataFrame) -> DataFrame:
     load's totals in one pass.
     """
     loads = load_index(raw)
-    stg = models.us_rows(models.staging_model(raw))
-    per = latest_per_key(stg, ["brewery_id", TS], ["loaded_at"], models.TIE_BREAK)
-    per = with_load_order(per.select("brewery_id", TS, "state_province"), loads.drop("n_loads"), TS)
+    stg = models.us_rows(models.staging_model(raw)).select("brewery_id", TS, "state_province")
+    # Rows of one id tied on the load instant are interchangeable here; keep the smallest
+    # region among them, which needs only three columns from the scan.
+    per = stg.groupBy("brewery_id", TS).agg(F.min("state_province").alias("state_province"))
+    per = with_load_order(per, loads.drop("n_loads"), TS)
     w = Window.partitionBy("brewery_id").orderBy("k")
     per = per.withColumn("k_next", F.lead("k").over(w))
     plus = per.select("k", "state_province", F.lit(1).alias("e"))
@@ -477,7 +491,7 @@ us AS (SELECT s.*, l.k FROM stg s JOIN loads l ON s.ingestion_timestamp = l.load
        WHERE {sqltext.std_sql('country')} = 'united states'),
 hist AS (SELECT l.k AS at_k, u.* FROM loads l JOIN us u ON u.k <= l.k),
 ranked AS (SELECT at_k, state_province, row_number() OVER (PARTITION BY at_k, brewery_id
-           ORDER BY ingestion_timestamp DESC, {sqltext.TIE_ORDER}) AS rn FROM hist),
+           ORDER BY ingestion_timestamp DESC, state_province ASC NULLS LAST) AS rn FROM hist),
 cnt AS (SELECT at_k AS k, state_province, count(*) AS total FROM ranked
         WHERE rn = 1 AND state_province IS NOT NULL GROUP BY ALL),
 states AS (SELECT DISTINCT state_province FROM cnt),

@@ -27,11 +27,11 @@ def top_cities(raw: DataFrame, report_share: float = 0.00375) -> DataFrame:
     one partial count per pair it saw) and are exact, which satisfies any counting-error
     bound; the default threshold sits between the must-report share (0.5 %) and the
     must-not-report share (0.25 %) of a heavy-hitter report. The grand total is a separate
-    one-row aggregate.
+    scalar subquery.
     """
     counts = raw.groupBy("state_province", "city").agg(F.count(F.lit(1)).alias("n"))
-    total = raw.agg(F.count(F.lit(1)).alias("total"))
-    return counts.join(total, how="left").filter(F.col("n") >= F.col("total") * F.lit(report_share)).select(
+    total = raw.agg(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("n") >= total * F.lit(report_share)).select(
         "state_province", "city", F.col("n").cast("double").alias("est_rows")
     )
 
