@@ -14,8 +14,9 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.functions.numeric import parse_decimal, pct
+from brewlake.functions.numeric import parse_decimal
 from brewlake.functions.text import is_non_blank, std_lower
+from brewlake.operators.aggregates import category_counts, coverage_pct, row_count
 from brewlake.operators.dedupe import latest_per_key
 from brewlake.plans import sqltext
 from brewlake.schema import MART_TYPES, STAGING_COLUMNS
@@ -93,14 +94,12 @@ def cleaned_model(staging: DataFrame) -> DataFrame:
 
 def mart_measures(df: DataFrame) -> list[Column]:
     """The state mart's 13 measures as aggregate expressions over cleaned rows."""
-    bt = F.col("brewery_type")
-    n = F.count(F.lit(1))
     return (
-        [n.alias("total_breweries")]
-        + [F.count_if(bt == F.lit(t)).alias(f"{t}_breweries") for t in MART_TYPES]
+        [row_count("total_breweries")]
+        + category_counts("brewery_type", MART_TYPES, "{v}_breweries")
         + [
-            pct(F.count_if(is_non_blank("website_url")), n).alias("pct_with_websites"),
-            pct(F.count_if(F.col("has_coordinates")), n).alias("pct_with_coordinates"),
+            coverage_pct(is_non_blank("website_url"), "pct_with_websites"),
+            coverage_pct(F.col("has_coordinates"), "pct_with_coordinates"),
         ]
     )
 
