@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from brewlake.plans import models
-from brewlake.plans import typing as ty
+from brewlake.plans import type_model as ty
 from brewlake.plans.profiles import accepted_values
 
 
