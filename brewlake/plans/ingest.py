@@ -83,20 +83,28 @@ def extract_finished_at(pages: DataFrame, run_date: _dt.date) -> _dt.datetime:
 # --------------------------------------------------------------------------- reports
 
 def pages_vs_raw(recs: DataFrame, pages: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per run date: records delivered by good runs against raw rows stamped that UTC day."""
+    """Per run date: records delivered by good runs against raw rows stamped that UTC day.
+
+    Both sides are first counted per ``(run_date, id)``; one full outer join of those small
+    tables then yields all six measures.
+    """
     dates = pages.select("run_date").distinct()
     raw_d = raw.select(utc_date(F.col(LOAD_TIME)).alias("run_date"), "id").join(dates, "run_date", "left_semi")
-    s_ids = recs.filter(F.col("id").isNotNull()).select("run_date", "id").distinct().withColumn("s", F.lit(True))
-    r_ids = raw_d.filter(F.col("id").isNotNull()).select("run_date", "id").distinct().withColumn("r", F.lit(True))
-    both = s_ids.join(r_ids, ["run_date", "id"], "full_outer").groupBy("run_date").agg(
-        F.count_if(F.col("s")).alias("snapshot_ids"),
-        F.count_if(F.col("r")).alias("raw_ids"),
-        F.count_if(F.col("s") & F.col("r").isNull()).alias("ids_only_in_snapshot"),
-        F.count_if(F.col("r") & F.col("s").isNull()).alias("ids_only_in_raw"),
+    s = recs.groupBy("run_date", "id").agg(F.count(F.lit(1)).alias("s"))
+    r = raw_d.groupBy("run_date", "id").agg(F.count(F.lit(1)).alias("r"))
+    both = s.join(r, s["run_date"].eqNullSafe(r["run_date"]) & s["id"].eqNullSafe(r["id"]), "full_outer").select(
+        F.coalesce(s["run_date"], r["run_date"]).alias("run_date"), F.coalesce(s["id"], r["id"]).alias("id"), "s", "r"
+    )
+    has_id = F.col("id").isNotNull()
+    agg = both.groupBy("run_date").agg(
+        F.sum("s").alias("snapshot_records"),
+        F.count_if(has_id & F.col("s").isNotNull()).alias("snapshot_ids"),
+        F.sum("r").alias("raw_rows"),
+        F.count_if(has_id & F.col("r").isNotNull()).alias("raw_ids"),
+        F.count_if(has_id & F.col("s").isNotNull() & F.col("r").isNull()).alias("ids_only_in_snapshot"),
+        F.count_if(has_id & F.col("r").isNotNull() & F.col("s").isNull()).alias("ids_only_in_raw"),
     )
-    s_rows = recs.groupBy("run_date").agg(F.count(F.lit(1)).alias("snapshot_records"))
-    r_rows = raw_d.groupBy("run_date").agg(F.count(F.lit(1)).alias("raw_rows"))
-    out = dates.join(s_rows, "run_date", "left").join(r_rows, "run_date", "left").join(both, "run_date", "left")
+    out = dates.join(agg, "run_date", "left")
     cols = ["snapshot_records", "snapshot_ids", "raw_rows", "raw_ids", "ids_only_in_snapshot", "ids_only_in_raw"]
     return out.select("run_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 

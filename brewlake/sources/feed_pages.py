@@ -128,17 +128,21 @@ def quarantine_from(eff: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def run_page_stats(pages: DataFrame, feed_table: DataFrame) -> DataFrame:
-    """Per feed run: requests, retried pages, end page, records, short pages, verdict, fetch span."""
-    per_run = pages.groupBy(*RUN).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.min("fetched_at").alias("first_fetch"),
-        F.max("fetched_at").alias("last_fetch"),
+    """Per feed run: requests, retried pages, end page, records, short pages, verdict, fetch span.
+
+    Request counts come from a per-page aggregate over narrow columns (no body is read for
+    them); content counts come from the classified effective pages.
+    """
+    per_page = pages.groupBy(*PAGE_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("f0"), F.max("fetched_at").alias("f1")
     )
-    retried = (
-        pages.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        .groupBy(*RUN).agg(F.count(F.lit(1)).alias("retried_pages"))
+    per_run = per_page.groupBy(*RUN).agg(
+        F.sum("n").cast("long").alias("requests"),
+        F.count_if(F.col("n") > 1).alias("retried_pages"),
+        F.min("f0").alias("first_fetch"),
+        F.max("f1").alias("last_fetch"),
     )
-    eff = classify(effective_pages(pages))
+    eff = classified_effective(pages)
     status = run_status(eff)
     last_page = F.coalesce(F.col("end_page") - 1, F.col("max_page"))
     below = (
@@ -152,13 +156,9 @@ def run_page_stats(pages: DataFrame, feed_table: DataFrame) -> DataFrame:
             F.col("n_elements").isNotNull() & (F.col("n_elements") < F.col("per_page")) & (F.col("page") != last_page)
         ).alias("short_pages"),
     )
-    out = (
-        per_run.join(retried, RUN, "left").join(status.select(*RUN, "end_page", "good"), RUN, "left")
-        .join(content, RUN, "left")
-    )
+    out = per_run.join(status.select(*RUN, "end_page", "good"), RUN, "left").join(content, RUN, "left")
     return out.select(
-        *RUN, "requests",
-        F.coalesce("retried_pages", F.lit(0)).cast("long").alias("retried_pages"),
+        *RUN, "requests", "retried_pages",
         F.col("end_page").cast("int").alias("end_page"),
         F.coalesce("records", F.lit(0)).cast("long").alias("records"),
         F.coalesce("short_pages", F.lit(0)).cast("long").alias("short_pages"),

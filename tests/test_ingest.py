@@ -76,3 +76,29 @@ def test_history_replaces_only_one_date(spark, sf001, tmp_path):
     assert after == {**before, d: 7}
     h.replace_partition(d, fresh.limit(0))
     assert d not in {str(r["run_date"]) for r in h.read().select("run_date").distinct().collect()}
+
+
+def test_pages_vs_raw_matches_python(spark, odd):
+    from collections import Counter, defaultdict
+
+    import pyarrow.parquet as pq
+
+    got = {r.run_date: tuple(r)[1:] for r in ingest.pages_vs_raw_reconciliation_job(spark, odd).collect()}
+    recs = ref.records(ref.load(odd))
+    raw = pq.read_table(f"{odd}/raw_breweries.parquet").to_pylist()
+    dates = {p["run_date"] for p in ref.load(odd)}
+    snap_rows, raw_rows = Counter(), Counter()
+    snap_ids, raw_ids = defaultdict(set), defaultdict(set)
+    for f, d, p, pos, e, i in recs:
+        snap_rows[d] += 1
+        if i is not None:
+            snap_ids[d].add(i)
+    for r in raw:
+        d = r["ingestion_timestamp"].astimezone(dt.timezone.utc).date()
+        if d in dates:
+            raw_rows[d] += 1
+            if r["id"] is not None:
+                raw_ids[d].add(r["id"])
+    want = {d: (snap_rows[d], len(snap_ids[d]), raw_rows[d], len(raw_ids[d]), len(snap_ids[d] - raw_ids[d]),
+                len(raw_ids[d] - snap_ids[d])) for d in dates}
+    assert got == want
