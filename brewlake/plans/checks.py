@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brewlake.operators import quality
 from brewlake.plans import models
 from brewlake.session import work_path
+from brewlake.sources.store import PartitionedTable
 from brewlake.sources.tables import expectation_suites, model_tests, raw_breweries
 
 TARGET = "raw_breweries"
@@ -32,12 +33,16 @@ def run_model_tests(raw: DataFrame, tests: DataFrame) -> DataFrame:
     return quality.run_model_tests(layer_relations(raw), tests)
 
 
+def results_store(spark: SparkSession, root: str) -> PartitionedTable:
+    """A results table keyed by run id: earlier runs stay, a rerun replaces its own run."""
+    return PartitionedTable(spark, root, "run_id")
+
+
 def store_model_test_results(spark: SparkSession, results: DataFrame, run_id: str, root: str | None = None) -> DataFrame:
     """Store one run's test results (replacing that run only) and return them read back."""
-    root = root or work_path(spark, "quality", "model_test_results")
-    (results.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(root))
-    return spark.read.parquet(root).filter(F.col("run_id") == run_id).drop("run_id")
+    store = results_store(spark, root or work_path(spark, "quality", "model_test_results"))
+    store.replace_partition(run_id, results.withColumn("run_id", F.lit(run_id)))
+    return store.read([run_id]).drop("run_id")
 
 
 # --------------------------------------------------------------------------- suites
@@ -97,14 +102,13 @@ def quality_gate(spark: SparkSession, raw: DataFrame, suite: dict, run_id: str,
     report = run_suite(raw, suite).select(
         F.lit(run_id).alias("run_id"), F.lit(TARGET).alias("validation_target"), *quality.RESULT_COLUMNS
     )
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(f"{root}/suite_results"))
-    stored = spark.read.parquet(f"{root}/suite_results").filter(F.col("run_id") == run_id)
-    stored = stored.select("run_id", "validation_target", *quality.RESULT_COLUMNS)
+    reports = results_store(spark, f"{root}/suite_results")
+    reports.replace_partition(run_id, report)
+    stored = reports.read([run_id]).select("run_id", "validation_target", *quality.RESULT_COLUMNS)
     summary = suite_summary(stored, suite, run_id)
-    (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(f"{root}/suite_summaries"))
-    verdict = spark.read.parquet(f"{root}/suite_summaries").filter(F.col("run_id") == run_id).select("success").collect()
+    summaries = results_store(spark, f"{root}/suite_summaries")
+    summaries.replace_partition(run_id, summary)
+    verdict = summaries.read([run_id]).select("success").collect()
     if not verdict or not verdict[0]["success"]:
         raise ValidationFailed(f"expectation suite failed for run {run_id}", stored, summary)
     return stored

@@ -28,6 +28,18 @@ def _folder_key(folder: str) -> str:
     return hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
 
 
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()), T.StructField("feed_id", T.LongType()),
+    T.StructField("run_date", T.DateType()), T.StructField("page", T.IntegerType()),
+    T.StructField("http_status", T.IntegerType()), T.StructField("reason", T.StringType()),
+])
+
+
+def quarantine_store(spark: SparkSession, root: str) -> PartitionedTable:
+    """The quarantine table: bad pages of every run date, replaced per run date."""
+    return PartitionedTable(spark, root, "run_date", QUARANTINE_SCHEMA)
+
+
 def extract(pages: DataFrame, snapshot_root: str, quarantine_root: str, run_date: _dt.date | None = None) -> DataFrame:
     """Quarantine bad runs, then land the records of good runs (one folder per run date).
 
@@ -42,8 +54,8 @@ def extract(pages: DataFrame, snapshot_root: str, quarantine_root: str, run_date
     eff = fp.classified_effective(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         status = fp.run_status(eff).checkpoint()
-        fp.quarantine_from(eff, status).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "run_date").parquet(quarantine_root)
+        quarantine_store(pages.sparkSession, quarantine_root).write_all(
+            fp.quarantine_from(eff, status), replace=[str(r["run_date"]) for r in status.select("run_date").collect()])
         recs = fp.records_from(eff, status).checkpoint()
     finally:
         eff.unpersist()
@@ -119,10 +131,11 @@ def ingest_feed_pages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the pages that fail their runs to the quarantine table and return it."""
-    root = work_path(spark, "quarantine", _folder_key(folder))
-    bad = fp.quarantine(fp.read_pages(spark, folder))
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(root)
-    return spark.read.parquet(root).select("page_id", "feed_id", "run_date", "page", "http_status", "reason")
+    pages = fp.read_pages(spark, folder)
+    store = quarantine_store(spark, work_path(spark, "quarantine", _folder_key(folder)))
+    dates = [str(r["run_date"]) for r in pages.select("run_date").distinct().collect()]
+    store.write_all(fp.quarantine(pages), replace=dates)
+    return store.read()
 
 
 def _land_and_read(spark: SparkSession, folder: str):
@@ -133,7 +146,7 @@ def _land_and_read(spark: SparkSession, folder: str):
     t = extract_finished_at(pages, d)
     base = work_path(spark, "landing", _folder_key(folder))
     extract(pages, f"{base}/snapshots", f"{base}/quarantine", run_date=d)
-    payload = snap.read_snapshot(spark, snap.snapshot_path(f"{base}/snapshots", d))
+    payload = snap.read_snapshot(spark, snap.snapshot_path(spark, f"{base}/snapshots", d))
     return pages, d, t, payload
 
 

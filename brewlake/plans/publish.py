@@ -85,7 +85,7 @@ def daily_elt_run(
     LOG.info("extract %s", run_date)
     ingest.extract(pages, f"{root}/snapshots", f"{root}/quarantine", run_date=run_date)
     LOG.info("load %s", run_date)
-    payload = snap.read_snapshot(spark, snap.snapshot_path(f"{root}/snapshots", run_date))
+    payload = snap.read_snapshot(spark, snap.snapshot_path(spark, f"{root}/snapshots", run_date))
     raw_table = VersionedTable(spark, f"{root}/raw/breweries")
     raw = ingest.load_raw(spark, payload, load_time, raw_table, f"{root}/catalog/raw.db")
     LOG.info("transform")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from brewlake.plans import models
 from brewlake.plans.profiles import accepted_values
-from brewlake.session import ensure_checkpoint_dir, work_path
+from brewlake.session import ensure_checkpoint_dir, new_run_path
 from brewlake.sources.tables import model_tests, raw_breweries
 
 HELD_OUT_SUFFIXES = ("e", "f")
@@ -107,7 +107,7 @@ def brewery_type_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = models.cleaned_model(models.staging_model(raw_breweries(spark, folder)))
     accepted = accepted_values(model_tests(spark, folder))
     model, _, test = train_classifier(cleaned, accepted)
-    model.write().overwrite().save(work_path(spark, "models", "brewery_type_classifier"))
+    model.write().save(new_run_path(spark, "models", "brewery_type_classifier"))
     return evaluate(model, test)
 
 

@@ -1,22 +1,23 @@
 """Storage for published tables: atomic replacement, partition replacement and catalog views.
 
-A *versioned table* lives in a folder holding immutable versions (``_v/<version>``) and a
-small pointer file (``_CURRENT``) naming the live one. Replacing the table writes a whole new
-version first and then swaps the pointer with a file-system rename, so readers see either
-the old or the new table, never a partial one, and a failed write leaves the old table
-readable. Paths go through Hadoop's FileSystem API, so the same code works on HDFS, object
-stores and local disks.
+Nothing stored is ever modified or deleted. A *versioned table* is a folder of immutable
+versions (``_v/<version>``) plus a commit log (``_commits/``): replacing the table writes a
+whole new version and then adds one commit file naming it. The newest commit is the live
+version, so readers see the old or the new table, never a partial one, and a failed write
+leaves the old table current. A commit file is created under a temporary name and renamed to
+a fresh, never-used name, which is atomic on HDFS and local disks. All paths go through
+Hadoop's FileSystem API, so the same code works on HDFS, object stores and local disks.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-POINTER = "_CURRENT"
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -29,25 +30,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a hidden temporary file, then rename it over."""
+def create_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file atomically at a path that must not exist yet."""
     fs, p = _fs(spark, path)
     jvm = spark._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        # Rename does not overwrite on every file system; swap through a second rename.
-        old = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.old")
-        fs.rename(p, old)
-        if not fs.rename(tmp, p):
-            fs.rename(old, p)
-            raise OSError(f"could not replace {path}")
-        fs.delete(old, False)
-    elif not fs.rename(tmp, p):
+    if not fs.rename(tmp, p):
         raise OSError(f"could not create {path}")
 
 
@@ -69,6 +62,28 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+class CommitLog:
+    """An append-only folder of small JSON commits; the newest (by name) is current."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def commit(self, payload: dict) -> None:
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex}.json"
+        create_text_file(self.spark, f"{self.folder}/{name}", json.dumps(payload, sort_keys=True))
+
+    def latest(self) -> dict | None:
+        fs, p = _fs(self.spark, self.folder)
+        if not fs.exists(p):
+            return None
+        names = [st.getPath().getName() for st in fs.listStatus(p)]
+        names = sorted(n for n in names if n.endswith(".json") and not n.startswith("."))
+        if not names:
+            return None
+        return json.loads(read_text_file(self.spark, f"{self.folder}/{names[-1]}"))
+
+
 def enforce_nullability(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast to a schema and enforce its required columns (Parquet reads all back as nullable).
 
@@ -92,29 +107,23 @@ def enforce_nullability(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 class VersionedTable:
-    """A table replaced atomically by writing a new version and swapping a pointer."""
+    """A table replaced atomically by writing a new version and committing it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = CommitLog(spark, f"{self.root}/_commits")
 
-    @property
-    def pointer(self) -> str:
-        return f"{self.root}/{POINTER}"
-
-    def _pointer(self) -> tuple[str | None, str | None]:
-        text = read_text_file(self.spark, self.pointer)
-        if not text or not text.strip():
-            return None, None
-        version, _, meta = text.strip().partition("\t")
-        return version, (meta or None)
+    def _current(self) -> tuple[str | None, str | None]:
+        c = self.log.latest()
+        return (c["version"], c.get("meta")) if c else (None, None)
 
     def current_version(self) -> str | None:
-        return self._pointer()[0]
+        return self._current()[0]
 
     def current_meta(self) -> str | None:
         """The note stored with the current version (e.g. the last load merged into it)."""
-        return self._pointer()[1]
+        return self._current()[1]
 
     def current_path(self) -> str | None:
         v = self.current_version()
@@ -128,8 +137,8 @@ class VersionedTable:
         return version, f"{self.root}/_v/{version}"
 
     def commit(self, version: str, meta: str | None = None) -> None:
-        """Make a fully written version current, with an optional note, in one rename."""
-        write_text_file(self.spark, self.pointer, version if meta is None else f"{version}\t{meta}")
+        """Make a fully written version current, with an optional note."""
+        self.log.commit({"version": version, "meta": meta})
 
     def replace(self, df: DataFrame, partition_by: list[str] | None = None, meta: str | None = None) -> str:
         """Write ``df`` as a new version and make it current; returns the version path."""
@@ -169,61 +178,90 @@ def publish_table_view(spark: SparkSession, table: VersionedTable, qualified_nam
 class PartitionedTable:
     """A table split by one key (e.g. ``run_date``) whose partitions are replaced atomically.
 
-    Each partition's rows live in an immutable folder; a small manifest maps partition
-    values to folders. Replacing a partition writes its new folder first and then rewrites
-    the manifest with one atomic rename, so readers see the old or the new rows of that
-    partition and all other partitions untouched. An empty replacement removes the
-    partition from the manifest (which Spark's dynamic partition overwrite cannot do).
+    Each partition's rows live in an immutable folder; a manifest, kept as a commit log,
+    maps partition values to folders. Replacing a partition writes its new folder first and
+    then commits a new manifest, so readers see the old or the new rows of that partition
+    and all other partitions untouched. An empty replacement drops the partition from the
+    manifest (which Spark's dynamic partition overwrite cannot do). ``fmt='text'`` stores a
+    single string column ``record`` as lines (used for JSON Lines snapshots).
     """
 
-    MANIFEST = "_manifest.json"
-
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType | None = None,
+                 fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
+        self.fmt = fmt
+        self.log = CommitLog(spark, f"{self.root}/_manifests")
 
     def manifest(self) -> dict[str, str]:
-        import json
-
-        text = read_text_file(self.spark, f"{self.root}/{self.MANIFEST}")
-        return json.loads(text) if text else {}
+        return self.log.latest() or {}
 
-    def _save(self, manifest: dict[str, str]) -> None:
-        import json
+    def _rows(self, df: DataFrame) -> DataFrame:
+        if self.fmt == "text":
+            return df.select("record")
+        return enforce_nullability(df, self.schema) if self.schema is not None else df
 
-        write_text_file(self.spark, f"{self.root}/{self.MANIFEST}", json.dumps(manifest, sort_keys=True))
+    def write_all(self, df: DataFrame, order_by: list[str] | None = None, replace: list[str] | None = None) -> list[str]:
+        """Replace the partitions present in ``df`` with its rows, in one manifest commit.
 
-    def write_all(self, df: DataFrame) -> None:
-        """Replace the partitions present in ``df`` with its rows, in one manifest update."""
+        ``order_by`` sorts rows within each file (after the partition key, so Spark adds no
+        sort of its own); partitions listed in ``replace`` but absent from ``df`` are dropped.
+        """
         from pyspark.sql import functions as F
 
         version = uuid.uuid4().hex
         path = f"{self.root}/_p/{version}"
-        rows = enforce_nullability(df, self.schema)
-        rows.withColumn("_part", F.col(self.key).cast("string")).write.partitionBy("_part").parquet(path)
-        found = [r["_part"] for r in self.spark.read.parquet(path).select("_part").distinct().collect()]
+        tagged = df.withColumn("_part", F.col(self.key).cast("string"))
+        if order_by:
+            tagged = tagged.sortWithinPartitions("_part", *order_by)
+        tagged = tagged.select("_part", "record") if self.fmt == "text" else self._rows(tagged).withColumn(
+            "_part", F.col(self.key).cast("string"))
+        writer = tagged.write.partitionBy("_part")
+        writer.text(path) if self.fmt == "text" else writer.parquet(path)
+        fs, p = _fs(self.spark, path)
+        found = [st.getPath().getName().split("=", 1)[1] for st in fs.listStatus(p)
+                 if st.isDirectory() and st.getPath().getName().startswith("_part=")]
         m = self.manifest()
+        for value in replace or []:
+            m.pop(str(value), None)
         for value in found:
-            m[str(value)] = f"_p/{version}/_part={value}"
-        self._save(m)
+            m[_unescape(value)] = f"_p/{version}/_part={value}"
+        self.log.commit(m)
+        return [_unescape(v) for v in found]
 
     def replace_partition(self, value: str, df: DataFrame) -> None:
         """Make ``df`` (rows whose key equals ``value``) the whole content of that partition."""
         version = uuid.uuid4().hex
         path = f"{self.root}/_p/{version}"
-        enforce_nullability(df, self.schema).write.parquet(path)
+        writer = self._rows(df).write
+        writer.text(path) if self.fmt == "text" else writer.parquet(path)
+        empty = (self.spark.read.text(path) if self.fmt == "text" else self.spark.read.parquet(path)).limit(1).count() == 0
         m = self.manifest()
-        if self.spark.read.parquet(path).limit(1).count() == 0:
+        if empty:
             m.pop(str(value), None)
         else:
             m[str(value)] = f"_p/{version}"
-        self._save(m)
+        self.log.commit(m)
+
+    def partition_path(self, value: str) -> str | None:
+        rel = self.manifest().get(str(value))
+        return f"{self.root}/{rel}" if rel else None
 
     def read(self, values: list[str] | None = None) -> DataFrame:
         m = self.manifest()
         keep = [f"{self.root}/{p}" for v, p in sorted(m.items()) if values is None or v in values]
+        if self.schema is None:
+            if not keep:
+                raise FileNotFoundError(f"no partitions at {self.root}")
+            return self.spark.read.parquet(*keep)
         if not keep:
             return self.spark.createDataFrame([], self.schema)
         return enforce_nullability(self.spark.read.schema(self.schema).parquet(*keep), self.schema)
+
+
+def _unescape(value: str) -> str:
+    from urllib.parse import unquote
+
+    return unquote(value)

@@ -12,7 +12,7 @@ store, grouped by ``(feed_id, run_date)``:
 
 Only failed requests are retried, so a good page is never superseded and an emitted run
 never changes. Records are then exploded from the emitted pages with JVM expressions and
-written per micro-batch to batch-numbered folders; a replayed batch rewrites the same
+written per micro-batch to a table keyed by batch; a replayed batch replaces its own
 folder, and the checkpoint makes restarts resume without emitting a run twice.
 """
 
@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from brewlake.functions import jsontext as J
 from brewlake.sources import feed_pages as fp
+from brewlake.sources.store import PartitionedTable
 
 OUT_SCHEMA = "feed_id long, run_date date, kind string, page int, body string"
 STATE_SCHEMA = "pages string, emitted boolean, last_fetch_ms long"
@@ -101,20 +102,24 @@ def records_of(decided: DataFrame) -> DataFrame:
 def start(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str, files_per_batch: int = 1):
     """Run the ingestion stream over every file available now; returns the finished query.
 
-    ``out_root`` receives ``records/batch=<id>/`` (JSON Lines by run date) and
-    ``quarantine/batch=<id>/``. Rerunning with the same checkpoint only processes new files.
+    ``out_root`` receives a records table and a quarantine table, both keyed by micro-batch.
+    Rerunning with the same checkpoint only processes new files.
     """
     stream = (spark.readStream.schema(fp.PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     decided = decided_runs(stream)
 
+    records_table = PartitionedTable(spark, f"{out_root}/records", "batch_id")
+    bad_table = PartitionedTable(spark, f"{out_root}/quarantine", "batch_id")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch replaces its own partition, so its rows are stored exactly once.
         batch.persist()
         try:
-            recs = records_of(batch)
-            recs.write.mode("overwrite").partitionBy("run_date").parquet(f"{out_root}/records/batch={batch_id}")
-            bad = batch.filter(F.col("kind") == "bad").select("feed_id", "run_date")
-            bad.write.mode("overwrite").parquet(f"{out_root}/quarantine/batch={batch_id}")
+            tag = F.lit(batch_id).cast("long").alias("batch_id")
+            records_table.replace_partition(str(batch_id), records_of(batch).select("*", tag))
+            bad = batch.filter(F.col("kind") == "bad").select("feed_id", "run_date", tag)
+            bad_table.replace_partition(str(batch_id), bad)
         finally:
             batch.unpersist()
 
@@ -125,5 +130,5 @@ def start(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
 
 def read_records(spark: SparkSession, out_root: str) -> DataFrame:
     """All records the stream has landed."""
-    df = spark.read.parquet(f"{out_root}/records")
+    df = PartitionedTable(spark, f"{out_root}/records", "batch_id").read()
     return df.select("feed_id", "run_date", "page", "pos", "record", "id")

@@ -31,7 +31,7 @@ def test_land_and_load_match_python(spark, sf001, tmp_path):
     base = str(tmp_path)
     ingest.extract(pages, f"{base}/snap", f"{base}/q", run_date=d)
     table = VersionedTable(spark, f"{base}/raw")
-    raw = ingest.load_raw(spark, snap.read_snapshot(spark, snap.snapshot_path(f"{base}/snap", d)), T0, table)
+    raw = ingest.load_raw(spark, snap.read_snapshot(spark, snap.snapshot_path(spark, f"{base}/snap", d)), T0, table)
     assert raw.schema["ingestion_timestamp"].nullable is False
     got = Counter(tuple(r)[:16] for r in raw.collect())
     want = Counter(tuple(_text(e.get(c)) for c in RAW_PAYLOAD_COLUMNS)
@@ -39,7 +39,7 @@ def test_land_and_load_match_python(spark, sf001, tmp_path):
     assert got == want
     assert raw.select("ingestion_timestamp").distinct().count() == 1
     # Loading the same date twice gives the same rows.
-    again = ingest.load_raw(spark, snap.read_snapshot(spark, snap.snapshot_path(f"{base}/snap", d)), T0, table)
+    again = ingest.load_raw(spark, snap.read_snapshot(spark, snap.snapshot_path(spark, f"{base}/snap", d)), T0, table)
     assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in raw.collect())
 
 

@@ -63,5 +63,5 @@ def test_daily_run_publishes_then_fails(spark, sf001, tmp_path):
     raw = VersionedTable(spark, f"{root}/raw/breweries").read()
     assert raw.count() == fp.records(pages).filter(F.col("run_date") == F.lit(d)).count()
     assert rows_of_spark(failed.value.mart) == rows_of_spark(models.stats_mart(models.cleaned_model(models.staging_model(raw))))
-    assert spark.read.parquet(f"{root}/quality/suite_results").count() > 0
-    assert spark.read.parquet(f"{root}/quality/model_test_results").count() == 12
+    assert checks.results_store(spark, f"{root}/quality/suite_results").read().count() > 0
+    assert checks.results_store(spark, f"{root}/quality/model_test_results").read().count() == 12

@@ -113,7 +113,7 @@ def test_gate_writes_report_then_raises(spark, sf001, tmp_path):
     root = str(tmp_path / "q")
     with pytest.raises(checks.ValidationFailed):
         checks.quality_gate(spark, raw, checks.load_suite(suites, 12), "run-a", root)
-    stored = spark.read.parquet(f"{root}/suite_results")
+    stored = checks.results_store(spark, f"{root}/suite_results").read()
     assert stored.filter("run_id = 'run-a'").count() == 5
     passing = {"expectation_suite_name": "ok", "expectations": [
         {"expectation_type": quality.NOT_NULL, "kwargs": {"column": "ingestion_timestamp"}}]}
@@ -121,7 +121,7 @@ def test_gate_writes_report_then_raises(spark, sf001, tmp_path):
     assert out.count() == 1
     # Earlier runs stay; a rerun of a run id replaces only that run.
     checks.quality_gate(spark, raw, passing, "run-b", root)
-    stored = spark.read.parquet(f"{root}/suite_results")
+    stored = checks.results_store(spark, f"{root}/suite_results").read()
     assert stored.filter("run_id = 'run-a'").count() == 5
     assert stored.filter("run_id = 'run-b'").count() == 1
 
