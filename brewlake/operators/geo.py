@@ -4,7 +4,7 @@ Points become unit vectors; the straight-line (chord) distance between unit vect
 pairs exactly as the great-circle distance does. Space is cut into cubes of side ``s``. A
 point's candidates are the points in its own and the 26 surrounding cubes; any point
 outside that block is at least ``s`` away, so when the best candidate is closer than ``s``
-the answer is exact. Points not settled that way move on to a grid twice as coarse, until
+the answer is exact. Points not settled that way move on to a grid four times as coarse, until
 the cube side exceeds the sphere's diameter and every point is a candidate. Candidate
 pairs are produced by an equi-join on cube keys, so the work stays local to dense areas.
 
@@ -36,7 +36,28 @@ def _cube(axis: Column, side: float) -> Column:
     return F.floor(axis / F.lit(side)).cast("long")
 
 
-def nearest_neighbours(points: DataFrame, first_side: float = 2.0 ** -12, id_col: str = "id") -> DataFrame:
+def starting_side(points: DataFrame, finer: int = 16) -> float:
+    """A first cube side ``finer`` times below the points' average spacing (a power of two).
+
+    One aggregate over the points' extent estimates the area they cover; starting below the
+    average spacing lets dense clusters settle on fine cubes, while typical points settle
+    within a round or two instead of climbing from a fixed tiny size.
+    """
+    r = points.agg(
+        F.count(F.lit(1)).alias("n"), F.min("lat").alias("a"), F.max("lat").alias("b"),
+        F.min("lon").alias("c"), F.max("lon").alias("d"),
+    ).collect()[0]
+    if not r["n"]:
+        return 2.0 ** -12
+    dlat = math.radians(max(r["b"] - r["a"], 1e-6))
+    dlon = math.radians(max(r["d"] - r["c"], 1e-6))
+    mid = math.radians((r["a"] + r["b"]) / 2)
+    area = max(dlat * dlon * max(math.cos(mid), 0.01), 1e-12)
+    spacing = math.sqrt(area / r["n"]) / finer
+    return 2.0 ** max(-20, min(0, round(math.log2(spacing))))
+
+
+def nearest_neighbours(points: DataFrame, first_side: float | None = None, id_col: str = "id") -> DataFrame:
     """``(id, nearest, distance_km)`` for every point that has another point.
 
     ``points`` has ``id``, ``lat`` and ``lon`` (degrees). Ties in distance go to the
@@ -57,13 +78,16 @@ def nearest_neighbours(points: DataFrame, first_side: float = 2.0 ** -12, id_col
         "id", F.when(F.col("id") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("nearest"),
         F.lit(0.0).alias("distance_km"),
     )
+    # One row per distinct location, materialised once: every round reads it as candidates.
     reps = p.join(loc.select("lat", "lon", "first", "n"), ["lat", "lon"]).filter(F.col("id") == F.col("first")).drop("first")
+    reps = reps.checkpoint()
     # The search: every distinct location's representative against all representatives.
     pending = reps.filter("n = 1").select("id", "lat", "lon", "x", "y", "z")
     cands = reps.select("id", "lat", "lon", "x", "y", "z")
     settled = []
-    side = first_side
+    side = first_side if first_side is not None else starting_side(p)
     offsets = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
+    pending = pending.checkpoint()
     while True:
         last = side > 2.0
         keyed = cands.select(
@@ -83,14 +107,15 @@ def nearest_neighbours(points: DataFrame, first_side: float = 2.0 ** -12, id_col
         # Anything outside the 27 cubes is at least `side` away along the chord.
         bound_km = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, side / 2))
         done = best if last else best.filter(F.col("distance_km") < F.lit(bound_km))
-        done = done.checkpoint()
         settled.append(done)
         if last:
             break
+        # Only the still-open points are materialised; settled rows are recomputed from them
+        # once at the end, which is cheaper than writing every round's result.
         pending = pending.join(done.select("id"), "id", "left_anti").checkpoint()
-        if pending.limit(1).count() == 0:
+        if pending.isEmpty():
             break
-        side *= 2
+        side *= 4
     out = shared
     for d in settled:
         out = out.unionByName(d)
