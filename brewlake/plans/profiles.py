@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brewlake.functions.numeric import parse_decimal
 from brewlake.functions.text import phone_shape, std_lower
 from brewlake.operators.dedupe import latest_per_key
-from brewlake.operators.profile import column_profile, long_form, null_profile
+from brewlake.operators.profile import column_profile, null_profile
 from brewlake.plans import models, sqltext
 from brewlake.schema import RAW_PAYLOAD_COLUMNS
 from brewlake.sources.tables import model_tests, raw_breweries

@@ -16,11 +16,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brewlake.operators.dedupe import latest_per_key
 from brewlake.operators.loads import load_index
 from brewlake.plans import checks, ingest, models
-from brewlake.schema import CLEANED_COLUMNS, LOAD_TIME, RAW_PAYLOAD_COLUMNS, RAW_SCHEMA
+from brewlake.schema import CLEANED_COLUMNS, LOAD_TIME, RAW_PAYLOAD_COLUMNS, RAW_SCHEMA, TASK_ORDER
 from brewlake.session import new_run_path, work_path
 from brewlake.sources import feed_pages as fp
 from brewlake.sources import snapshots as snap
@@ -73,27 +74,42 @@ def daily_elt_run(
     load_time: _dt.datetime,
     suite_id: int,
     root: str,
+    start_task: str = "extract",
 ) -> DataFrame:
     """One run date end to end; returns the published mart or raises :class:`RunFailed`.
 
     Stages run in order and a failing stage stops the later ones. Checks never block
     publishing: the mart is published before the tests run, and the run fails only after
-    the test and suite results are stored.
+    the test and suite results are stored. ``start_task`` resumes an interrupted run: the
+    stages before it are not repeated and their stored outputs (snapshot, raw table, mart,
+    test results) are used instead.
     """
+    if start_task not in TASK_ORDER:
+        raise ValueError(f"unknown task {start_task}; expected one of {TASK_ORDER}")
+    todo = set(TASK_ORDER[TASK_ORDER.index(start_task):])
     run_id = f"{run_date}@{load_time.isoformat()}"
     suite = checks.load_suite(suites, suite_id)
-    LOG.info("extract %s", run_date)
-    ingest.extract(pages, f"{root}/snapshots", f"{root}/quarantine", run_date=run_date)
-    LOG.info("load %s", run_date)
-    payload = snap.read_snapshot(spark, snap.snapshot_path(spark, f"{root}/snapshots", run_date))
     raw_table = VersionedTable(spark, f"{root}/raw/breweries")
-    raw = ingest.load_raw(spark, payload, load_time, raw_table, f"{root}/catalog/raw.db")
-    LOG.info("transform")
-    mart = publish_layers(spark, raw, root)
-    LOG.info("test")
-    results = checks.store_model_test_results(
-        spark, checks.run_model_tests(raw, tests), run_id, f"{root}/quality/model_test_results"
-    )
+    if "extract" in todo:
+        LOG.info("extract %s", run_date)
+        ingest.extract(pages, f"{root}/snapshots", f"{root}/quarantine", run_date=run_date)
+    if "load" in todo:
+        LOG.info("load %s", run_date)
+        payload = snap.read_snapshot(spark, snap.snapshot_path(spark, f"{root}/snapshots", run_date))
+        raw = ingest.load_raw(spark, payload, load_time, raw_table, f"{root}/catalog/raw.db")
+    else:
+        raw = raw_table.read(RAW_SCHEMA)
+    if "transform" in todo:
+        LOG.info("transform")
+        mart = publish_layers(spark, raw, root)
+    else:
+        mart = VersionedTable(spark, f"{root}/marts/stats_mart").read()
+    results_root = f"{root}/quality/model_test_results"
+    if "test" in todo:
+        LOG.info("test")
+        results = checks.store_model_test_results(spark, checks.run_model_tests(raw, tests), run_id, results_root)
+    else:
+        results = checks.results_store(spark, results_root).read([run_id])
     failed_tests = results.filter(F.col("status") == "fail").count()
     LOG.info("validate")
     suite_ok = True
@@ -109,6 +125,11 @@ def daily_elt_run(
 # --------------------------------------------------------------------------- current state
 
 CURRENT_COLUMNS = list(RAW_PAYLOAD_COLUMNS) + ["first_seen", "last_seen", "is_active"]
+CURRENT_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in RAW_PAYLOAD_COLUMNS]
+    + [T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType()),
+       T.StructField("is_active", T.BooleanType())]
+)
 
 
 def merge_current(current: DataFrame | None, load_rows: DataFrame, load_time) -> DataFrame:
@@ -146,10 +167,7 @@ def upsert_current(spark: SparkSession, raw: DataFrame, table: VersionedTable) -
         merged = merge_current(current, raw.filter(F.col(LOAD_TIME) == F.lit(lt)), lt)
         table.replace(merged.select(*CURRENT_COLUMNS), meta=lt.isoformat())
     if not table.exists():
-        return spark.createDataFrame([], "id string").select(*[F.lit(None).cast("string").alias(c) for c in RAW_PAYLOAD_COLUMNS],
-                                                              F.lit(None).cast("timestamp").alias("first_seen"),
-                                                              F.lit(None).cast("timestamp").alias("last_seen"),
-                                                              F.lit(None).cast("boolean").alias("is_active"))
+        return spark.createDataFrame([], CURRENT_SCHEMA)
     return table.read().select(*CURRENT_COLUMNS)
 
 

@@ -65,3 +65,11 @@ def test_daily_run_publishes_then_fails(spark, sf001, tmp_path):
     assert rows_of_spark(failed.value.mart) == rows_of_spark(models.stats_mart(models.cleaned_model(models.staging_model(raw))))
     assert checks.results_store(spark, f"{root}/quality/suite_results").read().count() > 0
     assert checks.results_store(spark, f"{root}/quality/model_test_results").read().count() == 12
+    # Resuming at the test task reuses the stored raw table and mart; nothing earlier reruns.
+    raw_version = VersionedTable(spark, f"{root}/raw/breweries").current_version()
+    mart_version = VersionedTable(spark, f"{root}/marts/stats_mart").current_version()
+    with pytest.raises(publish.RunFailed) as resumed:
+        publish.daily_elt_run(spark, pages, suites, tests, d, t, checks.default_suite_id(suites), root, start_task="test")
+    assert VersionedTable(spark, f"{root}/raw/breweries").current_version() == raw_version
+    assert VersionedTable(spark, f"{root}/marts/stats_mart").current_version() == mart_version
+    assert rows_of_spark(resumed.value.mart) == rows_of_spark(failed.value.mart)
