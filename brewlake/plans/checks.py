@@ -120,11 +120,13 @@ DEFAULT_RUN_ID = "adhoc"
 
 
 def run_model_tests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the 12 declared model tests over raw, staging, cleaned and mart; store and return the results."""
     results = run_model_tests(raw_breweries(spark, folder), model_tests(spark, folder))
     return store_model_test_results(spark, results, DEFAULT_RUN_ID)
 
 
 def validate_suite_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored suite document with its validity and the first problem found."""
     return suite_documents(expectation_suites(spark, folder))
 
 
@@ -134,15 +136,18 @@ def _suite(spark: SparkSession, folder: str) -> dict:
 
 
 def run_suite_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluate the default stored suite over the raw table: one result row per expectation."""
     return run_suite(raw_breweries(spark, folder), _suite(spark, folder))
 
 
 def suite_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall verdict and counts of one evaluation of the default suite."""
     suite = _suite(spark, folder)
     return suite_summary(run_suite(raw_breweries(spark, folder), suite), suite, DEFAULT_RUN_ID)
 
 
 def suite_per_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The default suite evaluated separately on every load of the raw history."""
     return suite_per_load(raw_breweries(spark, folder), _suite(spark, folder))
 
 

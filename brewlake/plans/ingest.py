@@ -169,37 +169,46 @@ def raw_history_append_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_run_page_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed run: requests, retried pages, end page, records, short pages, verdict and fetch span."""
     return fp.run_page_stats(fp.read_pages(spark, folder), feeds(spark, folder))
 
 
 def pages_after_empty_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetches numbered above their run's first empty page, with the elements each held."""
     return fp.pages_after_empty(fp.read_pages(spark, folder))
 
 
 def retried_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Page numbers fetched more than once in a run, with attempts, failures and the final outcome."""
     return fp.retried_pages(fp.read_pages(spark, folder))
 
 
 def unknown_keys_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Record keys outside the 16 payload keys, per run date: records, JSON nulls and feeds."""
     return fp.unknown_keys(fp.read_pages(spark, folder))
 
 
 def non_string_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload fields delivered as numbers, booleans, arrays or objects instead of strings."""
     return fp.non_string_values(fp.read_pages(spark, folder))
 
 
 def case_variant_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that match a payload key only after lower-casing, and the values the load loses."""
     return fp.case_variant_keys(fp.read_pages(spark, folder))
 
 
 def snapshot_record_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date: good runs, records, distinct ids, NULL ids and ids repeated in the snapshot."""
     return fp.snapshot_counts(fp.records(fp.read_pages(spark, folder)))
 
 
 def record_key_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date and payload key: records carrying the key, with a non-null value, and the share."""
     return fp.key_coverage(fp.records(fp.read_pages(spark, folder)))
 
 
 def pages_vs_raw_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date: records delivered by good runs against raw rows stamped that UTC day."""
     pages = fp.read_pages(spark, folder)
     return pages_vs_raw(fp.records(pages), pages, raw_breweries(spark, folder))
