@@ -68,16 +68,25 @@ def accepted_values(tests: DataFrame) -> DataFrame:
 
 
 def type_violations_per_layer(raw: DataFrame, tests: DataFrame) -> DataFrame:
-    """Type values outside the accepted list as the raw, staging and cleaned layers each see them."""
-    stg = models.staging_model(raw)
-    cln = models.cleaned_model(stg)
-    layers = [("raw", raw, "brewery_type"), ("staging", stg, "brewery_type"), ("cleaned", cln, "brewery_type")]
-    counts = None
-    for name, df, col in layers:
-        c = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        c = c.select(F.lit(name).alias("layer"), "value", "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts.join(accepted_values(tests), "value", "left_anti").select("layer", "value", "rows")
+    """Type values outside the accepted list as the raw, staging and cleaned layers each see them.
+
+    Raw and staging counts come from one aggregation over raw (the staging value is the
+    lower-cased raw value of rows with a name); the cleaned layer needs its own pass.
+    """
+    per = raw.groupBy("brewery_type", F.col("name").isNotNull().alias("named")).agg(F.count(F.lit(1)).alias("n"))
+    raw_c = per.groupBy(F.col("brewery_type").alias("value")).agg(F.sum("n").alias("rows"))
+    stg_c = per.filter("named").groupBy(F.lower("brewery_type").alias("value")).agg(F.sum("n").alias("rows"))
+    cln = models.cleaned_model(models.staging_model(raw))
+    cln_c = cln.groupBy(F.col("brewery_type").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = (
+        raw_c.select(F.lit("raw").alias("layer"), "value", "rows")
+        .unionByName(stg_c.select(F.lit("staging").alias("layer"), "value", "rows"))
+        .unionByName(cln_c.select(F.lit("cleaned").alias("layer"), "value", "rows"))
+        .filter(F.col("value").isNotNull())
+    )
+    return counts.join(accepted_values(tests), "value", "left_anti").select(
+        "layer", "value", F.col("rows").cast("long").alias("rows")
+    )
 
 
 def layer_row_counts(raw: DataFrame) -> DataFrame:
