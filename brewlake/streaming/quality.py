@@ -2,8 +2,8 @@
 
 The counts are a streaming aggregation keyed by load instant. No watermark is set, so a late
 row counts toward its own load however late it is; the state holds one small row per load.
-The accepted types are a static table joined to the stream (a broadcast, since it is the
-declared value list). Each micro-batch rewrites the small result table as a new version, and
+The accepted types are a static table joined to the stream; the planner broadcasts it when
+its estimated size is under the broadcast threshold (it is the declared list of 14 values). Each micro-batch rewrites the small result table as a new version, and
 the checkpoint makes a restart resume without counting any row twice.
 """
 
@@ -18,7 +18,7 @@ from brewlake.sources.store import VersionedTable
 
 
 def quality_counts(raw: DataFrame, accepted: DataFrame) -> DataFrame:
-    acc = F.broadcast(accepted.withColumnRenamed("value", "_acc").withColumn("_ok", F.lit(True)))
+    acc = accepted.withColumnRenamed("value", "_acc").withColumn("_ok", F.lit(True))
     j = raw.join(acc, raw["brewery_type"] == acc["_acc"], "left")
     out = j.groupBy(F.col("ingestion_timestamp").alias("load_time")).agg(
         F.count(F.lit(1)).alias("rows"),
