@@ -154,7 +154,7 @@ def merge_current(current: DataFrame | None, load_rows: DataFrame, load_time) ->
 def upsert_current(spark: SparkSession, raw: DataFrame, table: VersionedTable) -> DataFrame:
     """Merge every load not yet merged, oldest first, one committed merge per load.
 
-    The table's pointer records the last merged load, so a stopped job resumes at the first
+    The table's commit records the last merged load, so a stopped job resumes at the first
     unmerged load, and reapplying a merged load changes nothing.
     """
     done = table.current_meta()
@@ -205,7 +205,7 @@ def merge_mart_load(state: MartState, load_rows: DataFrame, load_time) -> DataFr
     The load's newest US row per brewery replaces that brewery's stored cleaned row. States
     of replaced and new rows are recomputed from the updated cleaned rows; states left with
     no brewery disappear; every other mart row is kept as stored. Old and new state are
-    committed together with one pointer swap, so a failed merge leaves the old mart.
+    committed together in one commit, so a failed merge leaves the old mart.
     """
     done = state.table.current_meta()
     if done and _dt.datetime.fromisoformat(done) >= load_time:
