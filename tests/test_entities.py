@@ -97,3 +97,18 @@ def test_sketch_bounds(spark, odd):
             assert k not in got
     for k, e in got.items():
         assert abs(e - counts[k]) <= 0.0025 * n
+
+
+def test_nearest_independent_of_starting_grid(spark, odd):
+    from pyspark.sql import functions as F
+
+    from brewlake.operators.geo import nearest_neighbours
+
+    cleaned = models.cleaned_model(models.staging_model(spark.read.parquet(f"{odd}/raw_breweries.parquet")))
+    pts = cleaned.filter(
+        F.col("brewery_id").isNotNull() & F.col("has_coordinates")
+        & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    ).select(F.col("brewery_id").alias("id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    coarse = {r.id: (r.nearest, round(r.distance_km, 9)) for r in nearest_neighbours(pts, first_side=0.5).collect()}
+    default = {r.id: (r.nearest, round(r.distance_km, 9)) for r in nearest_neighbours(pts).collect()}
+    assert coarse == default and len(default) > 1
