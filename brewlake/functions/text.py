@@ -40,7 +40,7 @@ def is_non_blank(c: Column | str) -> Column:
 
 def norm_key(c: Column | str) -> Column:
     """Matching key: lower-case, collapse every run of non letters/digits to one space, trim."""
-    return F.btrim(F.regexp_replace(F.lower(_col(c)), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    return F.btrim(F.regexp_replace(F.lower(_col(c)), r"[^\p{L}\p{Nd}]+", " "), F.lit(" "))
 
 
 def url_host(c: Column | str) -> Column:

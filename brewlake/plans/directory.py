@@ -74,7 +74,7 @@ def geo_grid_density(cleaned: DataFrame) -> DataFrame:
 
 def name_token_counts(cleaned: DataFrame, min_names: int = 2) -> DataFrame:
     """Words of cleaned names: rows containing each, total occurrences; words in ``min_names`` rows or more."""
-    tokens = F.filter(F.split(F.lower(F.col("brewery_name")), r"[^\p{L}\p{N}]+"), lambda t: t != F.lit(""))
+    tokens = F.filter(F.split(F.lower(F.col("brewery_name")), r"[^\p{L}\p{Nd}]+"), lambda t: t != F.lit(""))
     per_row = (
         cleaned.filter(F.col("brewery_name").isNotNull())
         .select("brewery_id", F.explode(tokens).alias("token"))
@@ -246,7 +246,7 @@ FROM cleaned WHERE has_coordinates AND latitude BETWEEN -90 AND 90 AND longitude
   AND NOT isnan(latitude) AND NOT isnan(longitude) GROUP BY ALL"""
 
 NAME_TOKEN_COUNTS_SQL = f"""{_C},
-t AS (SELECT brewery_id, unnest(regexp_split_to_array(lower(brewery_name), '[^\\pL\\pN]+')) AS token
+t AS (SELECT brewery_id, unnest(regexp_split_to_array(lower(brewery_name), '[^\\pL\\p{{Nd}}]+')) AS token
       FROM cleaned WHERE brewery_name IS NOT NULL),
 p AS (SELECT brewery_id, token, count(*) AS n FROM t WHERE token <> '' GROUP BY ALL)
 SELECT token, count(*) AS names, sum(n)::BIGINT AS occurrences FROM p GROUP BY token HAVING count(*) >= 2"""

@@ -86,7 +86,7 @@ def nearest_brewery_distance_job(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- reference SQL
 
 def _norm_sql(c: str) -> str:
-    return f"trim(regexp_replace(lower({c}), '[^\\pL\\pN]+', ' ', 'g'), ' ')"
+    return f"trim(regexp_replace(lower({c}), '[^\\pL\\p{{Nd}}]+', ' ', 'g'), ' ')"
 
 
 NEAR_DUPLICATE_BREWERIES_SQL = f"""

@@ -44,7 +44,7 @@ def labelled(cleaned: DataFrame, accepted: DataFrame) -> DataFrame:
 def build_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="brewery_type", outputCol="label", handleInvalid="keep"),
-        RegexTokenizer(inputCol="doc", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+        RegexTokenizer(inputCol="doc", outputCol="words", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS tokens FROM __THIS__"),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True),
