@@ -4,7 +4,7 @@
   the first two as views and stores the mart as a table replaced atomically.
 * :func:`daily_elt_run` runs one date end to end: extract, load, transform, test, validate.
 * :func:`upsert_current` merges loads, oldest first, into a current-state table by id.
-* :func:`merge_mart_load` updates a stored mart after one new load, recomputing only the
+* :func:`merge_mart_load` updates a stored mart after one new load, touching only the
   states whose breweries changed.
 """
 
@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from brewlake.operators.dedupe import latest_per_key
 from brewlake.operators.loads import load_index
 from brewlake.plans import checks, ingest, models
-from brewlake.schema import CLEANED_COLUMNS, LOAD_TIME, RAW_PAYLOAD_COLUMNS, RAW_SCHEMA, TASK_ORDER
+from brewlake.plans.mart_state import MartState
+from brewlake.schema import LOAD_TIME, RAW_PAYLOAD_COLUMNS, RAW_SCHEMA, TASK_ORDER
 from brewlake.session import new_run_path, work_path
 from brewlake.sources import feed_pages as fp
 from brewlake.sources import snapshots as snap
@@ -173,58 +174,20 @@ def upsert_current(spark: SparkSession, raw: DataFrame, table: VersionedTable) -
 
 # --------------------------------------------------------------------------- incremental mart
 
-class MartState:
-    """The cleaned rows and the mart built from them, stored together as one version."""
+def _merge_id(load_time: _dt.datetime) -> int:
+    """Merge ids for loads: microseconds since the epoch, so later loads get larger ids."""
+    epoch = _dt.datetime(1970, 1, 1, tzinfo=load_time.tzinfo)
+    return (load_time - epoch) // _dt.timedelta(microseconds=1)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = VersionedTable(spark, root)
 
-    def cleaned(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.table.current_path()}/cleaned")
+def merge_mart_load(state: MartState, load_rows: DataFrame, load_time: _dt.datetime) -> DataFrame:
+    """Update the stored mart for one new load and return it read back.
 
-    def mart(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.table.current_path()}/mart")
-
-    def write(self, cleaned: DataFrame, mart: DataFrame, merged_through) -> None:
-        version, path = self.table.new_version_path()
-        cleaned.write.parquet(f"{path}/cleaned")
-        mart.write.parquet(f"{path}/mart")
-        self.table.commit(version, merged_through.isoformat())
-
-
-def bootstrap_mart_state(state: MartState, raw_before: DataFrame, merged_through) -> None:
-    cleaned = models.cleaned_model(models.staging_model(raw_before)).select(*CLEANED_COLUMNS)
-    cleaned = state.spark.createDataFrame([], cleaned.schema).unionByName(cleaned)
-    state.write(cleaned, models.stats_mart(cleaned), merged_through)
-
-
-def merge_mart_load(state: MartState, load_rows: DataFrame, load_time) -> DataFrame:
-    """Update the stored mart for one new load, recomputing only the affected states.
-
-    The load's newest US row per brewery replaces that brewery's stored cleaned row. States
-    of replaced and new rows are recomputed from the updated cleaned rows; states left with
-    no brewery disappear; every other mart row is kept as stored. Old and new state are
-    committed together in one commit, so a failed merge leaves the old mart.
+    Only the states of breweries whose chosen row changes are touched (see
+    :class:`~brewlake.plans.mart_state.MartState`); merging the same load again changes
+    nothing, and a failed merge leaves the old mart.
     """
-    done = state.table.current_meta()
-    if done and _dt.datetime.fromisoformat(done) >= load_time:
-        return state.mart()
-    stg = models.us_rows(models.staging_model(load_rows))
-    new = models.standardise(models.newest_per_brewery(stg)).select(*CLEANED_COLUMNS)
-    prev = state.cleaned()
-    key = prev["brewery_id"].eqNullSafe(new["brewery_id"])
-    replaced = prev.join(new, key, "left_semi")
-    kept = prev.join(new, key, "left_anti")
-    cleaned = kept.unionByName(new)
-    affected = (
-        replaced.select("state_province").unionByName(new.select("state_province"))
-        .filter(F.col("state_province").isNotNull()).distinct()
-    )
-    recomputed = models.stats_mart(cleaned.join(affected, "state_province", "left_semi"))
-    old = state.mart()
-    mart = old.join(affected.withColumnRenamed("state_province", "state"), "state", "left_anti").unionByName(recomputed)
-    state.write(cleaned, mart, load_time)
+    state.merge_batch(load_rows, _merge_id(load_time))
     return state.mart()
 
 
@@ -258,7 +221,7 @@ def incremental_mart_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_breweries(spark, folder)
     newest = raw.agg(F.max(LOAD_TIME)).collect()[0][0]
     state = MartState(spark, new_run_path(spark, "mart_state"))
-    bootstrap_mart_state(state, raw.filter(F.col(LOAD_TIME) < F.lit(newest)), newest - _dt.timedelta(microseconds=1))
+    state.merge_batch(raw.filter(F.col(LOAD_TIME) < F.lit(newest)), _merge_id(newest) - 1)
     return merge_mart_load(state, raw.filter(F.col(LOAD_TIME) == F.lit(newest)), newest)
 
 

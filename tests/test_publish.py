@@ -73,3 +73,18 @@ def test_daily_run_publishes_then_fails(spark, sf001, tmp_path):
     assert VersionedTable(spark, f"{root}/raw/breweries").current_version() == raw_version
     assert VersionedTable(spark, f"{root}/marts/stats_mart").current_version() == mart_version
     assert rows_of_spark(resumed.value.mart) == rows_of_spark(failed.value.mart)
+
+
+def test_merging_a_load_twice_changes_nothing(spark, odd, tmp_path):
+    from brewlake.plans.mart_state import MartState
+
+    raw = spark.read.parquet(f"{odd}/raw_breweries.parquet")
+    newest = raw.agg(F.max("ingestion_timestamp")).collect()[0][0]
+    state = MartState(spark, str(tmp_path / "state"))
+    before = publish.merge_mart_load(state, raw.filter(F.col("ingestion_timestamp") < newest),
+                                     newest - dt.timedelta(seconds=1))
+    first = rows_of_spark(publish.merge_mart_load(state, raw.filter(F.col("ingestion_timestamp") == newest), newest))
+    again = rows_of_spark(publish.merge_mart_load(state, raw.filter(F.col("ingestion_timestamp") == newest), newest))
+    assert first == again
+    untouched = set(rows_of_spark(before)) & set(first)
+    assert untouched, "states whose breweries did not change keep their stored rows"
