@@ -23,8 +23,14 @@ from brewlake.schema import MART_TYPES, STAGING_COLUMNS
 from brewlake.sources.tables import raw_breweries
 
 # Columns that break ties between a brewery's rows of the same load, so the pick is
-# repeatable: every staging column other than the key and the two recency columns.
-TIE_BREAK = [c for c in STAGING_COLUMNS if c not in ("brewery_id", "ingestion_timestamp", "loaded_at")]
+# repeatable: every staging column other than the key and the two recency columns. The
+# five columns the mart reads come first, so the mart can break ties on those five alone
+# and still count exactly what the full order would (rows equal on them count alike),
+# which lets the scan skip the other columns.
+MART_TIE_BREAK = ["brewery_type", "state_province", "website_url", "latitude", "longitude"]
+TIE_BREAK = MART_TIE_BREAK + [
+    c for c in STAGING_COLUMNS if c not in ("brewery_id", "ingestion_timestamp", "loaded_at", *MART_TIE_BREAK)
+]
 
 
 def _build_time(loaded_at: _dt.datetime | Column | None) -> Column:
@@ -79,17 +85,19 @@ def standardise(deduped: DataFrame) -> DataFrame:
     )
 
 
-def newest_per_brewery(staging: DataFrame) -> DataFrame:
+def newest_per_brewery(staging: DataFrame, tie_break: list[str] | None = None) -> DataFrame:
     """The newest staging row per ``brewery_id`` (NULL ids form one group), ties broken repeatably."""
-    return latest_per_key(staging, ["brewery_id"], ["ingestion_timestamp", "loaded_at"], TIE_BREAK)
+    return latest_per_key(staging, ["brewery_id"], ["ingestion_timestamp", "loaded_at"], tie_break or TIE_BREAK)
 
 
-def cleaned_model(staging: DataFrame) -> DataFrame:
+def cleaned_model(staging: DataFrame, tie_break: list[str] | None = None) -> DataFrame:
     """Cleaned layer: United States rows first, then the newest row per brewery id.
 
-    Filtering before ranking means an older US row beats a newer foreign one.
+    Filtering before ranking means an older US row beats a newer foreign one. ``tie_break``
+    may shorten the tie-break to a prefix of the full order when only those columns are
+    used downstream.
     """
-    return standardise(newest_per_brewery(us_rows(staging)))
+    return standardise(newest_per_brewery(us_rows(staging), tie_break))
 
 
 def mart_measures(df: DataFrame) -> list[Column]:
@@ -135,8 +143,8 @@ def cleaned_model_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stats_mart_job(spark: SparkSession, folder: str) -> DataFrame:
-    """State mart over every raw row of ``folder``."""
-    return build_layers(raw_breweries(spark, folder))[2]
+    """State mart over every raw row of ``folder`` (the scan reads only the columns it needs)."""
+    return stats_mart(cleaned_model(staging_model(raw_breweries(spark, folder)), MART_TIE_BREAK))
 
 
 # Reference SQL for the layers (tests compare the DataFrame plans with it).

@@ -38,3 +38,23 @@ def test_mart_plan_has_two_exchanges_and_group_limit(spark, sf001):
     assert "WindowGroupLimit" in plan
     assert plan.count("Exchange hashpartitioning") == 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_mart_scan_reads_only_needed_columns(spark, sf001):
+    plan = models.stats_mart_job(spark, sf001)._jdf.queryExecution().sparkPlan()
+    leaves = plan.collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size())]
+    names = set()
+    for scan in scans:
+        fields = scan.requiredSchema().fieldNames()
+        names |= {fields[i] for i in range(len(fields))}
+    assert names == {"id", "name", "brewery_type", "state_province", "country", "longitude", "latitude",
+                     "website_url", "ingestion_timestamp"}
+
+
+def test_pruned_mart_equals_full_cleaned_mart(spark, odd):
+    raw = spark.read.parquet(f"{odd}/raw_breweries.parquet")
+    full = models.stats_mart(models.cleaned_model(models.staging_model(raw)))
+    from tests.compare import rows_of_spark
+
+    assert rows_of_spark(models.stats_mart_job(spark, odd)) == rows_of_spark(full)
