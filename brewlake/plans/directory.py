@@ -17,7 +17,7 @@ def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 def stats_mart_by_country(staging: DataFrame) -> DataFrame:
     """The state mart widened to every country: per normalised country and state."""
-    cleaned = models.standardise(models.newest_per_brewery(staging))
+    cleaned = models.standardise(models.newest_per_brewery(staging, models.COUNTRY_MART_TIE_BREAK))
     return (
         cleaned.filter(F.col("state_province").isNotNull())
         .groupBy(std_lower("country").alias("country_key"), F.col("state_province").alias("state"))

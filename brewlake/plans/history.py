@@ -254,7 +254,9 @@ def mart_per_load(raw: DataFrame) -> DataFrame:
     """The state mart as each load alone would have produced it under full refresh."""
     stg = models.staging_model(raw)
     us = models.us_rows(stg)
-    newest = latest_per_key(us, [TS, "brewery_id"], ["loaded_at"], models.TIE_BREAK)
+    # Ties are broken on the columns the mart reads (the start of the full tie order), so
+    # the scan skips the others and the counts equal those of the full order.
+    newest = latest_per_key(us, [TS, "brewery_id"], ["loaded_at"], models.MART_TIE_BREAK)
     cleaned = models.standardise(newest)
     return (
         cleaned.filter(F.col("state_province").isNotNull())

@@ -28,8 +28,9 @@ from brewlake.sources.tables import raw_breweries
 # and still count exactly what the full order would (rows equal on them count alike),
 # which lets the scan skip the other columns.
 MART_TIE_BREAK = ["brewery_type", "state_province", "website_url", "latitude", "longitude"]
-TIE_BREAK = MART_TIE_BREAK + [
-    c for c in STAGING_COLUMNS if c not in ("brewery_id", "ingestion_timestamp", "loaded_at", *MART_TIE_BREAK)
+COUNTRY_MART_TIE_BREAK = MART_TIE_BREAK + ["country"]
+TIE_BREAK = COUNTRY_MART_TIE_BREAK + [
+    c for c in STAGING_COLUMNS if c not in ("brewery_id", "ingestion_timestamp", "loaded_at", *COUNTRY_MART_TIE_BREAK)
 ]
 
 

@@ -42,8 +42,8 @@ SELECT id AS brewery_id, name AS brewery_name, lower(brewery_type) AS brewery_ty
        ingestion_timestamp
 FROM raw_breweries WHERE name IS NOT NULL"""
 
-_TIE = ("brewery_type, state_province, website_url, latitude, longitude, brewery_name, address_1, "
-        "address_2, address_3, city, postal_code, country, phone, deprecated_state, deprecated_street")
+_TIE = ("brewery_type, state_province, website_url, latitude, longitude, country, brewery_name, "
+        "address_1, address_2, address_3, city, postal_code, phone, deprecated_state, deprecated_street")
 TIE_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in _TIE.split(", "))
 
 

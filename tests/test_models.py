@@ -58,3 +58,11 @@ def test_pruned_mart_equals_full_cleaned_mart(spark, odd):
     from tests.compare import rows_of_spark
 
     assert rows_of_spark(models.stats_mart_job(spark, odd)) == rows_of_spark(full)
+
+
+def test_reference_sql_breaks_ties_in_the_same_order():
+    from brewlake.plans import sqltext
+
+    assert [c.strip() for c in sqltext._TIE.split(",")] == models.TIE_BREAK
+    assert models.TIE_BREAK[: len(models.MART_TIE_BREAK)] == models.MART_TIE_BREAK
+    assert models.TIE_BREAK[: len(models.COUNTRY_MART_TIE_BREAK)] == models.COUNTRY_MART_TIE_BREAK
