@@ -11,8 +11,13 @@ from brewlake.plans import models, sqltext
 from brewlake.sources.tables import raw_breweries
 
 
-def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    return models.cleaned_model(models.staging_model(raw_breweries(spark, folder)))
+def _cleaned(spark: SparkSession, folder: str, tie_break: list[str] | None = None) -> DataFrame:
+    """The cleaned layer; reports that read only the mart's columns pass its shorter tie-break,
+    which picks rows equal on everything they read and lets the scan skip other columns."""
+    return models.cleaned_model(models.staging_model(raw_breweries(spark, folder)), tie_break)
+
+
+_MART = models.MART_TIE_BREAK
 
 
 def stats_mart_by_country(staging: DataFrame) -> DataFrame:
@@ -164,11 +169,11 @@ def stats_mart_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_states_by_total_job(spark: SparkSession, folder: str) -> DataFrame:
-    return top_states_by_total(models.stats_mart(_cleaned(spark, folder)))
+    return top_states_by_total(models.stats_mart(_cleaned(spark, folder, _MART)))
 
 
 def type_share_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
-    return type_share_by_state(_cleaned(spark, folder))
+    return type_share_by_state(_cleaned(spark, folder, _MART))
 
 
 def city_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,7 +181,7 @@ def city_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geo_grid_density_job(spark: SparkSession, folder: str) -> DataFrame:
-    return geo_grid_density(_cleaned(spark, folder))
+    return geo_grid_density(_cleaned(spark, folder, _MART))
 
 
 def name_token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +193,7 @@ def postal_code_issues_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def out_of_range_coordinates_job(spark: SparkSession, folder: str) -> DataFrame:
-    return out_of_range_coordinates(_cleaned(spark, folder))
+    return out_of_range_coordinates(_cleaned(spark, folder, _MART))
 
 
 def empty_vs_null_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +205,7 @@ def address_completeness_by_state_job(spark: SparkSession, folder: str) -> DataF
 
 
 def website_host_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return website_host_counts(_cleaned(spark, folder))
+    return website_host_counts(_cleaned(spark, folder, _MART))
 
 
 def qa_sample_per_state_job(spark: SparkSession, folder: str) -> DataFrame:

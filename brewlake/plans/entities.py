@@ -80,7 +80,8 @@ def brewery_entity_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_brewery_distance_job(spark: SparkSession, folder: str) -> DataFrame:
-    return nearest_brewery_distance(models.cleaned_model(models.staging_model(raw_breweries(spark, folder))))
+    cleaned = models.cleaned_model(models.staging_model(raw_breweries(spark, folder)), models.MART_TIE_BREAK)
+    return nearest_brewery_distance(cleaned)
 
 
 # --------------------------------------------------------------------------- reference SQL

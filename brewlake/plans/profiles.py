@@ -76,7 +76,7 @@ def type_violations_per_layer(raw: DataFrame, tests: DataFrame) -> DataFrame:
     per = raw.groupBy("brewery_type", F.col("name").isNotNull().alias("named")).agg(F.count(F.lit(1)).alias("n"))
     raw_c = per.groupBy(F.col("brewery_type").alias("value")).agg(F.sum("n").alias("rows"))
     stg_c = per.filter("named").groupBy(F.lower("brewery_type").alias("value")).agg(F.sum("n").alias("rows"))
-    cln = models.cleaned_model(models.staging_model(raw))
+    cln = models.cleaned_model(models.staging_model(raw), models.MART_TIE_BREAK)
     cln_c = cln.groupBy(F.col("brewery_type").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
     counts = (
         raw_c.select(F.lit("raw").alias("layer"), "value", "rows")
@@ -92,7 +92,7 @@ def type_violations_per_layer(raw: DataFrame, tests: DataFrame) -> DataFrame:
 def layer_row_counts(raw: DataFrame) -> DataFrame:
     """Rows in each layer, and the rows each step removed."""
     stg = models.staging_model(raw)
-    cln = models.cleaned_model(stg)
+    cln = models.cleaned_model(stg, models.MART_TIE_BREAK)
     first = raw.agg(
         F.count(F.lit(1)).alias("raw"),
         F.count_if(F.col("name").isNotNull()).alias("staging"),
