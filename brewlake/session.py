@@ -68,3 +68,27 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(target)
     return target
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable on the executors' Python workers (once per session).
+
+    Jobs that run Python on the workers (Arrow-batched pandas functions, streaming state
+    processors) pickle functions by reference to this package, so the workers must be able
+    to import it. The package folder is zipped on the driver and added with ``addPyFile``,
+    which Spark distributes to every executor, as ``spark-submit --py-files`` would.
+    """
+    import shutil
+    import tempfile
+
+    folder = os.path.abspath(package_dir or os.path.dirname(os.path.abspath(__file__)))
+    name = os.path.basename(folder)
+    sc = spark.sparkContext
+    shipped = getattr(sc, "_brewlake_shipped", set())
+    if name in shipped:
+        return
+    staging = tempfile.mkdtemp(prefix=f"{name}-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, name), "zip", os.path.dirname(folder), name)
+    sc.addPyFile(archive)
+    shipped.add(name)
+    sc._brewlake_shipped = shipped

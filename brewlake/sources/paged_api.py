@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.functions import jsontext as J
+from brewlake.session import ship_package
 
 RESPONSE_SCHEMA = (
     "feed_id long, page int, http_status int, body string, fetched_at timestamp, error string"
@@ -62,6 +63,7 @@ def fetch_pages(spark: SparkSession, feeds: DataFrame, transport, root: str, wav
     ``feeds`` has ``feed_id``, ``base_url`` and ``per_page``. ``root`` is a fresh folder that
     receives the responses of each wave.
     """
+    ship_package(spark)
     state = feeds.select("feed_id", "base_url", "per_page", F.lit(1).alias("next_page"))
     waves = 0
     while waves < max_waves:

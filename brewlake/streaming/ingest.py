@@ -3,8 +3,7 @@
 Pages arrive in fetch order and a retry may arrive after later pages, so a run can only be
 judged once all pages below its first empty page are present. The stream classifies every
 page with JVM expressions (statelessly), then keeps each open run's pages in Spark's state
-store (RocksDB; page metadata as an appended list, bodies in a map keyed by page id), grouped
-by ``(feed_id, run_date)``:
+store, grouped by ``(feed_id, run_date)``:
 
 * when the run becomes good, its effective pages are emitted once and only a small
   tombstone stays, so later fetches of the run are ignored;
@@ -14,95 +13,66 @@ by ``(feed_id, run_date)``:
 Only failed requests are retried, so a good page is never superseded and an emitted run
 never changes. Records are then exploded from the emitted pages with JVM expressions and
 written per micro-batch to a table keyed by batch; a replayed batch replaces its own
-partition, and the checkpoint makes restarts resume without emitting a run twice.
+folder, and the checkpoint makes restarts resume without emitting a run twice.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from brewlake.functions import jsontext as J
+from brewlake.session import ship_package
 from brewlake.sources import feed_pages as fp
 from brewlake.sources.store import PartitionedTable
 
 OUT_SCHEMA = "feed_id long, run_date date, kind string, page int, body string"
-META_SCHEMA = "page_id long, page int, fetched_ms long, is_empty boolean, ok boolean"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SCHEMA = "pages string, emitted boolean, last_fetch_ms long"
 
 
-class RunDecider(StatefulProcessor):
-    """Per feed run: collect pages until the run is good, then emit its pages once.
-
-    Page metadata is appended to a list state and bodies go to a map state keyed by page
-    id, so nothing already stored is rewritten when more pages arrive; bodies are read back
-    only for the effective pages of a run that became good. An event-time timer at the
-    run's last fetch plus a grace period declares a run that never became good bad.
-    """
-
-    def __init__(self, grace_ms: int):
-        self.grace_ms = grace_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.meta = handle.getListState("meta", META_SCHEMA)
-        self.bodies = handle.getMapState("bodies", "page_id long", "body string")
-        self.status = handle.getValueState("status", "emitted boolean, last_ms long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        feed_id, run_date = key
-        emitted, last_ms = self.status.get() if self.status.exists() else (False, 0)
-        new_meta = []
-        for pdf in rows:
-            if len(pdf):
-                last_ms = max(last_ms, int(pdf["fetched_ms"].max()))
-            if emitted:
-                continue
-            for r in pdf.itertuples(index=False):
-                new_meta.append((int(r.page_id), int(r.page), int(r.fetched_ms), bool(r.is_empty), bool(r.ok)))
-                self.bodies.updateValue((int(r.page_id),), (r.body,))
-        for t in self.handle.listTimers():
-            self.handle.deleteTimer(t)
-        self.handle.registerTimer(last_ms + self.grace_ms)
-        if emitted:
-            self.status.update((True, last_ms))
-            return
-        if new_meta:
-            self.meta.appendList(new_meta)
-        meta = pd.DataFrame(list(self.meta.get()), columns=["page_id", "page", "fetched_ms", "is_empty", "ok"])
-        eff = meta.sort_values(["fetched_ms", "page_id"]).drop_duplicates("page", keep="last")
-        empties = eff.loc[eff["is_empty"], "page"]
-        if len(empties):
-            end = int(empties.min())
-            below = eff[(eff["page"] >= 1) & (eff["page"] < end)].sort_values("page")
-            if len(below) == end - 1 and bool(below["ok"].all()):
-                bodies = [self.bodies.getValue((int(pid),))[0] for pid in below["page_id"]]
-                self.meta.clear()
-                self.bodies.clear()
-                self.status.update((True, last_ms))
-                yield pd.DataFrame({
-                    "feed_id": feed_id, "run_date": run_date, "kind": "page",
-                    "page": below["page"].astype("int32").values, "body": bodies,
-                })
-                return
-        self.status.update((False, last_ms))
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        feed_id, run_date = key
-        emitted = self.status.get()[0] if self.status.exists() else False
-        self.meta.clear()
-        self.bodies.clear()
-        self.status.clear()
+def _decide(key, frames: Iterator[pd.DataFrame], state, grace_ms: int):
+    feed_id, run_date = key
+    if state.hasTimedOut:
+        pages, emitted, _ = state.get
+        state.remove()
         if not emitted:
-            yield pd.DataFrame({"feed_id": [feed_id], "run_date": [run_date], "kind": ["bad"],
-                                "page": pd.Series([None], dtype="Int32"), "body": [None]})
-
-    def close(self) -> None:
-        pass
+            yield pd.DataFrame({"feed_id": [feed_id], "run_date": [run_date], "kind": ["bad"], "page": [None], "body": [None]})
+        return
+    if state.exists:
+        stored, emitted, last_ms = state.get
+    else:
+        stored, emitted, last_ms = "[]", False, 0
+    new = pd.concat(list(frames), ignore_index=True)
+    if len(new):
+        last_ms = max(last_ms, int(new["fetched_ms"].max()))
+    if emitted:
+        state.update(("[]", True, last_ms))
+        state.setTimeoutTimestamp(last_ms + grace_ms)
+        return
+    rows = pd.concat([pd.DataFrame(json.loads(stored)), new[["page_id", "page", "fetched_ms", "is_empty", "ok", "body"]]],
+                     ignore_index=True) if stored != "[]" else new[["page_id", "page", "fetched_ms", "is_empty", "ok", "body"]]
+    eff = rows.sort_values(["fetched_ms", "page_id"]).drop_duplicates("page", keep="last")
+    empties = eff.loc[eff["is_empty"], "page"]
+    good = False
+    if len(empties):
+        end = int(empties.min())
+        below = eff[(eff["page"] >= 1) & (eff["page"] < end)]
+        good = len(below) == end - 1 and bool(below["ok"].all())
+    if good:
+        state.update(("[]", True, last_ms))
+        state.setTimeoutTimestamp(last_ms + grace_ms)
+        yield pd.DataFrame({
+            "feed_id": feed_id, "run_date": run_date, "kind": "page",
+            "page": below["page"].astype("int32").values, "body": below["body"].values,
+        })
+        return
+    state.update((rows.to_json(orient="records"), False, last_ms))
+    state.setTimeoutTimestamp(last_ms + grace_ms)
 
 
 def decided_runs(pages: DataFrame, grace: str = "1 hour", grace_ms: int = 3_600_000) -> DataFrame:
@@ -113,8 +83,12 @@ def decided_runs(pages: DataFrame, grace: str = "1 hour", grace_ms: int = 3_600_
         F.unix_millis("fetched_at").alias("fetched_ms"), "is_empty",
         F.col("reason").isNull().alias("ok"), "body",
     ).withWatermark("fetched_at", grace)
-    return slim.groupBy("feed_id", "run_date").transformWithStateInPandas(
-        statefulProcessor=RunDecider(grace_ms), outputStructType=OUT_SCHEMA, outputMode="Append", timeMode="EventTime"
+
+    def fn(key, frames, state):
+        yield from _decide(key, frames, state, grace_ms)
+
+    return slim.groupBy("feed_id", "run_date").applyInPandasWithState(
+        fn, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -132,9 +106,7 @@ def start(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
     ``out_root`` receives a records table and a quarantine table, both keyed by micro-batch.
     Rerunning with the same checkpoint only processes new files.
     """
-    # Per-run state uses list and map state, which live in the RocksDB state store.
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    ship_package(spark)
     stream = (spark.readStream.schema(fp.PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     decided = decided_runs(stream)

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlake.plans.mart_state import MartState
+from brewlake.session import ship_package
 from brewlake.schema import RAW_SCHEMA
 
 
 def start(spark: SparkSession, source_dir: str, state_root: str, checkpoint: str, files_per_batch: int = 1):
     """Run the mart stream over every file available now; the stored mart is current after it."""
+    ship_package(spark)
     stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     state = MartState(spark, state_root)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from brewlake.plans.profiles import accepted_values
 from brewlake.schema import RAW_SCHEMA
+from brewlake.session import ship_package
 from brewlake.sources.store import VersionedTable
 
 
@@ -31,6 +32,7 @@ def quality_counts(raw: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def start(spark: SparkSession, source_dir: str, tests: DataFrame, result_root: str, checkpoint: str,
           files_per_batch: int = 1) -> VersionedTable:
+    ship_package(spark)
     stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     counts = quality_counts(stream, accepted_values(tests))
     table = VersionedTable(spark, result_root)
