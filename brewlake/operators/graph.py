@@ -1,4 +1,4 @@
-"""Connected components by iterative minimum-label propagation on DataFrames."""
+"""Connected components on DataFrames."""
 
 from __future__ import annotations
 
@@ -16,33 +16,48 @@ def star_edges(members: DataFrame, key_col: str, id_col: str = "id") -> DataFram
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(id, component)`` for every vertex on an edge; the component is its smallest id.
+def _hang_from_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
+    """Re-hang each vertex's neighbours from the smallest vertex among them and itself.
 
-    Each round gives every vertex the smallest label among itself and its neighbours, and
-    every edge is then re-pointed at its endpoints' labels, so components shrink to stars
-    quickly. Rounds stop when no label changes. Each round's labels are checkpointed to the
-    cluster's checkpoint folder, which keeps the plan short and survives executor loss.
+    ``edges`` run from a larger ``src`` to a smaller ``dst``. With ``both_ways`` every
+    neighbour is considered and the larger ones move; otherwise only the smaller ones do.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = e.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "id")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # Hop: each vertex takes the smallest label among its neighbours' labels.
-        hop = e.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst").groupBy("src").agg(
-            F.min("nl").alias("nl")
-        )
-        new = labels.join(hop.withColumnRenamed("src", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label")
+    near = edges.select(F.col("src").alias("v"), F.col("dst").alias("n"))
+    if both_ways:
+        near = near.union(edges.select(F.col("dst").alias("v"), F.col("src").alias("n")))
+    smallest = near.groupBy("v").agg(F.min("n").alias("least")).select("v", F.least("v", "least").alias("root"))
+    moved = near.join(smallest, "v")
+    if both_ways:
+        moved = moved.filter(F.col("n") > F.col("v")).select(F.col("n").alias("src"), F.col("root").alias("dst"))
+    else:
+        moved = moved.select(F.col("n").alias("src"), F.col("root").alias("dst")).union(
+            smallest.select(F.col("v").alias("src"), F.col("root").alias("dst"))
         )
-        # Jump: a label points to a vertex whose own label may be smaller still.
-        jumped = new.alias("a").join(new.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
-            F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    return moved.filter(F.col("src") != F.col("dst")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every vertex on an edge; the component is its smallest id.
+
+    Alternates two steps, which hang larger and then smaller neighbours from the smallest
+    vertex in reach, until the edges no longer change: each component is then a star around
+    its smallest id. The number of rounds grows with the logarithm of the longest path, and
+    there is no limit on it, so a result is never partial. Edges with a NULL end are ignored.
+    Every round is checkpointed, which keeps plans short and survives lost executors.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    given = edges.select("src", "dst").filter("src IS NOT NULL AND dst IS NOT NULL")
+    vertices = given.select(F.col("src").alias("id")).union(given.select("dst")).distinct()
+    stars = given.filter("src <> dst").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    ).distinct().checkpoint()
+    before = None
+    while True:
+        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.xxhash64("dst", "src"))).first()
+        if state == before or state[0] == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = state
+        stars = _hang_from_smallest(_hang_from_smallest(stars, True), False).checkpoint()
+    return vertices.join(stars, F.col("id") == F.col("src"), "left").select(
+        "id", F.coalesce("dst", "id").alias("component")
+    )
