@@ -5,6 +5,9 @@ the first few of each, so documents meet in *blocks* named after the smallest se
 such an n-gram with them. Within a block the sets stand in a prefix tree, most frequent n-grams
 first. A lookup walks down the tree, counts the overlap of a shared branch once, and leaves a
 branch as soon as what remains of it could no longer reach the overlap needed.
+
+Most documents meet by a shared passage only. They are told apart by trees of a fifth of their
+n-grams, chosen by value; whole texts are fetched for those that could still be similar.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from brewlake.operators.graph import connected_components
 
 #: N-grams known as frequent. They only steer the global order: any table gives the same links.
 FREQUENT_NGRAMS = 200_000
+#: N-grams below this value, a fifth of all, are compared first.
+SAMPLED = np.uint64((1 << 64) // 5)
 #: N-grams of the sets compared in one task; larger blocks are split and compared part by part.
 BLOCK_NGRAMS = 1_000_000
 
@@ -95,9 +100,8 @@ class PrefixTree:
             self.levels.append((np.where(place < end[one][:, None], held, self.vocabulary), of))
         return self.levels[depth]
 
-    def similar(self, wanted: np.ndarray, size: int, among: np.ndarray, percent: int) -> np.ndarray:
-        """The sets of ``among`` similar to one of ``size`` n-grams; ``wanted`` flags the latter's n-grams."""
-        need = -(-percent * (size + self.size) // (100 + percent))
+    def similar(self, wanted: np.ndarray, size: int, among: np.ndarray, need: np.ndarray) -> np.ndarray:
+        """The sets of ``among`` that share ``need`` n-grams (by set) with one of ``size``, flagged by ``wanted``."""
         alive = among[np.minimum(self.size[among], size) >= need[among]]
         overlap = np.zeros(len(self.size), np.int64)
         depth = 0
@@ -111,11 +115,16 @@ class PrefixTree:
         return alive
 
 
-def link_block(value: np.ndarray, first: np.ndarray, rank: np.ndarray, part: np.ndarray, percent: int) -> np.ndarray:
+def link_block(
+    value: np.ndarray, first: np.ndarray, rank: np.ndarray, part: np.ndarray, percent: int, whole: np.ndarray | None = None
+) -> np.ndarray:
     """For each set of a block the smallest set of its component, by links within the block.
 
     If the sets are of two parts, only pairs across them are looked up. A lookup skips the sets
     already known to belong to its own component, so large groups of copies cost little.
+
+    With ``whole``, the sets are samples of sets of these sizes, and two link if the whole ones could:
+    each may lack as many n-grams of the other as the whole ones may.
     """
     known, one, token = np.unique(value, return_index=True, return_inverse=True)
     place = np.empty(len(known), np.int64)
@@ -124,17 +133,22 @@ def link_block(value: np.ndarray, first: np.ndarray, rank: np.ndarray, part: np.
     token = place[token]
     token = token[np.lexsort((token, owner))]
     tree = PrefixTree(token, first, len(known))
+    size = tree.size if whole is None else whole
     component = np.arange(len(first) - 1)
-    across = part.min() != part.max()
+    across = len(part) > 0 and part.min() != part.max()
     wanted = np.zeros(len(known) + 1, np.uint8)
     for q in range(len(component) - 1):
         rest = np.arange(q + 1, len(component))
         among = rest[(component[rest] != component[q]) & ((part[rest] != part[q]) | (not across))]
+        need = -(-percent * (size[q] + size) // (100 + percent))
+        among = among[np.minimum(size[among], size[q]) >= need[among]]
         if not len(among):
             continue
+        if whole is not None:
+            need = need + np.maximum(tree.size[q] - size[q], tree.size - size)
         own = token[first[q] : first[q + 1]]
         wanted[own] = 1
-        found = np.unique(component[tree.similar(wanted, len(own), among, percent)])
+        found = np.unique(component[tree.similar(wanted, len(own), among, need)])
         wanted[own] = 0
         if len(found):
             joined = np.append(found, component[q])
@@ -201,21 +215,41 @@ def _links(docs: DataFrame, sets: DataFrame, order, words: int, percent: int) ->
     tasks = placed.select("block", "set_id", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("against"))
     tasks = tasks.select("block", "set_id", "part", F.least("part", "against").alias("a"), F.greatest("part", "against").alias("b"))
 
+    def samples(part: pa.RecordBatch) -> pa.Table:
+        value, text, first, name = ngram_sets(part["text"], words)
+        few = value < SAMPLED
+        ends = np.searchsorted(text[few], np.arange(len(first)))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value[few].view(np.int64)))
+        return pa.table({"set_id": name, "n_shingles": np.diff(first), "sample": lists})
+
+    def possible(block: pa.Table) -> pa.Table:
+        sample = block["sample"].combine_chunks()
+        first = np.cumsum([0, *sample.value_lengths().to_numpy(zero_copy_only=False)])
+        value = sample.flatten().to_numpy().view(np.uint64)
+        part, size = block["part"].to_numpy(), block["n_shingles"].to_numpy()
+        component = link_block(value, first, order.value.rank(value), part, percent, size)
+        return block.select(["block", "a", "b", "part", "set_id"]).filter(pa.array(np.bincount(component)[component] > 1))
+
     def named(part: pa.RecordBatch) -> pa.Table:
         return pa.table({"set_id": ngram_sets(part["text"], words)[3], "text": part["text"]})
 
-    needed = broadcast_if_small(placed.select("set_id").distinct())
-    texts = map_slices(docs.select("text"), named, "set_id long, text string").join(needed, "set_id", "left_semi")
-    texts = texts.groupBy("set_id").agg(F.first("text").alias("text"))
-
     def compare(block: pa.Table) -> pa.Table:
         value, _, first, name = ngram_sets(block["text"].combine_chunks(), words)
-        part = block["part"].to_numpy()
-        component = link_block(value, first, order.value.rank(value), part, percent)
+        component = link_block(value, first, order.value.rank(value), block["part"].to_numpy(), percent)
         moved = np.flatnonzero(component != np.arange(len(component)))
         return pa.table({"src": name[moved], "dst": name[component[moved]]})
 
-    return tasks.join(texts, "set_id").groupBy("block", "a", "b").applyInArrow(compare, "src long, dst long")
+    def fetched(wanted: DataFrame, work, schema: str) -> DataFrame:
+        """What ``work`` makes of one text for each set of ``wanted``, joined to its tasks."""
+        needed = broadcast_if_small(wanted.select("set_id").distinct())
+        found = map_slices(docs.select("text"), work, schema).join(needed, "set_id", "left_semi")
+        content = [F.first(c).alias(c) for c in found.columns if c != "set_id"]
+        return wanted.join(found.groupBy("set_id").agg(*content), "set_id").groupBy("block", "a", "b")
+
+    near = fetched(tasks, samples, "set_id long, n_shingles long, sample array<long>").applyInArrow(
+        possible, "block long, a long, b long, part long, set_id long"
+    )
+    return fetched(stored(near, "near-sets"), named, "set_id long, text string").applyInArrow(compare, "src long, dst long")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
