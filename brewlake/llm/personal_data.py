@@ -218,19 +218,19 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced together, by the kind of the first. All rows and columns stay.
     """
-    keyed = docs.withColumns({"doc_row": F.struct(*docs.columns)}).select(F.col("doc_row").alias("doc_id"), "text")
-    found = find_personal_data(keyed).select("doc_id.*", "spans")
+    found = find_personal_data(docs.select(F.struct(*docs.columns).alias("doc_id"), "text"))
+    text = F.col("doc_id.text")
     ordered = F.array_sort(F.transform("spans", lambda x: F.struct(x["start"], x["end"], x["kind"])))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def put(done: Column, x: Column) -> Column:
-        before = F.substring(found["text"], done["at"] + 1, x["start"] - done["at"])
+        before = F.substring(text, done["at"] + 1, x["start"] - done["at"])
         mark = F.when(x["start"] >= done["at"], F.concat(before, F.lit("<"), x["kind"], F.lit(">"))).otherwise("")
         return F.struct(F.greatest(done["at"], x["end"]).alias("at"), F.concat(done["text"], mark).alias("text"))
 
-    finish = lambda done: F.concat(done["text"], F.substring(found["text"], done["at"] + 1, F.length(found["text"])))
-    masked = F.when(F.size("spans") > 0, F.aggregate(ordered, start, put, finish)).otherwise(F.col("text"))
-    return found.withColumn("text", masked).select(*docs.columns)
+    finish = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
+    masked = F.when(F.size("spans") > 0, F.aggregate(ordered, start, put, finish)).otherwise(text)
+    return found.select(*((masked if c == "text" else F.col("doc_id")[c]).alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ such an n-gram with them. Within a block the sets stand in a prefix tree, most f
 first. A lookup walks down the tree, counts the overlap of a shared branch once, and leaves a
 branch as soon as what remains of it could no longer reach the overlap needed.
 
-Most documents meet by a shared passage only. They are told apart by trees of a fifth of their
-n-grams, chosen by value; whole texts are fetched for those that could still be similar.
+A document takes part only if enough of its n-grams of low value occur elsewhere at all. That
+leaves out most of those that share no more than a passage with others.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from brewlake.operators.graph import connected_components
 
 #: N-grams known as frequent. They only steer the global order: any table gives the same links.
 FREQUENT_NGRAMS = 200_000
-#: N-grams below this value, a fifth of all, are compared first.
-SAMPLED = np.uint64((1 << 64) // 5)
 #: N-grams of the sets compared in one task; larger blocks are split and compared part by part.
 BLOCK_NGRAMS = 1_000_000
 
@@ -115,16 +113,11 @@ class PrefixTree:
         return alive
 
 
-def link_block(
-    value: np.ndarray, first: np.ndarray, rank: np.ndarray, part: np.ndarray, percent: int, whole: np.ndarray | None = None
-) -> np.ndarray:
+def link_block(value: np.ndarray, first: np.ndarray, rank: np.ndarray, part: np.ndarray, percent: int) -> np.ndarray:
     """For each set of a block the smallest set of its component, by links within the block.
 
     If the sets are of two parts, only pairs across them are looked up. A lookup skips the sets
     already known to belong to its own component, so large groups of copies cost little.
-
-    With ``whole``, the sets are samples of sets of these sizes, and two link if the whole ones could:
-    each may lack as many n-grams of the other as the whole ones may.
     """
     known, one, token = np.unique(value, return_index=True, return_inverse=True)
     place = np.empty(len(known), np.int64)
@@ -133,19 +126,16 @@ def link_block(
     token = place[token]
     token = token[np.lexsort((token, owner))]
     tree = PrefixTree(token, first, len(known))
-    size = tree.size if whole is None else whole
     component = np.arange(len(first) - 1)
     across = len(part) > 0 and part.min() != part.max()
     wanted = np.zeros(len(known) + 1, np.uint8)
     for q in range(len(component) - 1):
         rest = np.arange(q + 1, len(component))
         among = rest[(component[rest] != component[q]) & ((part[rest] != part[q]) | (not across))]
-        need = -(-percent * (size[q] + size) // (100 + percent))
-        among = among[np.minimum(size[among], size[q]) >= need[among]]
+        need = -(-percent * (tree.size[q] + tree.size) // (100 + percent))
+        among = among[np.minimum(tree.size[among], tree.size[q]) >= need[among]]
         if not len(among):
             continue
-        if whole is not None:
-            need = need + np.maximum(tree.size[q] - size[q], tree.size - size)
         own = token[first[q] : first[q + 1]]
         wanted[own] = 1
         found = np.unique(component[tree.similar(wanted, len(own), among, need)])
@@ -168,24 +158,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     spark = docs.sparkSession
     order = spark.sparkContext.broadcast(GlobalOrder(_frequent(docs, words)))
+    # Of n n-grams, n - n * percent / 100 at most may be missing from a similar set. Rare ones below
+    # ``low`` are somewhat more than that: all but the missing ones must occur in another set.
+    low = np.uint64((105 - percent) * (1 << 64) // 100)
 
     def beginnings(part: pa.RecordBatch) -> pa.Table:
         value, text, first, name = ngram_sets(part["text"], words)
-        by = np.lexsort((value, order.value.rank(value), text))
+        rank = order.value.rank(value)
+        by = np.lexsort((value, rank, text))
         n = np.diff(first)
-        keep = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
+        missing = n - -(-percent * n // 100)
+        few = np.bincount(text[(rank == 0) & (value < low)], minlength=len(n))
+        keep = np.where(n > 0, np.maximum(missing + 1, few), 0)
         ends = np.concatenate([[0], np.cumsum(keep)])
         at = np.arange(ends[-1]) + np.repeat(first[:-1] - ends[:-1], keep)
         return pa.table({
             "doc_id": part["doc_id"],
             "n_shingles": n,
             "set_id": pa.array(name, mask=n == 0),
+            "least_shared": np.maximum(few - missing, 1),
             "beginning": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value[by][at].view(np.int64))),
         })
 
     sets = stored(map_slices(
         docs.select(F.col("doc_id").cast("long"), "text"), beginnings,
-        "doc_id long, n_shingles long, set_id long, beginning array<long>",
+        "doc_id long, n_shingles long, set_id long, least_shared long, beginning array<long>",
     ), "ngram-sets")
     links = stored(_links(docs, sets, order, words, percent), "links")
     groups = connected_components(links).select(F.col("id").alias("set_id"), "component")
@@ -200,10 +197,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def _links(docs: DataFrame, sets: DataFrame, order, words: int, percent: int) -> DataFrame:
     """Links between distinct sets, at most one for each set and comparison of parts."""
-    meeting = sets.select("set_id", "n_shingles", F.explode("beginning").alias("ngram"))
+    meeting = sets.select("set_id", "n_shingles", "least_shared", F.explode("beginning").alias("ngram"))
     shared = meeting.groupBy("ngram").agg(F.min("set_id").alias("block"), F.max("set_id").alias("other")).filter("block < other")
-    members = meeting.join(shared, "ngram").select("block", "set_id", "n_shingles").distinct()
+    members = meeting.join(shared, "ngram").groupBy("block", "set_id", "n_shingles", "least_shared").agg(F.count("*").alias("n"))
     members = stored(members, "block-members")
+    enough = members.groupBy("set_id", "least_shared").agg(F.sum("n").alias("n")).filter("n >= least_shared")
+    members = members.join(enough.select("set_id"), "set_id")
     small, large = F.min("n_shingles"), F.max("n_shingles")
     blocks = members.groupBy("block").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS).alias("parts"),
@@ -215,21 +214,6 @@ def _links(docs: DataFrame, sets: DataFrame, order, words: int, percent: int) ->
     tasks = placed.select("block", "set_id", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("against"))
     tasks = tasks.select("block", "set_id", "part", F.least("part", "against").alias("a"), F.greatest("part", "against").alias("b"))
 
-    def samples(part: pa.RecordBatch) -> pa.Table:
-        value, text, first, name = ngram_sets(part["text"], words)
-        few = value < SAMPLED
-        ends = np.searchsorted(text[few], np.arange(len(first)))
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value[few].view(np.int64)))
-        return pa.table({"set_id": name, "n_shingles": np.diff(first), "sample": lists})
-
-    def possible(block: pa.Table) -> pa.Table:
-        sample = block["sample"].combine_chunks()
-        first = np.cumsum([0, *sample.value_lengths().to_numpy(zero_copy_only=False)])
-        value = sample.flatten().to_numpy().view(np.uint64)
-        part, size = block["part"].to_numpy(), block["n_shingles"].to_numpy()
-        component = link_block(value, first, order.value.rank(value), part, percent, size)
-        return block.select(["block", "a", "b", "part", "set_id"]).filter(pa.array(np.bincount(component)[component] > 1))
-
     def named(part: pa.RecordBatch) -> pa.Table:
         return pa.table({"set_id": ngram_sets(part["text"], words)[3], "text": part["text"]})
 
@@ -239,17 +223,10 @@ def _links(docs: DataFrame, sets: DataFrame, order, words: int, percent: int) ->
         moved = np.flatnonzero(component != np.arange(len(component)))
         return pa.table({"src": name[moved], "dst": name[component[moved]]})
 
-    def fetched(wanted: DataFrame, work, schema: str) -> DataFrame:
-        """What ``work`` makes of one text for each set of ``wanted``, joined to its tasks."""
-        needed = broadcast_if_small(wanted.select("set_id").distinct())
-        found = map_slices(docs.select("text"), work, schema).join(needed, "set_id", "left_semi")
-        content = [F.first(c).alias(c) for c in found.columns if c != "set_id"]
-        return wanted.join(found.groupBy("set_id").agg(*content), "set_id").groupBy("block", "a", "b")
-
-    near = fetched(tasks, samples, "set_id long, n_shingles long, sample array<long>").applyInArrow(
-        possible, "block long, a long, b long, part long, set_id long"
-    )
-    return fetched(stored(near, "near-sets"), named, "set_id long, text string").applyInArrow(compare, "src long, dst long")
+    needed = broadcast_if_small(placed.select("set_id").distinct())
+    texts = map_slices(docs.select("text"), named, "set_id long, text string").join(needed, "set_id", "left_semi")
+    texts = texts.groupBy("set_id").agg(F.first("text").alias("text"))
+    return tasks.join(texts, "set_id").groupBy("block", "a", "b").applyInArrow(compare, "src long, dst long")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
