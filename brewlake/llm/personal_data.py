@@ -218,8 +218,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced together, by the kind of the first. All rows and columns stay.
     """
-    found = find_personal_data(docs.select(F.struct(*docs.columns).alias("doc_id"), "text"))
-    text = F.col("doc_id.text")
+    found = find_personal_data(docs.select(F.struct(*docs.columns).alias("doc_id"), "text")).withColumnRenamed("doc_id", "given")
+    text = F.col("given.text")
     ordered = F.array_sort(F.transform("spans", lambda x: F.struct(x["start"], x["end"], x["kind"])))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
@@ -230,7 +230,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     finish = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
     masked = F.when(F.size("spans") > 0, F.aggregate(ordered, start, put, finish)).otherwise(text)
-    return found.select(*((masked if c == "text" else F.col("doc_id")[c]).alias(c) for c in docs.columns))
+    return found.select(*((masked if c == "text" else F.col("given")[c]).alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -202,7 +202,13 @@ def _links(docs: DataFrame, sets: DataFrame, order, words: int, percent: int) ->
     members = meeting.join(shared, "ngram").groupBy("block", "set_id", "n_shingles", "least_shared").agg(F.count("*").alias("n"))
     members = stored(members, "block-members")
     enough = members.groupBy("set_id", "least_shared").agg(F.sum("n").alias("n")).filter("n >= least_shared")
-    members = members.join(enough.select("set_id"), "set_id")
+    members = members.join(enough.select("set_id"), "set_id").select("block", "set_id", "n_shingles")
+    for _ in range(2):  # a block joins the smallest one that holds its namesake, so that sets are in fewer
+        home = members.groupBy(F.col("set_id").alias("name")).agg(F.min("block").alias("home"))
+        members = members.join(home, F.col("block") == F.col("name"), "left").select(
+            F.coalesce("home", "block").alias("block"), "set_id", "n_shingles"
+        ).distinct()
+    members = stored(members, "merged-blocks")
     small, large = F.min("n_shingles"), F.max("n_shingles")
     blocks = members.groupBy("block").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS).alias("parts"),
