@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm.shared import map_slices, read_table, stored
+from brewlake.llm.shared import broadcast_if_small, map_slices, read_table, stored
 from brewlake.llm.words import run_hashes, words_of
 
 ENDS = np.isin(np.arange(256), list(b".!?"))
@@ -74,7 +74,8 @@ def remove_repeated_spans(docs: DataFrame, least_words: int = 25) -> DataFrame:
     found = map_slices(rows.filter("doc_id IS NOT NULL"), lambda part: sentence_runs(part, least_words), RUNS)
     runs = stored(found, "sentence-runs")
     firsts = runs.groupBy("span").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other")).filter("owner < other")
-    copies = runs.join(firsts.select("span", "owner"), "span").filter("doc_id > owner").select(*runs.columns)
+    firsts = broadcast_if_small(stored(firsts.select("span", "owner"), "repeated-spans"))
+    copies = runs.join(firsts, "span").filter("doc_id > owner").select(*runs.columns)
     covered = copies.union(runs.filter("again")).groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("first", "last")).alias("spans")
     )
