@@ -43,9 +43,16 @@ def array_length(c: Column | str) -> Column:
     return F.when(el.isNotNull(), F.size(el))
 
 
-def all_objects(arr: Column) -> Column:
-    """True when every element text is a JSON object."""
-    return ~F.exists(arr, lambda e: F.coalesce(~F.ltrim(e).startswith("{"), F.lit(True)))
+def all_objects(body: Column, arr: Column) -> Column:
+    """True when every element of the JSON array ``body`` is an object; ``arr`` are their texts.
+
+    A text element may itself read like an object. Only bodies in which some text begins with a
+    brace are parsed again, to see each element's type.
+    """
+    look_alike = ~F.exists(arr, lambda e: F.coalesce(~F.ltrim(e).startswith("{"), F.lit(True)))
+    typed = F.try_parse_json(body).cast("array<variant>")
+    objects = ~F.exists(typed, lambda e: ~F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
+    return look_alike & F.when(body.rlike(r'"\s*(?:\{|\\u007[bB])'), F.coalesce(objects, F.lit(False))).otherwise(True)
 
 
 def record_fields(record: Column | str) -> Column:

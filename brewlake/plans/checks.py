@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+from collections.abc import Mapping
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,14 +99,14 @@ def suite_per_load(raw: DataFrame, suite: dict) -> DataFrame:
 def quality_gate(spark: SparkSession, raw: DataFrame, suite: dict, run_id: str, root: str | None = None) -> DataFrame:
     """Evaluate once, store the report and summary, then raise if any expectation failed.
 
-    The report is appended to a results table partitioned by ``run_id`` (a rerun replaces
+    The report carries the run's UTC time as ``run_time`` in storage. It is appended to a results table partitioned by ``run_id`` (a rerun replaces
     only its own run); the summary is computed from the stored rows, so the decision and
     the report cannot disagree. Returns the stored report rows of this run.
     """
     root = root or work_path(spark, "quality")
     report = run_suite(raw, suite).select(
         F.lit(run_id).alias("run_id"), F.lit(TARGET).alias("validation_target"), *quality.RESULT_COLUMNS
-    )
+    ).withColumn("run_time", F.lit(_dt.datetime.now(_dt.timezone.utc)))
     reports = results_store(spark, f"{root}/suite_results")
     reports.replace_partition(run_id, report)
     stored = reports.read([run_id]).select("run_id", "validation_target", *quality.RESULT_COLUMNS)
@@ -152,8 +157,43 @@ def suite_per_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_gate_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The gate's stored report for the default suite; a failed gate still returns its report."""
+    """The gate's stored report for the default suite, under an id of its own; also if the gate failed."""
+    run_id = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
     try:
-        return quality_gate(spark, raw_breweries(spark, folder), _suite(spark, folder), DEFAULT_RUN_ID)
+        return quality_gate(spark, raw_breweries(spark, folder), _suite(spark, folder), run_id)
     except ValidationFailed as failed:
         return failed.report
+
+
+#: Tests of the directory's layers; each returned row is a failure.
+DIRECTORY_QUERY_TESTS = {
+    "duplicate_ids": "select brewery_id, count(*) from cleaned group by brewery_id having count(*) > 1",
+    "pct_range": "select state from mart where pct_with_websites not between 0 and 100",
+    "empty_names": "select brewery_id from staging where brewery_name = ''",
+    "broken": "select no_such_column from raw",
+}
+
+
+def run_query_tests(relations: Mapping[str, DataFrame], tests: Mapping[str, str]) -> DataFrame:
+    """Run test queries given as text; every row that a query returns is a failure.
+
+    The relations become temporary views of their session under their names. Returns ``test_name``,
+    ``failures`` and ``status``: pass, fail, or error with NULL failures if a query cannot run. An
+    error does not stop the other tests.
+    """
+    for name, relation in relations.items():
+        relation.createOrReplaceTempView(name)
+    spark = next(iter(relations.values())).sparkSession
+    rows = []
+    for name, query in tests.items():
+        try:
+            failures = spark.sql(query).count()
+            rows.append((name, failures, "fail" if failures else "pass"))
+        except PySparkException:
+            rows.append((name, None, "error"))
+    return spark.createDataFrame(rows, "test_name string, failures long, status string")
+
+
+def run_query_tests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The directory's query tests over raw, staging, cleaned and mart, in a session of their own."""
+    return run_query_tests(layer_relations(raw_breweries(spark.newSession(), folder)), DIRECTORY_QUERY_TESTS)

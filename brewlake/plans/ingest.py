@@ -54,12 +54,13 @@ def extract(pages: DataFrame, snapshot_root: str, quarantine_root: str, run_date
     eff = fp.classified_effective(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         status = fp.run_status(eff).checkpoint()
-        quarantine_store(pages.sparkSession, quarantine_root).write_all(
-            fp.quarantine_from(eff, status), replace=[str(r["run_date"]) for r in status.select("run_date").collect()])
+        dates = status.groupBy("run_date").agg(F.max("good").alias("good")).collect()
+        processed = [str(r["run_date"]) for r in dates]
+        quarantine_store(pages.sparkSession, quarantine_root).write_all(fp.quarantine_from(eff, status), replace=processed)
         recs = fp.records_from(eff, status).checkpoint()
     finally:
         eff.unpersist()
-    snap.land_snapshots(recs, snapshot_root)
+    snap.land_snapshots(recs, snapshot_root, processed=processed, good=[str(r["run_date"]) for r in dates if r["good"]])
     return recs
 
 
@@ -208,6 +209,11 @@ def record_key_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     return fp.key_coverage(fp.records(fp.read_pages(spark, folder)))
 
 
+def snapshot_drift_by_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and run date: record counts and key coverage against the feed's previous good run."""
+    return fp.coverage_drift(fp.read_pages(spark, folder))
+
+
 def pages_vs_raw_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per run date: records delivered by good runs against raw rows stamped that UTC day."""
     pages = fp.read_pages(spark, folder)

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from brewlake.operators.dedupe import latest_per_key
 from brewlake.operators.loads import load_index
+from brewlake.operators.quality import SuiteError
 from brewlake.plans import checks, ingest, models
 from brewlake.plans.mart_state import MartState
 from brewlake.schema import LOAD_TIME, RAW_PAYLOAD_COLUMNS, RAW_SCHEMA, TASK_ORDER
@@ -89,7 +90,6 @@ def daily_elt_run(
         raise ValueError(f"unknown task {start_task}; expected one of {TASK_ORDER}")
     todo = set(TASK_ORDER[TASK_ORDER.index(start_task):])
     run_id = f"{run_date}@{load_time.isoformat()}"
-    suite = checks.load_suite(suites, suite_id)
     raw_table = VersionedTable(spark, f"{root}/raw/breweries")
     if "extract" in todo:
         LOG.info("extract %s", run_date)
@@ -115,8 +115,9 @@ def daily_elt_run(
     LOG.info("validate")
     suite_ok = True
     try:
-        checks.quality_gate(spark, raw, suite, run_id, f"{root}/quality")
-    except checks.ValidationFailed:
+        checks.quality_gate(spark, raw, checks.load_suite(suites, suite_id), run_id, f"{root}/quality")
+    except (checks.ValidationFailed, SuiteError) as failed:
+        LOG.warning("%s", failed)
         suite_ok = False
     if failed_tests or not suite_ok:
         raise RunFailed(f"run {run_id}: {failed_tests} model tests failed, suite passed={suite_ok}", mart)

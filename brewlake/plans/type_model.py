@@ -111,6 +111,27 @@ def brewery_type_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate(model, test)
 
 
+def imputation_quality(model: PipelineModel, test: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per accepted type: held-out rows of it, rows predicted as it, rows in both, and their share."""
+    scored = with_labels(model, model.transform(test)).select("brewery_type", "predicted_type")
+    right = F.count_if(F.col("brewery_type") == F.col("predicted_type"))
+    actual = scored.groupBy(F.col("brewery_type").alias("value")).agg(F.count(F.lit(1)).alias("actual_rows"), right.alias("correct_rows"))
+    predicted = scored.groupBy(F.col("predicted_type").alias("value")).agg(F.count(F.lit(1)).alias("predicted_rows"))
+    rows = accepted.select("value").distinct().join(actual, "value", "left").join(predicted, "value", "left").fillna(0)
+    return rows.select(
+        F.col("value").alias("predicted_type"), "actual_rows", "predicted_rows", "correct_rows",
+        F.try_divide(F.col("correct_rows").cast("double"), F.col("predicted_rows").cast("double")).alias("accuracy"),
+    )
+
+
+def type_imputation_quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the imputation model for each type it may fill in."""
+    cleaned = models.cleaned_model(models.staging_model(raw_breweries(spark, folder)))
+    accepted = accepted_values(model_tests(spark, folder))
+    model, _, test = train_classifier(cleaned, accepted)
+    return imputation_quality(model, test, accepted)
+
+
 def type_imputation_job(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = models.cleaned_model(models.staging_model(raw_breweries(spark, folder)))
     accepted = accepted_values(model_tests(spark, folder))

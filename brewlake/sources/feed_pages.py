@@ -12,7 +12,7 @@ back to pages on ``(feed_id, run_date)``; no run is ever collected to the driver
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewlake.functions import jsontext as J
@@ -47,7 +47,7 @@ def classify(pages: DataFrame) -> DataFrame:
         .when(body.isNull(), "null_body")
         .when(elems.isNull() & ~J.is_json(body), "not_json")
         .when(elems.isNull(), "not_array")
-        .when(~J.all_objects(elems), "bad_element")
+        .when(~J.all_objects(body, elems), "bad_element")
     )
     return parsed.withColumns({"n_elements": n, "is_empty": F.coalesce(n == 0, F.lit(False)), "reason": reason})
 
@@ -257,6 +257,31 @@ def key_coverage(recs: DataFrame) -> DataFrame:
                       pct(F.col("present"), F.col("records")).alias("present_pct"))
 
 
+def coverage_drift(pages: DataFrame) -> DataFrame:
+    """Per good feed run and payload key: records and key coverage, next to the feed's previous good run.
+
+    A good run without records counts 0 records and has no coverage.
+    """
+    eff = classified_effective(pages)
+    status = run_status(eff)
+    fields = records_from(eff, status).select(*RUN, J.record_fields("record").alias("fields"))
+    counts = fields.groupBy(*RUN).agg(
+        F.count(F.lit(1)).alias("records"), *[F.count(F.col("fields")[k]).alias(f"v_{k}") for k in J.KNOWN_KEYS]
+    )
+    runs = status.filter("good").select(*RUN).join(counts, RUN, "left").fillna(0)
+    keys = F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(f"v_{k}").alias("non_null")) for k in J.KNOWN_KEYS])
+    now = runs.select(*RUN, "records", F.inline(keys)).withColumn(
+        "coverage_pct", F.try_divide(F.lit(100.0) * F.col("non_null"), F.col("records"))
+    )
+    before = Window.partitionBy("feed_id", "key_name").orderBy("run_date")
+    now = now.withColumns({f"previous_{c}": F.lag(c).over(before) for c in ("run_date", "records", "non_null", "coverage_pct")})
+    return now.select(
+        *RUN, "key_name", "previous_run_date", "records", "previous_records",
+        (F.col("records") - F.col("previous_records")).alias("records_change"), "non_null", "previous_non_null",
+        "coverage_pct", "previous_coverage_pct", (F.col("coverage_pct") - F.col("previous_coverage_pct")).alias("coverage_change"),
+    )
+
+
 def snapshot_counts(recs: DataFrame) -> DataFrame:
     """Per run date: good runs, records, distinct ids, NULL ids and ids repeated in the snapshot."""
     per_id = recs.filter(F.col("id").isNotNull()).groupBy("run_date", "id").agg(F.count(F.lit(1)).alias("n"))

@@ -56,8 +56,7 @@ def _fetcher(transport):
     return run
 
 
-def fetch_pages(spark: SparkSession, feeds: DataFrame, transport, root: str, wave_pages: int = 8,
-                max_waves: int = 10_000) -> DataFrame:
+def fetch_pages(spark: SparkSession, feeds: DataFrame, transport, root: str, wave_pages: int = 8) -> DataFrame:
     """Fetch every feed's pages until its first empty page; returns all responses recorded.
 
     ``feeds`` has ``feed_id``, ``base_url`` and ``per_page``. ``root`` is a fresh folder that
@@ -66,10 +65,7 @@ def fetch_pages(spark: SparkSession, feeds: DataFrame, transport, root: str, wav
     ship_package(spark)
     state = feeds.select("feed_id", "base_url", "per_page", F.lit(1).alias("next_page"))
     waves = 0
-    while waves < max_waves:
-        open_feeds = state.collect()
-        if not open_feeds:
-            break
+    while open_feeds := state.collect():
         reqs = spark.createDataFrame(open_feeds).select(
             "feed_id", "base_url", "per_page",
             F.explode(F.sequence(F.col("next_page"), F.col("next_page") + wave_pages - 1)).alias("page"),

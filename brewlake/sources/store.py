@@ -203,11 +203,13 @@ class PartitionedTable:
             return df.select("record")
         return enforce_nullability(df, self.schema) if self.schema is not None else df
 
-    def write_all(self, df: DataFrame, order_by: list[str] | None = None, replace: list[str] | None = None) -> list[str]:
+    def write_all(self, df: DataFrame, order_by: list[str] | None = None, replace: list[str] | None = None,
+                  present: list[str] | None = None) -> list[str]:
         """Replace the partitions present in ``df`` with its rows, in one manifest commit.
 
         ``order_by`` sorts rows within each file (after the partition key, so Spark adds no
-        sort of its own); partitions listed in ``replace`` but absent from ``df`` are dropped.
+        sort of its own); partitions listed in ``replace`` but absent from ``df`` are dropped,
+        unless ``present`` lists them too: those are then there without rows.
         """
         from pyspark.sql import functions as F
 
@@ -228,6 +230,12 @@ class PartitionedTable:
             m.pop(str(value), None)
         for value in found:
             m[_unescape(value)] = f"_p/{version}/_part={value}"
+        without_rows = sorted({str(v) for v in present or []} - {_unescape(v) for v in found})
+        if without_rows:
+            none = (tagged.drop("_part") if self.fmt == "text" else self._rows(df)).limit(0)
+            writer = none.write
+            writer.text(f"{path}-empty") if self.fmt == "text" else writer.parquet(f"{path}-empty")
+            m.update(dict.fromkeys(without_rows, f"_p/{version}-empty"))
         self.log.commit(m)
         return [_unescape(v) for v in found]
 
