@@ -14,7 +14,7 @@ from brewlake.llm.shared import read_table
 from brewlake.session import ship_package
 
 UNKNOWN = "und"
-BUCKET_BITS = 16
+BUCKET_BITS = 16  # a bucket fits in two bytes
 GRAM_SIZES = (1, 2, 3, 4)
 #: N-grams below which no text is taken for an unknown language.
 SHORT_GRAMS = 60
@@ -32,7 +32,7 @@ def gram_buckets(text: str) -> np.ndarray:
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     letter = _letters()[codes]
     if not letter.any():
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint16)
     keep = letter | np.append(True, letter[:-1])
     codes = np.append(np.uint32(32), np.where(letter, codes, np.uint32(32))[keep])
     grams, h = [], np.full(len(codes), 2166136261, np.uint32)
@@ -40,7 +40,7 @@ def gram_buckets(text: str) -> np.ndarray:
         h = (h[: len(codes) - n + 1] ^ codes[n - 1 :]) * np.uint32(16777619)
         if n in GRAM_SIZES:
             grams.append((h ^ (h >> np.uint32(15))) * np.uint32(2654435761) >> np.uint32(32 - BUCKET_BITS))
-    return np.concatenate(grams).astype(np.int64)
+    return np.concatenate(grams).astype(np.uint16)
 
 
 @dataclass
@@ -105,13 +105,14 @@ def fit(texts: list[str], languages: list[str], dims: int = 16, epochs: int = 3,
     for i in used:
         parts = max(1, len(grams[i]) // piece)
         # n-grams of all sizes: every parts-th one, so that each piece covers them evenly
-        examples += [(*np.unique(grams[i][k::parts], return_counts=True), aim[i]) for k in range(parts)]
+        for k in range(parts):
+            bucket, count = np.unique(grams[i][k::parts], return_counts=True)
+            examples.append((bucket, (count / count.sum()).astype(np.float32), aim[i]))
     embed = rng.uniform(-1, 1, (1 << BUCKET_BITS, dims)).astype(np.float32) / dims
     out, bias = np.zeros((dims, len(names) + 1), np.float32), np.zeros(len(names) + 1, np.float32)
     steps = epochs * len(examples)
     for step, k in enumerate(np.concatenate([rng.permutation(len(examples)) for _ in range(epochs)]) if examples else []):
-        bucket, count, language = examples[k]
-        share = (count / count.sum()).astype(np.float32)
+        bucket, share, language = examples[k]
         hidden = share @ embed[bucket]
         error = softmax(hidden @ out + bias)
         error[language] -= 1
