@@ -23,8 +23,12 @@ from brewlake.operators.graph import connected_components
 
 #: N-grams known as frequent. They only steer the global order: any table gives the same links.
 FREQUENT_NGRAMS = 200_000
-#: N-grams of the sets compared in one task; larger blocks are split and compared part by part.
+#: N-grams of the sets compared at once; larger blocks are split and compared part by part.
 BLOCK_NGRAMS = 1_000_000
+#: A smaller set counts as so many n-grams, which bounds the number of sets compared at once.
+SET_NGRAMS = 100
+#: About so many sets of a split block meet all others at once, so that its parts grow together.
+HUBS = 16
 
 
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -113,25 +117,24 @@ class PrefixTree:
         return alive
 
 
-def link_block(value: np.ndarray, first: np.ndarray, rank: np.ndarray, part: np.ndarray, percent: int) -> np.ndarray:
-    """For each set of a block the smallest set of its component, by links within the block.
+def link_block(value: np.ndarray, first: np.ndarray, rank: np.ndarray, known: np.ndarray, percent: int) -> np.ndarray:
+    """For each set of a block the first set of its component, by links within the block.
 
-    If the sets are of two parts, only pairs across them are looked up. A lookup skips the sets
-    already known to belong to its own component, so large groups of copies cost little.
+    Sets with equal ``known`` belong together from the start. A lookup skips the sets that are
+    already in its own component, so large groups of copies cost little.
     """
-    known, one, token = np.unique(value, return_index=True, return_inverse=True)
-    place = np.empty(len(known), np.int64)
-    place[np.lexsort((known, -rank[one]))] = np.arange(len(known))
+    grams, one, token = np.unique(value, return_index=True, return_inverse=True)
+    place = np.empty(len(grams), np.int64)
+    place[np.lexsort((grams, -rank[one]))] = np.arange(len(grams))
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     token = place[token]
     token = token[np.lexsort((token, owner))]
-    tree = PrefixTree(token, first, len(known))
-    component = np.arange(len(first) - 1)
-    across = len(part) > 0 and part.min() != part.max()
-    wanted = np.zeros(len(known) + 1, np.uint8)
+    tree = PrefixTree(token, first, len(grams))
+    _, leader, of = np.unique(known, return_index=True, return_inverse=True)
+    component = leader[of]
+    wanted = np.zeros(len(grams) + 1, np.uint8)
     for q in range(len(component) - 1):
-        rest = np.arange(q + 1, len(component))
-        among = rest[(component[rest] != component[q]) & ((part[rest] != part[q]) | (not across))]
+        among = q + 1 + np.flatnonzero(component[q + 1 :] != component[q])
         need = -(-percent * (tree.size[q] + tree.size) // (100 + percent))
         among = among[np.minimum(tree.size[among], tree.size[q]) >= need[among]]
         if not len(among):
@@ -184,8 +187,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         docs.select(F.col("doc_id").cast("long"), "text"), beginnings,
         "doc_id long, n_shingles long, set_id long, least_shared long, beginning array<long>",
     ), "ngram-sets")
-    links = stored(_links(docs, sets, order, words, percent), "links")
-    groups = connected_components(links).select(F.col("id").alias("set_id"), "component")
+    groups = _groups(docs, sets, order, words, percent).select(F.col("id").alias("set_id"), "component")
     rows = sets.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
     )
@@ -195,44 +197,92 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _links(docs: DataFrame, sets: DataFrame, order, words: int, percent: int) -> DataFrame:
-    """Links between distinct sets, at most one for each set and comparison of parts."""
-    meeting = sets.select("set_id", "n_shingles", "least_shared", F.explode("beginning").alias("ngram"))
-    shared = meeting.groupBy("ngram").agg(F.min("set_id").alias("block"), F.max("set_id").alias("other")).filter("block < other")
-    members = meeting.join(shared, "ngram").groupBy("block", "set_id", "n_shingles", "least_shared").agg(F.count("*").alias("n"))
-    members = stored(members, "block-members")
-    enough = members.groupBy("set_id", "least_shared").agg(F.sum("n").alias("n")).filter("n >= least_shared")
-    members = members.join(enough.select("set_id"), "set_id").select("block", "set_id", "n_shingles")
-    for _ in range(2):  # a block joins the smallest one that holds its namesake, so that sets are in fewer
-        home = members.groupBy(F.col("set_id").alias("name")).agg(F.min("block").alias("home"))
-        members = members.join(home, F.col("block") == F.col("name"), "left").select(
-            F.coalesce("home", "block").alias("block"), "set_id", "n_shingles"
-        ).distinct()
-    members = stored(members, "merged-blocks")
-    small, large = F.min("n_shingles"), F.max("n_shingles")
-    blocks = members.groupBy("block").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS).alias("parts"),
-        ((F.count("*") > 2) | (100 * small >= percent * large)).alias("possible"),
-    ).filter("possible")
-    placed = stored(
-        members.join(blocks, "block").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")), "placed-members"
-    )
-    tasks = placed.select("block", "set_id", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("against"))
-    tasks = tasks.select("block", "set_id", "part", F.least("part", "against").alias("a"), F.greatest("part", "against").alias("b"))
+def _groups(docs: DataFrame, sets: DataFrame, order, words: int, percent: int) -> DataFrame:
+    """``(id, component)`` of the distinct sets that are linked with another one.
+
+    First each set is compared in one block only, the one it shares most with. Most copies find
+    each other there. Then only sets that share enough with *other* groups are left; in each of
+    their blocks everything outside the largest group is compared with all of the block.
+    """
+    copies = sets.groupBy("set_id").agg(F.count("*").alias("copies"))
+    members = _block_members(sets.withColumn("known", F.col("set_id")), copies, "candidates")
 
     def named(part: pa.RecordBatch) -> pa.Table:
         return pa.table({"set_id": ngram_sets(part["text"], words)[3], "text": part["text"]})
 
+    needed = broadcast_if_small(members.select("set_id").distinct())
+    texts = map_slices(docs.select("text"), named, "set_id long, text string").join(needed, "set_id", "left_semi")
+    texts = stored(texts.groupBy("set_id").agg(F.first("text").alias("text")), "candidate-texts")
+
     def compare(block: pa.Table) -> pa.Table:
+        _, of, count = np.unique(block["known"].to_numpy(), return_inverse=True, return_counts=True)
+        block = block.take(np.argsort(count[of], kind="stable"))  # the largest group last: it is only looked up in
+        known = block["known"].to_numpy()
         value, _, first, name = ngram_sets(block["text"].combine_chunks(), words)
-        component = link_block(value, first, order.value.rank(value), block["part"].to_numpy(), percent)
-        moved = np.flatnonzero(component != np.arange(len(component)))
+        component = link_block(value, first, order.value.rank(value), known, percent)
+        leaders = np.unique(known, return_index=True)[1]
+        moved = leaders[component[leaders] != leaders]
         return pa.table({"src": name[moved], "dst": name[component[moved]]})
 
-    needed = broadcast_if_small(placed.select("set_id").distinct())
-    texts = map_slices(docs.select("text"), named, "set_id long, text string").join(needed, "set_id", "left_semi")
-    texts = texts.groupBy("set_id").agg(F.first("text").alias("text"))
-    return tasks.join(texts, "set_id").groupBy("block", "a", "b").applyInArrow(compare, "src long, dst long")
+    def links(members: DataFrame, name: str) -> DataFrame:
+        cells = broadcast_if_small(stored(_cells(members, percent), "cells"))
+        return stored(texts.join(cells, "set_id").groupBy("block", "a", "b").applyInArrow(compare, "src long, dst long"), name)
+
+    home = members.groupBy("set_id", "n_shingles").agg(F.max_by("block", F.struct("n", -F.col("block"))).alias("block"))
+    hubs = F.pmod(F.xxhash64("set_id", F.lit("hub")), "members") < HUBS
+    home = home.join(home.groupBy("block").agg(F.count("*").alias("members")), "block")
+    groups = connected_components(links(home.select("*", F.col("set_id").alias("known"), hubs.alias("seeks")), "home-links"))
+    groups = stored(groups, "home-groups")
+
+    known = members.select("set_id").distinct().join(groups, F.col("set_id") == F.col("id"), "left").select(
+        "set_id", F.coalesce("component", "set_id").alias("known")
+    )
+    known = broadcast_if_small(stored(known, "known-groups"))
+    members = _block_members(sets.join(known, "set_id"), copies, "other-candidates").join(known, "set_id")
+    largest = members.groupBy("block", "known").agg(F.sum("n_shingles").alias("n")).groupBy("block").agg(
+        F.max_by("known", F.struct("n", "known")).alias("largest"), F.count("*").alias("groups")
+    ).filter("groups > 1")
+    members = members.join(largest, "block").withColumn("seeks", F.col("known") != F.col("largest"))
+    rest = links(members.select("block", "set_id", "n_shingles", "known", "seeks"), "other-links")
+    return connected_components(groups.select(F.col("id").alias("src"), F.col("component").alias("dst")).union(rest))
+
+
+def _block_members(sets: DataFrame, copies: DataFrame, name: str) -> DataFrame:
+    """Sets by the blocks they meet in: ``block``, ``set_id``, ``n_shingles`` and ``n``, n-grams shared.
+
+    A block holds the sets that share an n-gram with the same smallest group (``known``). Sets that
+    share too few n-grams with other groups to be similar to any of them are left out.
+    """
+    meeting = sets.select("set_id", "known", "n_shingles", "least_shared", F.explode("beginning").alias("ngram"))
+    shared = meeting.groupBy("ngram").agg(F.min("known").alias("block"), F.max("known").alias("other"))
+    members = meeting.drop("known").join(shared.filter("block < other").drop("other"), "ngram")
+    members = stored(members.groupBy("block", "set_id", "n_shingles", "least_shared").agg(F.count("*").alias("n")), "met")
+    enough = members.groupBy("set_id", "least_shared").agg(F.sum("n").alias("n")).join(copies, "set_id")
+    enough = enough.filter("n >= least_shared * copies").select("set_id")
+    return stored(members.join(enough, "set_id").select("block", "set_id", "n_shingles", "n"), name)
+
+
+def _cells(members: DataFrame, percent: int) -> DataFrame:
+    """Deal each block to cells ``(a, b)`` of bounded size, in which its sets are compared.
+
+    Any set meets all that have ``seeks``; two others meet if they are in the same part of the
+    block. So a set is sent on as often as the *seeking* ones fill a cell, mostly once.
+    """
+    weight = F.greatest("n_shingles", F.lit(SET_NGRAMS))
+    small, large = F.min("n_shingles"), F.max("n_shingles")
+    blocks = members.groupBy("block").agg(
+        F.ceil(F.sum(weight) / BLOCK_NGRAMS).alias("parts"),
+        F.ceil(F.sum(F.when(F.col("seeks"), weight).otherwise(1)) / BLOCK_NGRAMS).alias("seeking"),
+        ((F.count("*") > 2) | ((F.count("*") == 2) & (100 * small >= percent * large))).alias("possible"),
+    ).filter("possible")
+    number = F.xxhash64("set_id")
+    cells = F.expr("""array_distinct(concat(
+        transform(sequence(0, seeking - 1), i -> struct(i AS a, part AS b)),
+        if(seeks, transform(sequence(0, parts - 1), j -> struct(seeking_part AS a, j AS b)), array())
+    ))""")
+    placed = members.join(blocks, "block").withColumn("part", F.pmod(number, "parts"))
+    placed = placed.withColumn("seeking_part", F.pmod(number, "seeking"))
+    return placed.select("block", "set_id", "known", F.explode(cells).alias("cell")).select("block", "set_id", "known", "cell.*")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
