@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.operators.dedupe import latest_per_key
-from brewlake.operators.loads import load_index
 from brewlake.operators.quality import SuiteError
 from brewlake.plans import checks, ingest, models
 from brewlake.plans.mart_state import MartState
@@ -153,22 +153,33 @@ def merge_current(current: DataFrame | None, load_rows: DataFrame, load_time) ->
     )
 
 
+def load_fingerprints(raw: DataFrame) -> dict[str, str]:
+    """Each load instant, oldest first, with a fingerprint of its rows in any order."""
+    rows = raw.groupBy(F.col(LOAD_TIME).alias("load_time")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*RAW_PAYLOAD_COLUMNS).cast("decimal(38,0)")).alias("content")
+    )
+    return {r["load_time"].isoformat(): f"{r['n']}:{r['content']}" for r in rows.orderBy("load_time").collect()}
+
+
 def upsert_current(spark: SparkSession, raw: DataFrame, table: VersionedTable) -> DataFrame:
     """Merge every load not yet merged, oldest first, one committed merge per load.
 
-    The table's commit records the last merged load, so a stopped job resumes at the first
-    unmerged load, and reapplying a merged load changes nothing.
+    The table's commit records the merged loads with a fingerprint of their rows, so a stopped
+    job resumes at the first unmerged load, and reapplying a merged load changes nothing. If a
+    merged load has changed since (late rows, replaced data) or an older one has turned up, all
+    loads are merged anew; the old table stays current until the first of these merges commits.
     """
-    done = table.current_meta()
-    loads = load_index(raw).select("load_time").orderBy("load_time")
-    if done:
-        loads = loads.filter(F.col("load_time") > F.lit(done).cast("timestamp"))
-    for row in loads.collect():
-        lt = row["load_time"]
-        current = table.read() if table.exists() else None
-        merged = merge_current(current, raw.filter(F.col(LOAD_TIME) == F.lit(lt)), lt)
-        table.replace(merged.select(*CURRENT_COLUMNS), meta=lt.isoformat())
-    if not table.exists():
+    found = load_fingerprints(raw)
+    done = json.loads(table.current_meta() or "{}")
+    if list(found.items())[: len(done)] != list(done.items()):
+        done = {}
+    for at in list(found)[len(done):]:
+        load_time = _dt.datetime.fromisoformat(at)
+        current = table.read() if done else None
+        merged = merge_current(current, raw.filter(F.col(LOAD_TIME) == F.lit(load_time)), load_time)
+        done[at] = found[at]
+        table.replace(merged.select(*CURRENT_COLUMNS), meta=json.dumps(done))
+    if not found:
         return spark.createDataFrame([], CURRENT_SCHEMA)
     return table.read().select(*CURRENT_COLUMNS)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def test_upsert_matches_sql_and_resumes(spark, odd, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "cur"))
     cutoff = sorted(r[0] for r in raw.select("ingestion_timestamp").distinct().collect())[5]
     publish.upsert_current(spark, raw.filter(F.col("ingestion_timestamp") <= cutoff), table)
-    assert table.current_meta() == cutoff.isoformat()
+    assert list(json.loads(table.current_meta()))[-1] == cutoff.isoformat()
     out = publish.upsert_current(spark, raw, table)
     assert_same(out, duck(odd), publish.UPSERT_CURRENT_BREWERIES_SQL)
     version = table.current_version()
@@ -51,6 +52,19 @@ def test_upsert_matches_sql_and_resumes(spark, odd, tmp_path):
     assert table.current_version() == version
 
 
+def test_upsert_applies_late_rows_of_merged_loads(spark, odd, tmp_path):
+    raw = spark.read.parquet(f"{odd}/raw_breweries.parquet")
+    first, second, third = sorted(r[0] for r in raw.select("ingestion_timestamp").distinct().collect())[:3]
+    raw = raw.filter(F.col("ingestion_timestamp") <= third)
+    late = raw.limit(1).withColumn("id", F.lit("late")).withColumn("ingestion_timestamp", F.lit(second))
+    table = VersionedTable(spark, str(tmp_path / "cur"))
+    assert publish.upsert_current(spark, raw, table).filter("id = 'late'").count() == 0
+    row = publish.upsert_current(spark, raw.unionByName(late), table).filter("id = 'late'").collect()
+    assert [(r.first_seen, r.last_seen, r.is_active) for r in row] == [(second, second, False)]
+    older = publish.upsert_current(spark, raw.filter(F.col("ingestion_timestamp") > first), table)
+    assert older.agg(F.min("first_seen")).first()[0] == second
+
+
 def test_daily_run_publishes_then_fails(spark, sf001, tmp_path):
     pages = fp.read_pages(spark, sf001)
     d = ingest.latest_good_run_date(pages)
