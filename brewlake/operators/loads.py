@@ -26,24 +26,6 @@ def with_load_order(df: DataFrame, loads: DataFrame, load_col: str = "ingestion_
     return df.join(loads, df[load_col] == loads["load_time"], "inner").drop("load_time")
 
 
-def null_safe_equal(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    """Conjunction of ``left[c] <=> right[c]`` for every column."""
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
-def any_differs(a_cols: Sequence[Column], b_cols: Sequence[Column]) -> Column:
-    """True when any pair of columns differs NULL-safely."""
-    cond = None
-    for a, b in zip(a_cols, b_cols):
-        e = ~a.eqNullSafe(b)
-        cond = e if cond is None else cond | e
-    return cond
-
-
 def _tagged(cols: Sequence[str]) -> list[Column]:
     # A NULL flag per column keeps (NULL, 'x') and ('x', NULL) apart: hash functions skip NULLs.
     return [F.struct(F.col(c).isNull(), F.col(c)) for c in cols]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.operators.dedupe import latest_per_key
+from brewlake.operators.loads import row_fingerprint
 from brewlake.operators.quality import SuiteError
 from brewlake.plans import checks, ingest, models
 from brewlake.plans.mart_state import MartState
@@ -156,7 +157,7 @@ def merge_current(current: DataFrame | None, load_rows: DataFrame, load_time) ->
 def load_fingerprints(raw: DataFrame) -> dict[str, str]:
     """Each load instant, oldest first, with a fingerprint of its rows in any order."""
     rows = raw.groupBy(F.col(LOAD_TIME).alias("load_time")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*RAW_PAYLOAD_COLUMNS).cast("decimal(38,0)")).alias("content")
+        F.count(F.lit(1)).alias("n"), F.sum(row_fingerprint(RAW_PAYLOAD_COLUMNS)[0].cast("decimal(38,0)")).alias("content")
     )
     return {r["load_time"].isoformat(): f"{r['n']}:{r['content']}" for r in rows.orderBy("load_time").collect()}
 

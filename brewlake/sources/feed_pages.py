@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from brewlake.functions import jsontext as J
 from brewlake.functions.numeric import pct
 from brewlake.operators.dedupe import latest_per_key
-from brewlake.sources.tables import feed_pages, feeds
 
 RUN = ["feed_id", "run_date"]
 PAGE_KEY = RUN + ["page"]
@@ -301,11 +300,3 @@ def snapshot_counts(recs: DataFrame) -> DataFrame:
         "null_ids",
         F.coalesce("repeated_ids", F.lit(0)).cast("long").alias("repeated_ids"),
     )
-
-
-def feeds_table(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds(spark, folder)
-
-
-def pages_table(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_pages(spark, folder)
