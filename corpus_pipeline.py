@@ -17,8 +17,10 @@ from brewlake.llm.shared import broadcast_if_small, read_table, stored
 from brewlake.llm.template_leaks import find_leaks
 from brewlake.llm.trie_join import near_duplicates
 
-#: Tells rows apart that repeat an id or have none.
-ROW_KEY = F.xxhash64("doc_id", "text")
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which tells rows apart that repeat an id or have none."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,7 +31,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, and one of each repeated row."""
-    keyed = docs.withColumn("row_key", ROW_KEY)
+    keyed = with_row_key(docs)
     groups = stored(near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")), "groups")
     copies = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row_key")).distinct()
     kept = keyed.join(broadcast_if_small(copies), "row_key", "left_anti")
@@ -44,7 +46,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also one with other numbers, names or units."""
-    keyed = docs.withColumn("row_key", ROW_KEY)
+    keyed = with_row_key(docs)
     leaks = find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
     leaks = stored(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "leaks")
     return keyed.join(broadcast_if_small(leaks), "row_key", "left_anti").select(*docs.columns)
