@@ -22,7 +22,7 @@ SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 #: Window keys of the benchmark that tasks may hold in memory (8 bytes each). With more, every window is joined.
 KEYS_IN_MEMORY = 2_000_000
-WINDOWS = "id long, place int, windows int, width int, key long, slots array<long>"
+WINDOWS = "id long, place int, windows int, width int, key long, exact boolean, slots array<long>"
 
 
 def fold_case(data: np.ndarray) -> np.ndarray:
@@ -53,16 +53,17 @@ def canonical(words: Words) -> np.ndarray:
 
 
 def template_windows(part: pa.RecordBatch, widths: list[int], whole: bool, keys: np.ndarray | None) -> pa.Table:
-    """Windows of canonical words with the values behind their placeholders.
+    """Windows of words as they stand and of canonical words, with the values behind their placeholders.
 
     ``whole`` makes one window of a text shorter than the largest width. With ``keys``, only
-    windows with one of these keys are returned. Windows that are mostly placeholders are left out.
+    windows with one of these keys are returned. Every window is given as it stands (``exact``). It is
+    also given with placeholders if it has some and more than half of its words are plain.
     """
     words = words_of(part["text"], fold_case, BREAKS)
     token = canonical(words)
     plain = np.concatenate([[0], np.cumsum(token > 3)])
     n = np.diff(words.first)
-    ids, places, counts, sizes, found, slots = [], [], [], [], [], []
+    ids, places, counts, sizes, found, same, slots = [], [], [], [], [], [], []
     for width in widths:
         fits = (n == width) | ((n > width) & (width == max(widths))) if whole else n >= width
         count = np.where(fits, n - width + 1, 0)
@@ -70,24 +71,27 @@ def template_windows(part: pa.RecordBatch, widths: list[int], whole: bool, keys:
         text = np.repeat(np.arange(len(n)), count)
         place = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count, count)
         start = words.first[text] + place
-        key = run_hashes(token, start, start + width).view(np.int64)
-        take = plain[start + width] - plain[start] > width // 2
-        if keys is not None and len(key):
-            take &= keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)] == key if len(keys) else False
-        at = np.flatnonzero(take)
-        ids.append(text[at])
-        places.append(place[at])
-        counts.append(count[text[at]])
-        sizes.append(np.full(len(at), width))
-        found.append(key[at])
-        slots += [
-            words.hash[s : s + width][token[s : s + width] <= 3].view(np.int64) for s in start[at]
-        ]
+        n_plain = plain[start + width] - plain[start]
+        for exact, value in ((True, words.hash), (False, token)):
+            key = run_hashes(value, start, start + width).view(np.int64)
+            take = np.full(len(key), True) if exact else (n_plain > width // 2) & (n_plain < width)
+            if keys is not None and len(key):
+                take &= keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)] == key if len(keys) else False
+            at = np.flatnonzero(take)
+            ids.append(text[at])
+            places.append(place[at])
+            counts.append(count[text[at]])
+            sizes.append(np.full(len(at), width))
+            found.append(key[at])
+            same.append(np.full(len(at), exact))
+            slots += [
+                words.hash[s : s + width][token[s : s + width] <= 3].view(np.int64) for s in start[at]
+            ]
     whose = np.concatenate(ids)
     return pa.table({
         "id": part["id"].take(pa.array(whose)), "place": pa.array(np.concatenate(places), pa.int32()),
         "windows": pa.array(np.concatenate(counts), pa.int32()), "width": pa.array(np.concatenate(sizes), pa.int32()),
-        "key": np.concatenate(found), "slots": pa.array(slots, pa.list_(pa.int64())),
+        "key": np.concatenate(found), "exact": np.concatenate(same), "slots": pa.array(slots, pa.list_(pa.int64())),
     })
 
 
@@ -96,8 +100,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_word
 
     Numbers, names and units become typed placeholders; windows of ``width`` words are matched by
     their hash. An item of ``least_words`` to ``width`` words is one window; shorter ones are not
-    searched. Where windows match at the same distance, each value of the item must stand for one
-    value in the document throughout. A pair is returned if such windows make up ``least_share`` of
+    searched. A window with the item's own words always matches. One with other values needs more plain
+    words than placeholders, and among windows at the same distance each value of the item must stand
+    for one value in the document throughout. A pair is returned if such windows make up ``least_share`` of
     the item: ``doc_id``, ``item_id``, ``share`` and ``changed``, whether any value differs.
     NULL texts match nothing; repeated rows and NULL ids give one pair for each id and item.
     """
@@ -115,13 +120,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_word
     hits = map_slices(texts, search, WINDOWS).alias("d").join(items.alias("b"), ["key", "width"]).select(
         F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"), "b.windows", F.col("b.place"),
         (F.col("d.place") - F.col("b.place")).alias("shift"),
-        F.arrays_zip(F.col("b.slots").alias("item"), F.col("d.slots").alias("doc")).alias("pairs"),
+        "b.exact", F.arrays_zip(F.col("b.slots").alias("item"), F.when(F.col("b.exact"), F.col("b.slots")).otherwise(F.col("d.slots")).alias("doc")).alias("pairs"),
     )
     aligned = hits.groupBy("doc_id", "item_id", "windows", "shift").agg(
-        F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
-    ).filter(F.size(F.array_distinct(F.col("pairs.item"))) == F.size("pairs"))
-    share = F.size(F.array_distinct(F.flatten(F.collect_set("places")))) / F.col("windows")
-    changed = F.max(F.exists("pairs", lambda p: p["item"] != p["doc"]))
+        F.collect_set("place").alias("places"), F.collect_set(F.when(F.col("exact"), F.col("place"))).alias("same"),
+        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
+    ).withColumn("steady", F.size(F.array_distinct(F.col("pairs.item"))) == F.size("pairs"))
+    places = F.when(F.col("steady"), F.col("places")).otherwise(F.col("same"))
+    share = F.size(F.array_distinct(F.flatten(F.collect_set(places)))) / F.col("windows")
+    changed = F.max(F.col("steady") & F.exists("pairs", lambda p: p["item"] != p["doc"]))
     return aligned.groupBy("doc_id", "item_id", "windows").agg(share.alias("share"), changed.alias("changed")).filter(
         F.col("share") >= least_share
     ).select("doc_id", "item_id", "share", "changed")

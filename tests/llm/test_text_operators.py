@@ -88,6 +88,17 @@ def test_values_that_change_within_an_item_do_not_match(spark):
     assert [r.doc_id for r in got] == [1]
 
 
+def test_copies_of_items_full_of_numbers_and_names(spark):
+    items = [
+        "Solve 3x + 5 = 20 for x.", "The Treaty of Versailles ended World War I in June 1919.",
+        "World War II ended in Europe on May 8, 1945.", "12 7 30 4 9 15",
+    ]
+    rows = [(i, f"Some words first. {t} More.") for i, t in enumerate(items)] + [(9, "12 7 30 4 9 16")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = template_leaks.find_leaks(docs_of(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.share, r.changed) for r in got) == [(i, i, 1.0, False) for i in range(4)]
+
+
 def made_up_language(rng, syllables, n):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n))
 
