@@ -16,6 +16,13 @@ UNITS = (
     "ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks "
     "month months year years dollar dollars euro euros cent cents percent degree degrees"
 ).split()
+#: Words that often begin a sentence, a question or a title. They are no names, capitalised or not.
+COMMON = (
+    "a about after all although an and any are as at because before both but by can could did do does during each "
+    "either every find for from had has have he her here his how however if in into is it its let many most my no not "
+    "now of on one or our she should since so some such than that the their then there these they this those though "
+    "through to under until we were what when where whether which while who whom whose why with would you your"
+).split()
 #: Only letters and digits belong to words here; bytes from 128 on are parts of letters.
 BREAKS = ~np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
@@ -32,24 +39,26 @@ def fold_case(data: np.ndarray) -> np.ndarray:
     return LOWER[data] + np.where(latin, np.uint8(32), np.uint8(0))
 
 
-def canonical(words: Words) -> np.ndarray:
-    """Word hashes with one value for all numbers, one for all names and one for all units.
+def canonical(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes with one value for all numbers, one for all names and one for all units, in two readings.
 
-    A name is a capitalised word within a sentence, and the same word elsewhere in that text. A
-    word in capitals throughout is not a name.
+    In the first, every capitalised word is a name, so equal passages read the same in any text. In the
+    second, a name is a capitalised word within a sentence, and the same word elsewhere in that text: this
+    one also matches a sentence that begins with a small letter in one of two texts. Words in capitals
+    throughout and those of ``COMMON`` are not names.
     """
     data, n = words.data, len(words.hash)
     initial, second = data[words.start], data[np.minimum(words.start + 1, len(data) - 1)]
-    units = words_of(pa.array([" ".join(UNITS)])).hash
+    units, common = (words_of(pa.array([" ".join(x)])).hash for x in (UNITS, COMMON))
     token = np.where(np.isin(words.hash, units), UNIT, words.hash)
+    token = np.where((initial >= 48) & (initial <= 57), NUMBER, token)
     ends = np.concatenate([[0], np.cumsum(SENTENCE_END[data])])
     inside = np.zeros(n, bool)
     inside[1:] = (ends[words.start[1:]] == ends[words.end[:-1]]) & (words.text[1:] == words.text[:-1])
     capital = (initial >= 65) & (initial <= 90) & (second >= 97) & (words.end - words.start > 1)
-    if (capital & inside).any():
-        own = mix(words.hash + words.text.astype(np.uint64))
-        token = np.where(capital & np.isin(own, np.unique(own[capital & inside])), NAME, token)
-    return np.where((initial >= 48) & (initial <= 57), NUMBER, token)
+    capital[capital] = ~np.isin(words.hash[capital], common)
+    own = mix(words.hash + words.text.astype(np.uint64))
+    return np.where(capital, NAME, token), np.where(capital & np.isin(own, np.unique(own[capital & inside])), NAME, token)
 
 
 def template_windows(part: pa.RecordBatch, widths: list[int], whole: bool, keys: np.ndarray | None) -> pa.Table:
@@ -57,11 +66,14 @@ def template_windows(part: pa.RecordBatch, widths: list[int], whole: bool, keys:
 
     ``whole`` makes one window of a text shorter than the largest width. With ``keys``, only
     windows with one of these keys are returned. Every window is given as it stands (``exact``). It is
-    also given with placeholders if it has some and more than half of its words are plain.
+    also given in each reading with placeholders, if it has some and more than half of its words are plain.
     """
     words = words_of(part["text"], fold_case, BREAKS)
-    token = canonical(words)
-    plain = np.concatenate([[0], np.cumsum(token > 3)])
+    named, told = canonical(words)
+    # The words as they stand, with the placeholders of the first reading, and both readings.
+    readings = [(words.hash, named), (named, named), (told, told)]
+    plain = [np.concatenate([[0], np.cumsum(token > 3)]) for _, token in readings]
+    differs = np.concatenate([[0], np.cumsum(named != told)])
     n = np.diff(words.first)
     ids, places, counts, sizes, found, same, slots = [], [], [], [], [], [], []
     for width in widths:
@@ -71,10 +83,12 @@ def template_windows(part: pa.RecordBatch, widths: list[int], whole: bool, keys:
         text = np.repeat(np.arange(len(n)), count)
         place = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count, count)
         start = words.first[text] + place
-        n_plain = plain[start + width] - plain[start]
-        for exact, value in ((True, words.hash), (False, token)):
+        for k, (value, token) in enumerate(readings):
             key = run_hashes(value, start, start + width).view(np.int64)
-            take = np.full(len(key), True) if exact else (n_plain > width // 2) & (n_plain < width)
+            n_plain = plain[k][start + width] - plain[k][start]
+            take = np.full(len(key), True) if k == 0 else (n_plain > width // 2) & (n_plain < width)
+            if k == 2:
+                take &= differs[start + width] > differs[start]
             if keys is not None and len(key):
                 take &= keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)] == key if len(keys) else False
             at = np.flatnonzero(take)
@@ -83,7 +97,7 @@ def template_windows(part: pa.RecordBatch, widths: list[int], whole: bool, keys:
             counts.append(count[text[at]])
             sizes.append(np.full(len(at), width))
             found.append(key[at])
-            same.append(np.full(len(at), exact))
+            same.append(np.full(len(at), k == 0))
             slots += [
                 words.hash[s : s + width][token[s : s + width] <= 3].view(np.int64) for s in start[at]
             ]

@@ -99,6 +99,23 @@ def test_copies_of_items_full_of_numbers_and_names(spark):
     assert sorted((r.doc_id, r.item_id, r.share, r.changed) for r in got) == [(i, i, 1.0, False) for i in range(4)]
 
 
+def test_capitals_elsewhere_in_a_text_do_not_hide_items(spark):
+    short = "What is the sum of 3 and 5?"
+    long = "The old bridge was built by hand. What did the workers use for it? How long did Maria wait for the stones?"
+    start = "Calculate the area of a square with 4 equal sides."
+    rows = [
+        (1, f"Notes: What and How in The Town\n{long}"), (2, long.replace("Maria", "Peter") + " See also: The What and How"),
+        (3, "Question: What is the sum of 4 and 9?"), (4, "Please calculate the area of a square with 7 equal sides."),
+        (5, "Question: Calculate the area of a square with 4 equal sides."), (6, "Five is the sum of 3 and 5?"),
+    ]
+    benchmark = spark.createDataFrame([(1, long), (2, short), (3, start)], "item_id long, text string")
+    got = template_leaks.find_leaks(docs_of(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id): (r.share, r.changed) for r in got if r.doc_id != 4} == {
+        (1, 1): (1.0, False), (2, 1): (1.0, True), (3, 2): (1.0, True), (5, 3): (1.0, False),
+    }
+    assert [(r.item_id, r.changed) for r in got if r.doc_id == 4] == [(3, True)]
+
+
 def made_up_language(rng, syllables, n):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n))
 
