@@ -1,25 +1,26 @@
-"""Passages that documents share: repeated runs of sentences, of which only the first stays."""
+"""Passages that documents share, word for word, of which only the first stays."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.llm.shared import broadcast_if_small, map_slices, read_table, stored
-from brewlake.llm.words import run_hashes, words_of
+from brewlake.llm.words import Words, mix, run_hashes, words_of
 
 ENDS = np.isin(np.arange(256), list(b".!?"))
-RUNS = "doc_id long, text_key long, first int, last int, span long, again boolean"
+RUNS = "doc_id long, text_key long, place int, span long"
 
 
-def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def sentences(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """Sentences of all texts, as ranges of their words.
 
     A sentence ends after a word that ends in ``.``, ``!`` or ``?``, and at a line break. Returns
-    the word hashes, where each sentence begins among them (and the end), the byte where it
-    begins in its text, each sentence's text, and where each text's sentences begin.
+    the words, where each sentence begins among them (and the end), the byte where it begins in
+    its text, and where each text's sentences begin.
     """
     words = words_of(texts)
     n = len(words.hash)
@@ -30,64 +31,108 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     start = np.flatnonzero(begins)
     text = words.text[start]
     offset = np.cumsum([0, *(len(x.as_buffer()) + 1 if x.is_valid else 1 for x in texts.cast(pa.large_binary()))])
-    return words.hash, np.append(start, n), words.start[start] - offset[text], text, np.searchsorted(text, np.arange(len(texts) + 1))
-
-
-def sentence_runs(part: pa.RecordBatch, least_words: int) -> pa.Table:
-    """From each sentence on, and back from each, the shortest run of sentences with ``least_words`` words."""
-    word, start, _, text, first = sentences(part["text"])
-    k = np.arange(len(text))
-    forward = np.searchsorted(start, start[:-1] + least_words) - 1
-    backward = np.searchsorted(start, start[1:] - least_words, side="right") - 1
-    a, b = np.concatenate([k, backward]), np.concatenate([forward, k])
-    whole = (a >= 0) & (b < len(text))
-    a, b = a[whole], b[whole]
-    same = text[a] == text[b]
-    a, b = a[same], b[same]
-    once = np.unique(a * (len(text) + 1) + b, return_index=True)[1]
-    a, b = a[once], b[once]
-    span = run_hashes(word, start[a], start[b + 1])
-    order = np.lexsort((a, span, text[a]))
-    a, b, span = a[order], b[order], span[order]
-    again = np.zeros(len(a), bool)
-    again[1:] = (span[1:] == span[:-1]) & (text[a[1:]] == text[a[:-1]])
-    of = text[a]
+    return words, np.append(start, n), words.start[start] - offset[text], np.searchsorted(text, np.arange(len(texts) + 1))
+
+
+def run_starts(words: Words, size: int) -> np.ndarray:
+    """Where runs of ``size`` words begin that lie within one text."""
+    start = np.arange(max(0, len(words.hash) - size + 1))
+    return start[words.text[start] == words.text[start + size - 1]]
+
+
+def runs_table(part: pa.RecordBatch, words: Words, start: np.ndarray, size: int) -> pa.Table:
+    text = words.text[start]
     return pa.table({
-        "doc_id": part["doc_id"].take(pa.array(of)), "text_key": part["text_key"].take(pa.array(of)),
-        "first": pa.array(a - first[of], pa.int32()), "last": pa.array(b - first[of], pa.int32()),
-        "span": span.view(np.int64), "again": again,
+        "doc_id": part["doc_id"].take(pa.array(text)), "text_key": part["text_key"].take(pa.array(text)),
+        "place": pa.array(start - words.first[text], pa.int32()), "span": run_hashes(words.hash, start, start + size).view(np.int64),
     })
 
 
+def anchors(part: pa.RecordBatch, least_words: int) -> pa.Table:
+    """Of every ``least_words`` words in a row, the run of half that length with the smallest hash.
+
+    Equal passages of ``least_words`` words have the same anchor, wherever they stand.
+    """
+    words, size = words_of(part["text"]), (least_words + 1) // 2
+    start = run_starts(words, least_words)
+    if len(start):
+        every = np.arange(len(words.hash) - size + 1)
+        spans = np.lib.stride_tricks.sliding_window_view(run_hashes(words.hash, every, every + size), least_words - size + 1)
+        start = np.unique(start + spans.argmin(axis=1)[start])
+    return runs_table(part, words, start, size)
+
+
+def listed(places: pa.Array, words: Words) -> np.ndarray:
+    """The words at the places listed for each text."""
+    counts = pc.fill_null(pc.list_value_length(places), 0).to_numpy(zero_copy_only=False)
+    return np.repeat(words.first[:-1], counts) + places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def within(n: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of ``n`` positions lie in one of the ranges ``start`` to ``end``."""
+    return np.cumsum(np.bincount(start, minlength=n + 1) - np.bincount(end, minlength=n + 1))[:n] > 0
+
+
+def runs_at_anchors(part: pa.RecordBatch, least_words: int) -> pa.Table:
+    """All runs of ``least_words`` words that hold one of the anchors at ``places``."""
+    words = words_of(part["text"])
+    at = listed(part["places"], words)
+    near = within(len(words.hash), np.maximum(at - least_words // 2, 0), at + 1)
+    start = run_starts(words, least_words)
+    return runs_table(part, words, start[near[start]], least_words)
+
+
+def repeated_words(words: Words, sentence: np.ndarray, copied: np.ndarray, least_words: int) -> np.ndarray:
+    """Which words lie in a run that begins at ``copied``, or in one that an earlier sentence of the text holds."""
+    found = within(len(words.hash), copied, copied + least_words)
+    start = run_starts(words, least_words)
+    key = mix(run_hashes(words.hash, start, start + least_words) + words.text[start].astype(np.uint64))
+    _, first, group = np.unique(key, return_index=True, return_inverse=True)
+    back = start - start[first[group]]
+    begin = np.repeat(sentence[:-1], np.diff(sentence))
+    for k in range(least_words):
+        word = start[back > 0] + k
+        found[word[word - back[back > 0] < begin[word]]] = True
+    return found
+
+
 def remove_repeated_spans(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """Remove sentences that lie in a passage of ``least_words`` words or more seen before.
 
-    Every run of consecutive sentences that just reaches ``least_words`` words is hashed (words in
-    lower case, white space ignored) and compared over all documents. The run in the document with
-    the smallest ``doc_id``, and there the first one, stays; sentences covered by any other go.
+    A passage may begin and end within sentences: all runs of ``least_words`` words (in lower case, white
+    space ignored) that documents share are found. The run in the document with the smallest ``doc_id``,
+    and there the first one, stays. A sentence goes if all its words lie in other copies, or at least half
+    of ``least_words``; so what stays of a copy is shorter than ``least_words``, and a sentence that only
+    begins or ends like another is kept.
 
     Returns ``doc_id``, the remaining ``text``, ``n_sentences`` before and ``removed``, the numbers
     of the sentences that went, for each row. Rows with a NULL id are neither searched nor changed;
     rows that repeat an id don't count as copies of each other. A NULL text stays NULL.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-    found = map_slices(rows.filter("doc_id IS NOT NULL"), lambda part: sentence_runs(part, least_words), RUNS)
-    runs = stored(found, "sentence-runs")
-    firsts = runs.groupBy("span").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other")).filter("owner < other")
-    firsts = broadcast_if_small(stored(firsts.select("span", "owner"), "repeated-spans"))
-    copies = runs.join(firsts, "span").filter("doc_id > owner").select(*runs.columns)
-    covered = copies.union(runs.filter("again")).groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("first", "last")).alias("spans")
-    )
+
+    def shared(runs: DataFrame) -> DataFrame:
+        owners = runs.groupBy("span").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other")).filter("owner < other")
+        return runs.join(broadcast_if_small(stored(owners.select("span", "owner"), "repeated-spans")), "span")
+
+    def places(runs: DataFrame) -> DataFrame:
+        return runs.groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"))
+
+    searched = rows.filter("doc_id IS NOT NULL")
+    held = places(shared(stored(map_slices(searched, lambda part: anchors(part, least_words), RUNS), "anchors")))
+    near = searched.join(held, ["doc_id", "text_key"])
+    runs = stored(map_slices(near, lambda part: runs_at_anchors(part, least_words), RUNS), "word-runs")
+    copied = places(shared(runs).filter("doc_id > owner"))
 
     def cut(part: pa.RecordBatch) -> pa.Table:
-        _, _, byte, _, first = sentences(part["text"])
+        words, start, byte, first = sentences(part["text"])
+        repeated = np.concatenate([[0], np.cumsum(repeated_words(words, start, listed(part["places"], words), least_words))])
+        n_repeated = repeated[start[1:]] - repeated[start[:-1]]
+        all_gone = n_repeated >= np.minimum(np.diff(start), (least_words + 1) // 2)
+        all_gone &= np.repeat(part["doc_id"].is_valid().to_numpy(zero_copy_only=False), np.diff(first))
         texts, removed = [], []
-        for i, (text, spans) in enumerate(zip(part["text"].to_pylist(), part["spans"].to_pylist())):
-            begins = byte[first[i] : first[i + 1]]
-            gone = np.zeros(len(begins), bool)
-            for span in spans or ():
-                gone[span["first"] : span["last"] + 1] = True
+        for i, text in enumerate(part["text"].to_pylist()):
+            begins, gone = byte[first[i] : first[i + 1]], all_gone[first[i] : first[i + 1]]
             if gone.any():
                 raw = text.encode()
                 ends = np.append(begins[1:], len(raw))
@@ -99,7 +144,7 @@ def remove_repeated_spans(docs: DataFrame, least_words: int = 25) -> DataFrame:
             "removed": pa.array(removed, pa.list_(pa.int32())),
         })
 
-    marked = rows.join(covered, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans")
+    marked = rows.join(copied, ["doc_id", "text_key"], "left").select("doc_id", "text", "places")
     return map_slices(marked, cut, "doc_id long, text string, n_sentences int, removed array<int>")
 
 

@@ -66,6 +66,16 @@ def test_only_the_first_copy_of_a_passage_stays(spark):
     assert text[4] == ""
 
 
+def test_shared_passages_that_begin_and_end_within_sentences(spark):
+    words = lambda tag, n: " ".join(f"{tag}{i}" for i in range(n))
+    passage = f"{words('p', 24)}. {words('q', 10)}. {words('r', 24)}"
+    rows = [(i, f"{words(x, 9)}. {words(x + 'b', 4)} {passage} {words(x + 'e', 4)}. {words(x + 'z', 30)}.") for i, x in enumerate("abc")]
+    same_start = [(8, f"{words('s', 30)}. The {words('t', 40)}."), (9, f"{words('s', 30)}. The {words('u', 40)}.")]
+    one = [(10, "it " * 60), (11, f"{words('v', 30)} {words('v', 30)}"), *((i, f"{words('w', 30)}. " * 2) for i in (12, None))]
+    got = sentence_spans.remove_repeated_spans(docs_of(spark, rows + same_start + one)).collect()
+    assert {r.doc_id: r.removed for r in got} == {0: [], 1: [1, 2, 3], 2: [1, 2, 3], 8: [], 9: [0], 10: [], 11: [], 12: [1], None: []}
+
+
 def test_benchmark_items_with_other_values(spark):
     item = "Yesterday Maria bought 12 apples and gave 5 of them to Peter after 3 hours of walking home."
     rows = [
