@@ -15,6 +15,9 @@ from brewlake.llm.template_leaks import BREAKS, fold_case
 from brewlake.llm.words import run_hashes, words_of
 
 BUCKET_BITS = 16
+#: Words of the windows that longer paragraphs are cut into. Each overlaps the next by half, so that every
+#: template fills about half of a window at least.
+WINDOWS = (8, 16, 32, 64)
 #: Short notices of each licence family, as their texts or their publishers word them.
 TEMPLATES = {
     "apache": [
@@ -47,11 +50,23 @@ TEMPLATES = {
 }
 
 
-def paragraph_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of single words and word pairs of every paragraph (line with a word).
+@dataclass
+class Grams:
+    """Buckets of single words and word pairs: two for each word of some texts."""
 
-    Returns the buckets, where each paragraph's begin, its text, and the byte range it has there.
-    """
+    bucket: np.ndarray
+    #: Where each paragraph (line with a word) begins among the words, and the end.
+    start: np.ndarray
+    #: Each word's text, and the byte range it has there.
+    text: np.ndarray
+    first_byte: np.ndarray
+    last_byte: np.ndarray
+
+    def held(self, a: int, b: int) -> set[int]:
+        return set(self.bucket[2 * a : 2 * b].tolist())
+
+
+def grams_of(texts: pa.Array) -> Grams:
     words = words_of(texts, fold_case, BREAKS)
     n = len(words.hash)
     breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
@@ -64,8 +79,21 @@ def paragraph_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     pair = run_hashes(words.hash, at, np.minimum(at + 2, own_end))
     bucket = np.stack([words.hash, pair], axis=1).ravel() >> np.uint64(64 - BUCKET_BITS)
     offset = np.cumsum([0, *(len(x.as_buffer()) + 1 if x.is_valid else 1 for x in texts.cast(pa.large_binary()))])
-    text = words.text[start[:-1]]
-    return bucket.astype(np.int64), 2 * start, text, words.start[start[:-1]] - offset[text], words.end[start[1:] - 1] - offset[text]
+    return Grams(bucket.astype(np.int64), start, words.text, words.start - offset[words.text], words.end - offset[words.text])
+
+
+def pieces(start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every paragraph as a whole and in overlapping windows: first word, end, number of the paragraph."""
+    n = np.diff(start)
+    begin, end, whose = [start[:-1]], [start[1:]], [np.arange(len(n))]
+    for size in WINDOWS:
+        count = np.where(n > size, -(-(n - size) // (size // 2)) + 1, 0)
+        of = np.repeat(np.arange(len(n)), count)
+        k = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+        begin.append(start[of] + np.minimum(k * (size // 2), n[of] - size))
+        end.append(begin[-1] + size)
+        whose.append(of)
+    return np.concatenate(begin), np.concatenate(end), np.concatenate(whose)
 
 
 @dataclass
@@ -76,12 +104,13 @@ class LicenceModel:
     least: float
     templates: dict[str, list[set[int]]]
 
-    def chances(self, bucket: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Probability of each family, and last of none, for each paragraph."""
-        if len(first) < 2:
+    def chances(self, bucket: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Probability of each family, and last of none, for each range of words."""
+        if not len(begin):
             return np.zeros((0, len(self.families) + 1))
-        mean = np.add.reduceat(self.weights[bucket], first[:-1]) / np.sqrt(np.diff(first))[:, None]
-        return softmax(mean + self.bias)
+        total = np.zeros((len(bucket) // 2 + 1, len(self.families) + 1))
+        np.cumsum(self.weights[bucket[::2]] + self.weights[bucket[1::2]], axis=0, out=total[1:])
+        return softmax((total[end] - total[begin]) / np.sqrt(2 * (end - begin))[:, None] + self.bias)
 
     def likeness(self, family: str, grams: set[int]) -> float:
         """The largest share of a template of the family that the paragraph holds."""
@@ -104,10 +133,11 @@ def fit(others: list[str], copies: int = 60, rounds: int = 100, false_alarms: fl
     """Logistic regression on word 1- and 2-grams: varied templates against paragraphs of the corpus.
 
     Paragraphs that hold most of a template are not used as counter-examples. A fifth of the others is
-    held back: the least probability of a family is what at most a share ``false_alarms`` of them exceeds.
+    held back: the least probability of a family is what at most a share ``false_alarms`` of them exceeds,
+    as a whole or in any window.
     """
     families, rng = sorted(TEMPLATES), np.random.default_rng(3)
-    grams = lambda texts: [set(b.tolist()) for b in np.split(*(lambda g: (g[0], g[1][1:-1]))(paragraph_grams(pa.array(texts))))]
+    grams = lambda texts: [g.held(a, b) for g in [grams_of(pa.array(texts))] for a, b in zip(g.start[:-1], g.start[1:])]
     templates = {f: grams([t.replace("\n", " ") for t in TEMPLATES[f]]) for f in families}
     everything = [t for f in families for t in templates[f]]
     others = [o for o, g in zip(others, grams(others)) if max(len(t & g) / len(t) for t in everything) < 0.5] if others else []
@@ -117,21 +147,25 @@ def fit(others: list[str], copies: int = 60, rounds: int = 100, false_alarms: fl
         for template in TEMPLATES[family]:
             texts += (made := _crops(template, rng, others, copies))
             aim += [k] * len(made)
-    bucket, first, *_ = paragraph_grams(pa.array(texts))
-    owner, size, y = np.repeat(np.arange(len(texts)), np.diff(first)), np.sqrt(np.diff(first)), np.eye(len(families) + 1)[aim]
+    made = grams_of(pa.array(texts))
+    bucket, n = made.bucket, 2 * np.diff(made.start)
+    owner, size, y = np.repeat(np.arange(len(texts)), n), np.sqrt(n), np.eye(len(families) + 1)[aim]
     share = 1 / np.maximum(y.sum(axis=0), 1)
     weight = (y @ share / (len(families) + 1))[:, None]
     model = LicenceModel(families, np.zeros((1 << BUCKET_BITS, len(families) + 1)), np.zeros(len(families) + 1), 0.5, templates)
     scale, scale_bias = np.full(model.weights.shape, 1e-8), np.full(len(families) + 1, 1e-8)
     for _ in range(rounds):
-        error = weight * (model.chances(bucket, first) - y)
+        error = weight * (model.chances(bucket, made.start[:-1], made.start[1:]) - y)
         slope = np.stack([np.bincount(bucket, (error[:, k] / size)[owner], 1 << BUCKET_BITS) for k in range(error.shape[1])], axis=1)
         scale += slope**2
         model.weights -= 0.1 * slope / np.sqrt(scale)
         scale_bias += error.sum(axis=0) ** 2
         model.bias -= 0.1 * error.sum(axis=0) / np.sqrt(scale_bias)
     if held:
-        chance = model.chances(*paragraph_grams(pa.array(held))[:2])[:, :-1].max(axis=1)
+        lines = grams_of(pa.array(held))
+        begin, end, whose = pieces(lines.start)
+        chance = np.zeros(len(held))
+        np.maximum.at(chance, whose, model.chances(lines.bucket, begin, end)[:, :-1].max(axis=1))
         model.least = float(max(0.5, np.quantile(chance, 1 - false_alarms)))
     return model
 
@@ -147,25 +181,37 @@ def learn(docs: DataFrame, most_texts: int = 300) -> LicenceModel:
 def find_licences(docs: DataFrame, model: LicenceModel, least_likeness: float = 0.6) -> DataFrame:
     """Licence notices of each text: ``doc_id``, ``licence`` and ``notices``.
 
-    Every paragraph is classified. A family counts if its probability exceeds the calibrated least one
-    and the paragraph holds ``least_likeness`` of the word 1- and 2-grams of one of its templates;
-    a probable notice without such a template is of family ``unknown``. ``notices`` has the family,
+    Every paragraph is classified as a whole and in overlapping windows, so a notice is found within a long
+    line too. A family counts if its probability exceeds the calibrated least one and the piece holds
+    ``least_likeness`` of the word 1- and 2-grams of one of its templates; a paragraph with probable notices
+    but no such template has one of family ``unknown``. Of pieces that overlap, the one most like a
+    template counts. ``notices`` has the family,
     probability and byte range of each; ``licence`` is the most probable family, NULL if there is none.
     NULL and empty texts have no notices. Each row gives one row; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(part: pa.RecordBatch) -> pa.Table:
-        m = shared.value
-        bucket, first, text, start, end = paragraph_grams(part["text"])
-        chance = m.chances(bucket, first)[:, :-1]
-        found: list[list[dict]] = [[] for _ in range(part.num_rows)]
+        m, grams = shared.value, grams_of(part["text"])
+        begin, end, whose = pieces(grams.start)
+        chance = m.chances(grams.bucket, begin, end)[:, :-1]
+        probable: dict[int, list[tuple]] = {}
         for i in np.flatnonzero(chance.max(axis=1, initial=0) > m.least):
-            family = m.families[int(chance[i].argmax())]
-            sure = m.likeness(family, set(bucket[first[i] : first[i + 1]].tolist())) >= least_likeness
-            found[text[i]].append({
-                "family": family if sure else "unknown", "probability": float(chance[i].max()), "start": int(start[i]), "end": int(end[i]),
-            })
+            family, a, b = m.families[int(chance[i].argmax())], int(begin[i]), int(end[i])
+            likeness = m.likeness(family, grams.held(a, b))
+            sure = likeness >= least_likeness
+            probable.setdefault(int(whose[i]), []).append((sure, likeness if sure else 0, float(chance[i].max()), a, b, family))
+        found: list[list[dict]] = [[] for _ in range(part.num_rows)]
+        for line in sorted(probable):
+            taken: list[tuple] = []
+            for piece in sorted(probable[line], reverse=True):
+                if not taken or piece[0] and all(piece[4] <= t[3] or piece[3] >= t[4] for t in taken):
+                    taken.append(piece)
+            for sure, _, p, a, b, family in sorted(taken, key=lambda t: t[3]):
+                found[grams.text[a]].append({
+                    "family": family if sure else "unknown", "probability": p,
+                    "start": int(grams.first_byte[a]), "end": int(grams.last_byte[b - 1]),
+                })
         best = [max(x, key=lambda n: (n["family"] != "unknown", n["probability"]))["family"] if x else None for x in found]
         kind = pa.list_(pa.struct([("family", pa.string()), ("probability", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
         return pa.table({"doc_id": part["doc_id"], "licence": pa.array(best, pa.string()), "notices": pa.array(found, kind)})

@@ -169,3 +169,19 @@ def test_licence_notices(spark):
     assert [r.licence for r in sorted(got, key=lambda r: r.doc_id)] == [*notices, *[None] * len(prose)]
     assert Counter(r.licence for r in licences.find_licences(docs_of(spark, ODD), model).collect()) == {None: len(ODD)}
     assert re.match("Released", rows[0][1].encode()[got[0].notices[0].start :].decode())
+
+
+def test_licence_notices_within_long_lines(spark):
+    rng = random.Random(5)
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "ta") for b in ("ro", "ne", "su", "di", "work", "under")]
+    prose = lambda n: " ".join(rng.choices(words, k=n))
+    model = licences.learn(docs_of(spark, [(i, "\n".join(prose(15) + "." for _ in range(5))) for i in range(80)]))
+    notices = {
+        "mit": "Released under the MIT License.",
+        "gpl": "This work is licensed under the GNU General Public License, version 3.",
+    }
+    rows = [(k, f"{prose(n)}. {t} {prose(n)}.") for k, (n, t) in enumerate((n, t) for n in (10, 20, 40, 80, 300) for t in notices.values())]
+    both = (90, f"{prose(50)}. {notices['mit']} {prose(50)}. {notices['gpl']}")
+    got = {r.doc_id: r for r in licences.find_licences(docs_of(spark, [*rows, both, (91, prose(900))]), model).collect()}
+    assert [got[k].licence for k, _ in rows] == [*notices] * 5 and got[91].licence is None
+    assert [n.family for n in got[90].notices] == [*notices]
