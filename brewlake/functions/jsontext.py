@@ -28,18 +28,45 @@ STRICT = {
 }
 
 
+# A whole JSON string, or a number that is a value; a text with any other number stays invalid.
+STRING_OR_NUMBER = (
+    r'("(?:[^"\\]++|\\.)*+")'
+    r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![\w.+-])(?!\s*+:))"
+)
+# Stands before the digits of a number that was turned into a string (a private-use character).
+NUMBER_MARK = "\ue000"
+
+
+def _numbers_as_strings(text: Column) -> Column:
+    """Quote and mark every number of a JSON text.
+
+    Spark's parser reads numbers by value and writes them anew (``-82.9100`` becomes ``-82.91``,
+    ``1e3`` becomes ``1000.0``); strings pass through it as they are. Control characters serve
+    as brackets in between, as valid JSON holds none.
+    """
+    marked = F.regexp_replace(text, STRING_OR_NUMBER, "$1\u0001$2\u0002")
+    for found, put in (("\u0001\u0002", ""), ("\u0001", f'"{NUMBER_MARK}'), ("\u0002", '"')):
+        marked = F.replace(marked, F.lit(found), F.lit(put))
+    return F.when(text.rlike("[\u0001\u0002]"), text).otherwise(marked)
+
+
+def _numbers_as_written(value: Column) -> Column:
+    """Undo ``_numbers_as_strings`` in a value, or within the JSON text of a nested one."""
+    return F.regexp_replace(value, f'"{NUMBER_MARK}([^"]*+)"|^{NUMBER_MARK}', "$1")
+
+
 def elements(c: Column | str) -> Column:
     """The array's elements, each as its own JSON text (all keys kept); NULL if not an array.
 
     One strict parse gives both the verdict (NULL when the text is not a JSON array) and the
-    elements, so a page body is parsed once.
+    elements, so a page body is parsed once. Numbers keep their spelling.
     """
-    return F.from_json(_col(c), "array<string>", STRICT)
+    return F.transform(F.from_json(_numbers_as_strings(_col(c)), "array<string>", STRICT), _numbers_as_written)
 
 
 def array_length(c: Column | str) -> Column:
     """Number of elements when the text is a strict JSON array, else NULL."""
-    el = elements(c)
+    el = F.from_json(_col(c), "array<string>", STRICT)
     return F.when(el.isNotNull(), F.size(el))
 
 
@@ -58,15 +85,16 @@ def all_objects(body: Column, arr: Column) -> Column:
 def record_fields(record: Column | str) -> Column:
     """The 16 payload keys of a record as strings, matched case-sensitively.
 
-    Missing keys and JSON null give NULL, strings are kept exactly, numbers and booleans
-    become their JSON text and nested arrays or objects their JSON text.
+    Missing keys and JSON null give NULL, strings are kept exactly, numbers keep their
+    spelling, booleans and nested arrays or objects become their JSON text.
     """
-    return F.from_json(_col(record), RECORD_SCHEMA)
+    fields = F.from_json(_numbers_as_strings(_col(record)), RECORD_SCHEMA)
+    return F.when(fields.isNotNull(), F.struct(*(_numbers_as_written(fields[c]).alias(c) for c in RAW_PAYLOAD_COLUMNS)))
 
 
 def record_id(record: Column | str) -> Column:
     """The record's "id" value as text; NULL if absent or null."""
-    return F.from_json(_col(record), "struct<id string>")["id"]
+    return _numbers_as_written(F.from_json(_numbers_as_strings(_col(record)), "struct<id string>")["id"])
 
 
 def json_kind(v: Column) -> Column:
