@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.functions.timefn import utc_date
+from brewlake.plans.layers import name_raw_table
 from brewlake.schema import LOAD_TIME, RAW_COLUMNS, RAW_SCHEMA
 from brewlake.session import ensure_checkpoint_dir, new_run_path, work_path
 from brewlake.sources import feed_pages as fp
 from brewlake.sources import snapshots as snap
-from brewlake.sources.store import PartitionedTable, VersionedTable, create_namespace, enforce_nullability
+from brewlake.sources.store import PartitionedTable, VersionedTable, enforce_nullability
 from brewlake.sources.tables import feeds, raw_breweries
 
 LOG = logging.getLogger(__name__)
@@ -65,18 +66,17 @@ def extract(pages: DataFrame, snapshot_root: str, quarantine_root: str, run_date
 
 
 def load_raw(spark: SparkSession, payload: DataFrame, load_time: _dt.datetime, table: VersionedTable,
-             namespace_location: str | None = None) -> DataFrame:
+             root: str | None = None) -> DataFrame:
     """Replace the raw table with one load: stamped rows, fixed schema, required load instant.
 
     The new version is written completely before it becomes current, so a failed load keeps
-    the previous table. The row count is gathered while writing (no second pass) and logged.
+    the previous table. It is then read as ``raw.breweries``; the name's namespace is created
+    below ``root`` (by default the warehouse) if absent. The row count is gathered while writing and logged.
     """
-    if namespace_location:
-        create_namespace(spark, "raw", namespace_location)
     rows = enforce_nullability(snap.stamp(payload, load_time), RAW_SCHEMA)
     obs = Observation("raw_load")
     rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-    table.replace(rows)
+    name_raw_table(spark, table.replace(rows), root or work_path(spark))
     LOG.info("loaded %s rows into the raw table at %s", obs.get.get("rows", 0), table.root)
     return table.read(RAW_SCHEMA)
 
@@ -155,7 +155,7 @@ def load_raw_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the newest good run date's snapshot as the raw table, stamped at its extract's end."""
     _, _, t, payload = _land_and_read(spark, folder)
     table = VersionedTable(spark, work_path(spark, "raw", _folder_key(folder), "breweries"))
-    return load_raw(spark, payload, t, table, work_path(spark, "catalog", "raw.db"))
+    return load_raw(spark, payload, t, table)
 
 
 def raw_history_append_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,13 +22,13 @@ from pyspark.sql import types as T
 from brewlake.operators.dedupe import latest_per_key
 from brewlake.operators.loads import row_fingerprint
 from brewlake.operators.quality import SuiteError
-from brewlake.plans import checks, ingest, models
+from brewlake.plans import checks, ingest, layers, models
 from brewlake.plans.mart_state import MartState
 from brewlake.schema import LOAD_TIME, RAW_PAYLOAD_COLUMNS, RAW_SCHEMA, TASK_ORDER
 from brewlake.session import new_run_path, work_path
 from brewlake.sources import feed_pages as fp
 from brewlake.sources import snapshots as snap
-from brewlake.sources.store import VersionedTable, create_namespace, publish_table_view, publish_view
+from brewlake.sources.store import VersionedTable, publish_view
 from brewlake.sources.tables import expectation_suites, model_tests, raw_breweries
 
 LOG = logging.getLogger(__name__)
@@ -44,20 +44,16 @@ def _key(folder: str) -> str:
 def publish_layers(spark: SparkSession, raw: DataFrame, root: str, loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Build and publish the three layers; return the stored mart read back.
 
-    Namespaces ``staging``, ``intermediate`` and ``marts`` are created if absent. Staging and
-    cleaned become the views ``staging`` and ``cleaned``; the mart is written as a new table
-    version and only then made current (and the catalog view ``marts.stats_mart`` repointed),
-    so a failed build leaves the previous mart readable and unchanged.
+    Staging and cleaned become the session's views ``staging`` and ``cleaned`` over ``raw``, and
+    lasting views over ``raw.breweries`` if that table exists. The mart is written completely before
+    ``marts.stats_mart`` names it, so a failed build leaves the previous mart readable and unchanged.
     """
-    for ns in ("staging", "intermediate", "marts"):
-        create_namespace(spark, ns, f"{root}/catalog/{ns}.db")
+    if spark.catalog.tableExists(layers.RAW):
+        layers.create_views(spark, root)
     stg, cln, mart = models.build_layers(raw, loaded_at)
     publish_view(spark, stg, "staging")
     publish_view(spark, cln, "cleaned")
-    table = VersionedTable(spark, f"{root}/marts/stats_mart")
-    table.replace(mart)
-    publish_table_view(spark, table, "marts.stats_mart")
-    return table.read()
+    return layers.store_mart(spark, mart, root)
 
 
 class RunFailed(RuntimeError):
@@ -98,7 +94,7 @@ def daily_elt_run(
     if "load" in todo:
         LOG.info("load %s", run_date)
         payload = snap.read_snapshot(spark, snap.snapshot_path(spark, f"{root}/snapshots", run_date))
-        raw = ingest.load_raw(spark, payload, load_time, raw_table, f"{root}/catalog/raw.db")
+        raw = ingest.load_raw(spark, payload, load_time, raw_table, root)
     else:
         raw = raw_table.read(RAW_SCHEMA)
     if "transform" in todo:
@@ -207,7 +203,9 @@ def merge_mart_load(state: MartState, load_rows: DataFrame, load_time: _dt.datet
 # --------------------------------------------------------------------------- jobs
 
 def publish_layers_job(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_layers(spark, raw_breweries(spark, folder), work_path(spark, "published", _key(folder)))
+    """Name the raw table, publish the three layers built from it and return the stored mart."""
+    root = work_path(spark, "published", _key(folder))
+    return publish_layers(spark, layers.name_raw_table(spark, f"{folder}/raw_breweries.parquet", root), root)
 
 
 def daily_elt_run_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,12 +169,6 @@ def publish_view(spark: SparkSession, df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
-def publish_table_view(spark: SparkSession, table: VersionedTable, qualified_name: str) -> None:
-    """Point a catalog view at the table's current version (one atomic catalog update)."""
-    path = table.current_path()
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified_name} AS SELECT * FROM parquet.`{path}`")
-
-
 class PartitionedTable:
     """A table split by one key (e.g. ``run_date``) whose partitions are replaced atomically.
 
