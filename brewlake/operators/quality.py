@@ -7,16 +7,18 @@ Two styles are supported:
   one ``(test_id, value)`` pair per test and a single aggregation by ``(test_id, value)``
   serves every test (``not_null`` tests emit only a NULL/not-NULL marker, so they never
   shuffle high-cardinality values).
-* **Expectation suites** report metrics and a verdict per check. A suite is compiled into
-  one ``agg`` of count expressions, so any number of checks costs one scan; ``inline`` then
-  turns the single result row into one row per check. Suite documents are validated in
-  Spark before any data is read.
+* **Expectation suites** report metrics and a verdict per check. Each expectation type has a
+  rule in a registry (``RULES``), to which callers add their own. Rules on rows and on the row count
+  are compiled into one ``agg`` of count expressions, so any number of them costs one scan; a rule
+  that needs its own grouping adds one. ``inline`` then turns the single result row into one row
+  per check. Suite documents are validated in Spark before any data is read.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -148,38 +150,76 @@ def _as_text(v: Any) -> str:
     return v if isinstance(v, str) else json.dumps(v)
 
 
-def suite_aggregates(expectations: Sequence[Mapping[str, Any]]) -> list[Column]:
-    """The count expressions a suite needs, for one ``agg`` (all checks share one scan)."""
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-    for i, e in enumerate(expectations):
-        kind, kw = e["expectation_type"], e.get("kwargs") or {}
-        if kind == NOT_NULL:
-            aggs.append(F.count_if(F.col(kw["column"]).isNull()).alias(f"__u{i}"))
-        elif kind == IN_SET:
-            c = F.col(kw["column"])
-            allowed = [_as_text(x) for x in kw.get("value_set") or [] if x is not None]
-            aggs.append(F.count_if(c.isNotNull() & ~c.cast("string").isin(allowed)).alias(f"__u{i}"))
-            aggs.append(F.count(c).alias(f"__nn{i}"))
-    return aggs
-
-
-def _result_struct(i: int, e: Mapping[str, Any]) -> Column:
-    kind, kw = e["expectation_type"], e.get("kwargs") or {}
-    rows = F.col("__rows")
+@dataclass(frozen=True)
+class TableRule:
+    """A verdict on the number of rows."""
+
+    success: Callable[[Column, Mapping[str, Any]], Column]
+
+
+@dataclass(frozen=True)
+class RowRule:
+    """A verdict on each row alone; the check succeeds if no row is unexpected.
+
+    ``unexpected`` turns the arguments into a condition. ``of_all_rows`` says whether the percentage
+    refers to all rows or to those with a value in the checked column.
+    """
+
+    unexpected: Callable[[Mapping[str, Any]], Column]
+    of_all_rows: bool = False
+
+
+@dataclass(frozen=True)
+class GroupRule:
+    """A verdict on rows together, such as keys that must not repeat.
+
+    ``unexpected`` gets the table, the arguments and the columns that results are grouped by (often
+    none). It returns a table of these columns and ``unexpected_count``. The percentage refers to rows
+    with a value in the first checked column.
+    """
+
+    unexpected: Callable[[DataFrame, Mapping[str, Any], Sequence[str]], DataFrame]
+
+
+Rule = TableRule | RowRule | GroupRule
+
+
+def _rows_between(rows: Column, kw: Mapping[str, Any]) -> Column:
+    ok = F.lit(True)
+    if kw.get("min_value") is not None:
+        ok = ok & (rows >= F.lit(kw["min_value"]))
+    if kw.get("max_value") is not None:
+        ok = ok & (rows <= F.lit(kw["max_value"]))
+    return ok
+
+
+def _outside_set(kw: Mapping[str, Any]) -> Column:
+    c = F.col(kw["column"])
+    return c.isNotNull() & ~c.cast("string").isin([_as_text(x) for x in kw.get("value_set") or [] if x is not None])
+
+
+#: The built-in expectation types. Pass ``{**RULES, "my_type": my_rule}`` to use others besides.
+RULES: dict[str, Rule] = {
+    NOT_NULL: RowRule(lambda kw: F.col(kw["column"]).isNull(), of_all_rows=True),
+    ROW_COUNT: TableRule(_rows_between),
+    IN_SET: RowRule(_outside_set),
+}
+
+
+def checked_column(kwargs: Mapping[str, Any]) -> str | None:
+    """The (first) column that a check names, as ``column`` or in ``column_list``."""
+    return kwargs.get("column") or next(iter(kwargs.get("column_list") or []), None)
+
+
+def _result_struct(i: int, kind: str, kw: Mapping[str, Any], rule: Rule) -> Column:
+    rows, unexpected = F.col("__rows"), F.coalesce(F.col(f"__u{i}"), F.lit(0)) if not isinstance(rule, TableRule) else None
     null_l, null_d = F.lit(None).cast("long"), F.lit(None).cast("double")
-    if kind == ROW_COUNT:
-        lo, hi = kw.get("min_value"), kw.get("max_value")
-        ok = F.lit(True)
-        if lo is not None:
-            ok = ok & (rows >= F.lit(lo))
-        if hi is not None:
-            ok = ok & (rows <= F.lit(hi))
-        fields = [F.lit(None).cast("string"), ok, rows, null_l, null_d, rows]
+    if unexpected is None:
+        fields = [F.lit(None).cast("string"), rule.success(rows, kw), rows, null_l, null_d, rows]
     else:
-        u = F.col(f"__u{i}")
-        base = rows if kind == NOT_NULL else F.col(f"__nn{i}")
-        pct = F.lit(100.0) * F.try_divide(u.cast("double"), base.cast("double"))
-        fields = [F.lit(kw["column"]), u == 0, rows, u, pct, null_l]
+        base = rows if isinstance(rule, RowRule) and rule.of_all_rows else F.col(f"__nn{i}")
+        pct = F.lit(100.0) * F.try_divide(unexpected.cast("double"), base.cast("double"))
+        fields = [F.lit(checked_column(kw)), unexpected == 0, rows, unexpected, pct, null_l]
     names = ["column_name", "success", "element_count", "unexpected_count", "unexpected_percent", "observed_value"]
     return F.struct(
         F.lit(i).cast("int").alias("check_index"), F.lit(kind).alias("check_type"),
@@ -187,12 +227,36 @@ def _result_struct(i: int, e: Mapping[str, Any]) -> Column:
     )
 
 
-def evaluate_suite(df: DataFrame, expectations: Sequence[Mapping[str, Any]], by: Sequence[str] = ()) -> DataFrame:
-    """One result row per expectation (and per group of ``by``), from a single aggregation."""
-    aggs = suite_aggregates(expectations)
-    one = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    rows = F.array(*[_result_struct(i, e) for i, e in enumerate(expectations)])
-    return one.select(*by, F.inline(rows))
+def evaluate_suite(
+    df: DataFrame, expectations: Sequence[Mapping[str, Any]], by: Sequence[str] = (), rules: Mapping[str, Rule] = RULES
+) -> DataFrame:
+    """One result row per expectation (and per group of ``by``).
+
+    A type without a rule, or a column check without a column, raises :class:`SuiteError` before any
+    data is read.
+    """
+    checks = [(e.get("expectation_type"), e.get("kwargs") or {}) for e in expectations]
+    for kind, kw in checks:
+        if kind not in rules:
+            raise SuiteError(f"no rule for expectation type {kind}")
+        if not isinstance(rules[kind], TableRule) and checked_column(kw) is None:
+            raise SuiteError(f"{kind} names no column")
+    counts = [F.count(F.lit(1)).alias("__rows")]
+    grouped = []
+    for i, (kind, kw) in enumerate(checks):
+        rule = rules[kind]
+        if not isinstance(rule, TableRule):
+            counts.append(F.count(F.col(checked_column(kw))).alias(f"__nn{i}"))
+        if isinstance(rule, RowRule):
+            counts.append(F.count_if(rule.unexpected(kw)).alias(f"__u{i}"))
+        elif isinstance(rule, GroupRule):
+            grouped.append(rule.unexpected(df, kw, by).select(*by, F.col("unexpected_count").cast("long").alias(f"__u{i}")))
+    one = df.groupBy(*by).agg(*counts)
+    for found in grouped:
+        one = one.unionByName(found, allowMissingColumns=True)
+    if grouped:  # each count is in one of the rows of its group
+        one = one.groupBy(*by).agg(*(F.max(c).alias(c) for c in one.columns if c not in by))
+    return one.select(*by, F.inline(F.array(*(_result_struct(i, kind, kw, rules[kind]) for i, (kind, kw) in enumerate(checks)))))
 
 
 def summarise(results: DataFrame, suite_name: str, run_id: str, target: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.operators import quality
@@ -82,8 +82,8 @@ def load_suite(suites: DataFrame, suite_id: int) -> dict:
     return doc
 
 
-def run_suite(raw: DataFrame, suite: dict) -> DataFrame:
-    return quality.evaluate_suite(raw, suite["expectations"])
+def run_suite(raw: DataFrame, suite: dict, rules: Mapping[str, quality.Rule] = quality.RULES) -> DataFrame:
+    return quality.evaluate_suite(raw, suite["expectations"], rules=rules)
 
 
 def suite_summary(results: DataFrame, suite: dict, run_id: str) -> DataFrame:
@@ -187,7 +187,10 @@ def run_query_tests(relations: Mapping[str, DataFrame], tests: Mapping[str, str]
     rows = []
     for name, query in tests.items():
         try:
-            failures = spark.sql(query).count()
+            found = spark.sql(query)
+            # Counting alone would skip the columns, and with them their errors.
+            found = found.toDF(*(f"c{i}" for i in range(len(found.columns))))
+            failures = found.agg(F.count("*"), F.max(F.length(F.to_json(F.struct("*"))))).first()[0]
             rows.append((name, failures, "fail" if failures else "pass"))
         except PySparkException:
             rows.append((name, None, "error"))
@@ -197,3 +200,36 @@ def run_query_tests(relations: Mapping[str, DataFrame], tests: Mapping[str, str]
 def run_query_tests_job(spark: SparkSession, folder: str) -> DataFrame:
     """The directory's query tests over raw, staging, cleaned and mart, in a session of their own."""
     return run_query_tests(layer_relations(raw_breweries(spark.newSession(), folder)), DIRECTORY_QUERY_TESTS)
+
+
+# --------------------------------------------------------------------------- checks of one's own
+
+def _length_outside(kw: Mapping[str, Any]) -> Column:
+    length = F.length(F.col(kw["column"]))
+    return (length < F.lit(kw["min_value"])) | (length > F.lit(kw["max_value"]))
+
+
+def _repeated_rows(df: DataFrame, kw: Mapping[str, Any], by: Sequence[str]) -> DataFrame:
+    """All rows that share their values in ``column_list`` with another; the first must not be NULL."""
+    columns = kw["column_list"]
+    groups = df.filter(F.col(columns[0]).isNotNull()).groupBy(*dict.fromkeys([*by, *columns])).agg(F.count("*").alias("n"))
+    return groups.filter("n > 1").groupBy(*by).agg(F.sum("n").alias("unexpected_count"))
+
+
+#: Rules for the directory's own expectation types, besides the built-in ones.
+DIRECTORY_RULES = quality.RULES | {
+    "expect_column_value_lengths_to_be_between": quality.RowRule(_length_outside),
+    "expect_compound_columns_to_be_unique": quality.GroupRule(_repeated_rows),
+}
+
+#: Ids are there and unique within a load, and postal codes have a plausible length.
+DIRECTORY_SUITE = {"expectations": [
+    {"expectation_type": quality.NOT_NULL, "kwargs": {"column": "id"}},
+    {"expectation_type": "expect_column_value_lengths_to_be_between", "kwargs": {"column": "postal_code", "min_value": 5, "max_value": 10}},
+    {"expectation_type": "expect_compound_columns_to_be_unique", "kwargs": {"column_list": ["id", "ingestion_timestamp"]}},
+]}
+
+
+def run_custom_expectations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The directory's own suite over every raw row, with rules that this module adds."""
+    return run_suite(raw_breweries(spark, folder), DIRECTORY_SUITE, DIRECTORY_RULES)

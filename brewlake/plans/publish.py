@@ -71,7 +71,7 @@ def daily_elt_run(
     tests: DataFrame,
     run_date: _dt.date,
     load_time: _dt.datetime,
-    suite_id: int,
+    suite_id: int | None,
     root: str,
     start_task: str = "extract",
 ) -> DataFrame:
@@ -79,7 +79,8 @@ def daily_elt_run(
 
     Stages run in order and a failing stage stops the later ones. Checks never block
     publishing: the mart is published before the tests run, and the run fails only after
-    the test and suite results are stored. ``start_task`` resumes an interrupted run: the
+    the test and suite results are stored. ``suite_id`` may be None for the default suite; it is
+    looked up when the run comes to validating. ``start_task`` resumes an interrupted run: the
     stages before it are not repeated and their stored outputs (snapshot, raw table, mart,
     test results) are used instead.
     """
@@ -112,7 +113,8 @@ def daily_elt_run(
     LOG.info("validate")
     suite_ok = True
     try:
-        checks.quality_gate(spark, raw, checks.load_suite(suites, suite_id), run_id, f"{root}/quality")
+        chosen = checks.default_suite_id(suites) if suite_id is None else suite_id
+        checks.quality_gate(spark, raw, checks.load_suite(suites, chosen), run_id, f"{root}/quality")
     except (checks.ValidationFailed, SuiteError) as failed:
         LOG.warning("%s", failed)
         suite_ok = False
@@ -213,10 +215,9 @@ def daily_elt_run_job(spark: SparkSession, folder: str) -> DataFrame:
     pages = fp.read_pages(spark, folder)
     d = ingest.latest_good_run_date(pages)
     t = ingest.extract_finished_at(pages, d)
-    suites = expectation_suites(spark, folder)
     try:
-        return daily_elt_run(spark, pages, suites, model_tests(spark, folder), d, t,
-                             checks.default_suite_id(suites), work_path(spark, "elt", _key(folder)))
+        return daily_elt_run(spark, pages, expectation_suites(spark, folder), model_tests(spark, folder), d, t,
+                             None, work_path(spark, "elt", _key(folder)))
     except RunFailed as failed:
         LOG.warning("%s", failed)
         return failed.mart

@@ -2,8 +2,8 @@
 
 Pages are requested in *waves*: each open feed gets the next ``wave_pages`` page numbers,
 the requests are spread over tasks, and each task fetches its pages through a transport
-(HTTP by default). After a wave, a feed is finished at its first empty page, or stopped at
-its first failed request (which is recorded); feeds without either get another wave. Every
+(HTTP by default). After a wave, a feed is finished at its first empty page, or stopped at its
+first error: a failed request, or a page that is not a JSON array. Other feeds get another wave. Every
 response is appended to the run's response table, so a lost executor only repeats its own
 wave's pages, and nothing but one small row per feed reaches the driver between waves.
 """
@@ -11,6 +11,7 @@ wave's pages, and nothing but one small row per feed reaches the driver between
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import urllib.error
 import urllib.request
 import uuid
@@ -28,6 +29,10 @@ RESPONSE_SCHEMA = (
 )
 
 
+class FeedError(RuntimeError):
+    """A feed that gave an error before its first empty page; all responses were stored before."""
+
+
 class HttpTransport:
     """``GET <base_url>?page=<n>&per_page=<k>`` with a timeout; picklable for executors."""
 
@@ -45,26 +50,37 @@ class HttpTransport:
             return None, None, f"{type(e).__name__}: {e}"
 
 
+def _is_array(body: str | None) -> bool:
+    try:
+        return isinstance(json.loads(body or ""), list)
+    except ValueError:
+        return False
+
+
 def _fetcher(transport):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
             for feed_id, base_url, per_page, page in zip(b["feed_id"], b["base_url"], b["per_page"], b["page"]):
                 status, body, err = transport(base_url, int(page), int(per_page))
+                if err is None:
+                    err = None if status == 200 and _is_array(body) else f"status {status}" if status != 200 else "not a JSON array"
                 out.append((int(feed_id), int(page), status, body, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), err))
             yield pd.DataFrame(out, columns=["feed_id", "page", "http_status", "body", "fetched_at", "error"])
     return run
 
 
-def fetch_pages(spark: SparkSession, feeds: DataFrame, transport, root: str, wave_pages: int = 8) -> DataFrame:
+def fetch_pages(spark: SparkSession, feeds: DataFrame, transport, root: str, wave_pages: int = 8, keep_errors: bool = False) -> DataFrame:
     """Fetch every feed's pages until its first empty page; returns all responses recorded.
 
     ``feeds`` has ``feed_id``, ``base_url`` and ``per_page``. ``root`` is a fresh folder that
-    receives the responses of each wave.
+    receives the responses of each wave. An error before a feed's first empty page ends that feed
+    and raises :class:`FeedError` once the others are done; with ``keep_errors`` it is only recorded
+    in the column ``error``.
     """
     ship_package(spark)
     state = feeds.select("feed_id", "base_url", "per_page", F.lit(1).alias("next_page"))
-    waves = 0
+    waves, failed = 0, []
     while open_feeds := state.collect():
         reqs = spark.createDataFrame(open_feeds).select(
             "feed_id", "base_url", "per_page",
@@ -76,10 +92,13 @@ def fetch_pages(spark: SparkSession, feeds: DataFrame, transport, root: str, wav
         got = spark.read.parquet(wave_path)
         ends = got.groupBy("feed_id").agg(
             F.min(F.when(J.array_length("body") == 0, F.col("page"))).alias("end"),
-            F.min(F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.col("page"))).alias("err"),
+            F.min(F.when(F.col("error").isNotNull(), F.col("page"))).alias("err"),
         )
+        failed += [r.feed_id for r in ends.filter("err < coalesce(end, err + 1)").select("feed_id").collect()]
         state = spark.createDataFrame(open_feeds).join(ends, "feed_id", "left").filter(
             F.col("end").isNull() & F.col("err").isNull()
         ).select("feed_id", "base_url", "per_page", (F.col("next_page") + wave_pages).alias("next_page"))
         waves += 1
+    if failed and not keep_errors:
+        raise FeedError(f"feeds that ended with an error: {sorted(failed)}; their responses are in {root}")
     return spark.read.parquet(root).drop("wave") if waves else spark.createDataFrame([], RESPONSE_SCHEMA)
