@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.functions.text import norm_key, url_host
+from brewlake.functions.numeric import DECIMAL_PATTERN
+from brewlake.functions.text import is_non_blank, norm_key, url_host
 from brewlake.operators.geo import nearest_neighbours
 from brewlake.operators.graph import connected_components, star_edges
+from brewlake.operators.dedupe import latest_per_key
 from brewlake.plans import history, models
+from brewlake.schema import LOAD_TIME, RAW_PAYLOAD_COLUMNS
 from brewlake.sources.tables import raw_breweries
 
 
@@ -34,6 +37,36 @@ def near_duplicate_breweries(latest: DataFrame) -> DataFrame:
     )
 
 
+def merged_directory(latest: DataFrame) -> DataFrame:
+    """One record per brewery: ids with the same normalised name, city and region are merged.
+
+    Members rank by newest load, then smallest id. The first member's payload is kept, but a blank
+    phone or website is filled from the first member that has one, and coordinates that do not parse
+    from the first member where both do. ``merged_ids`` holds all members' ids in order. Rows without
+    an id are left out; rows without a name, city or region stand alone.
+
+    One aggregation with a map-side part does it all: ``min_by`` skips members without a rank.
+    """
+    keys = [F.coalesce(norm_key(c), F.lit("")) for c in ("name", "city", "state_province")]
+    alone = (keys[0] == "") | (keys[1] == "") | (keys[2] == "")
+    group = F.struct(*(F.when(~alone, k).alias(f"k{i}") for i, k in enumerate(keys)), F.when(alone, F.col("id")).alias("id"))
+    rank = F.struct((-F.unix_micros(LOAD_TIME)).alias("age"), F.col("id"))
+    located = F.col("longitude").rlike(DECIMAL_PATTERN) & F.col("latitude").rlike(DECIMAL_PATTERN)
+    filled = {c: F.min_by(c, F.when(is_non_blank(c), rank)) for c in ("phone", "website_url")}
+    merged = latest.filter(F.col("id").isNotNull()).groupBy(group.alias("brewery")).agg(
+        F.min_by(F.struct(*RAW_PAYLOAD_COLUMNS), rank).alias("first"),
+        F.min_by(F.struct("longitude", "latitude"), F.when(located, rank)).alias("place"),
+        *(c.alias(name) for name, c in filled.items()),
+        F.array_sort(F.collect_list("id")).alias("merged_ids"),
+    )
+    value = lambda c: (
+        F.coalesce(F.col(c), F.col("first")[c]) if c in filled
+        else F.when(F.col("place").isNotNull(), F.col("place")[c]).otherwise(F.col("first")[c]) if c in ("longitude", "latitude")
+        else F.col("first")[c]
+    )
+    return merged.select(*(value(c).alias(c) for c in RAW_PAYLOAD_COLUMNS), "merged_ids")
+
+
 def entity_clusters(latest: DataFrame) -> DataFrame:
     """Ids linked through a shared phone (7+ digits), website host, or name with city.
 
@@ -71,6 +104,12 @@ def _latest(spark: SparkSession, folder: str) -> DataFrame:
     return history.latest_per_brewery(raw_breweries(spark, folder))
 
 
+def merged_directory_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest row of every id in ``folder``, with look-alike ids merged into one record."""
+    newest = latest_per_key(raw_breweries(spark, folder), ["id"], [LOAD_TIME], history.PAYLOAD_NO_ID)
+    return merged_directory(newest)
+
+
 def near_duplicate_breweries_job(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_breweries(_latest(spark, folder))
 

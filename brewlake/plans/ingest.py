@@ -81,6 +81,33 @@ def load_raw(spark: SparkSession, payload: DataFrame, load_time: _dt.datetime, t
     return table.read(RAW_SCHEMA)
 
 
+REBUILT_SCHEMA = T.StructType([
+    T.StructField("run_date", T.DateType()), T.StructField("feed_id", T.LongType()),
+    T.StructField("source_run_date", T.DateType()), T.StructField("page", T.IntegerType()),
+    T.StructField("pos", T.IntegerType()), *RAW_SCHEMA.fields,
+])
+
+
+def rebuild_history(pages: DataFrame, table: VersionedTable) -> DataFrame:
+    """Rebuild the raw history: for each run date the complete directory as known on that day.
+
+    A feed whose run is bad or absent keeps the records of its last good run; a good run without
+    records clears them. Rows carry the run they come from (``source_run_date``) and, as load instant,
+    the start of their run date. The table is replaced as a whole once all is written.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    eff = fp.classified_effective(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        status = fp.run_status(eff).checkpoint()
+        found = snap.conform(fp.records_from(eff, status), keep=["feed_id", "run_date", "page", "pos"])
+        found = found.withColumnRenamed("run_date", "source_run_date")
+        rows = found.join(fp.runs_in_force(status), ["feed_id", "source_run_date"])
+        table.replace(enforce_nullability(rows.withColumn(LOAD_TIME, F.to_timestamp("run_date")), REBUILT_SCHEMA))
+    finally:
+        eff.unpersist()
+    return table.read(REBUILT_SCHEMA)
+
+
 def latest_good_run_date(pages: DataFrame) -> _dt.date | None:
     """The newest run date with at least one good feed run."""
     status = fp.run_status(fp.classify(fp.effective_pages(pages)))
@@ -169,6 +196,12 @@ def raw_history_append_job(spark: SparkSession, folder: str) -> DataFrame:
     return history.read()
 
 
+def rebuild_raw_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw history of every run date, rebuilt from all stored page responses."""
+    table = VersionedTable(spark, work_path(spark, "rebuilt_history", _folder_key(folder)))
+    return rebuild_history(fp.read_pages(spark, folder), table)
+
+
 def feed_run_page_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed run: requests, retried pages, end page, records, short pages, verdict and fetch span."""
     return fp.run_page_stats(fp.read_pages(spark, folder), feeds(spark, folder))

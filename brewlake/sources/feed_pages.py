@@ -281,6 +281,21 @@ def coverage_drift(pages: DataFrame) -> DataFrame:
     )
 
 
+def runs_in_force(status: DataFrame) -> DataFrame:
+    """For every run date and feed, the feed's newest good run up to then, as ``source_run_date``.
+
+    A bad or absent run leaves the run before it in force. There is one row per day on the driver.
+    """
+    days = sorted(r.run_date for r in status.select("run_date").distinct().collect())
+    following = F.lead("run_date").over(Window.partitionBy("feed_id").orderBy("run_date"))
+    runs = status.filter("good").select("feed_id", F.col("run_date").alias("source_run_date"), following.alias("next"))
+    covered = F.filter(
+        F.array(*map(F.lit, days)).cast("array<date>"),
+        lambda d: (d >= F.col("source_run_date")) & (F.col("next").isNull() | (d < F.col("next"))),
+    )
+    return runs.select("feed_id", "source_run_date", F.explode(covered).alias("run_date"))
+
+
 def snapshot_counts(recs: DataFrame) -> DataFrame:
     """Per run date: good runs, records, distinct ids, NULL ids and ids repeated in the snapshot."""
     per_id = recs.filter(F.col("id").isNotNull()).groupBy("run_date", "id").agg(F.count(F.lit(1)).alias("n"))
