@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping
 from heapq import heappop, heappush
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewlake.llm.shared import read_table
 
-#: Rows ranked together; a larger source is dealt over several such groups.
-GROUP_ROWS = 5_000
-SCHEDULE = "source string, first_block long, last_block long, slot long, blocks long, period long, places array<long>"
+#: Groups by id hash in which rows are counted, for each part of the output.
+GROUPS_PER_PART = 4
+SCHEDULE = "source long, first_block long, last_block long, slot long, blocks long, period long, places array<long>"
 
 
 def pfair_places(units: Mapping[str | None, int]) -> dict[str | None, list[int]]:
@@ -68,42 +71,97 @@ def smoothed_units(rows: Mapping[str | None, int], power: float = 0.5, total: in
     return {s: max(1, round(total * x / sum(sizes.values()))) for s, x in sizes.items()}
 
 
+def blocks_before(rows: list[tuple], slot: int) -> int:
+    """How many blocks of a source stand before ``slot``; ``rows`` are its rows of ``SCHEDULE``."""
+    done = 0
+    for _, first, last, begin, blocks, period, places in rows:
+        if begin < slot:
+            turns, rest = divmod(slot - begin, period)
+            done += min(last - first + 1, turns * blocks + bisect_left(places, rest))
+    return done
+
+
+def _cuts(narrow: DataFrame, counts: list[int], ranks: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The draws that split each source at the given ``ranks``, and how many of its rows are drawn before.
+
+    ``narrow`` has ``source`` and ``draw``. Rows are counted in groups by ``draw``; only those in a group
+    with a cut are then put in order.
+    """
+    group = F.floor((F.col("draw") / 2.0**64 + 0.5) * groups).cast("long")
+    narrow = narrow.select("source", "draw", F.least(group, F.lit(groups - 1)).alias("group"))
+    sizes = np.zeros((len(counts), groups), np.int64)
+    for r in narrow.groupBy("source", "group").agg(F.count("*").alias("n")).toLocalIterator():
+        sizes[r.source, r.group] = r.n
+    ends = sizes.cumsum(axis=1)
+    wanted = []
+    for s, n in enumerate(counts):
+        for k in np.flatnonzero(ranks[s] < n):
+            g = int(np.searchsorted(ends[s], ranks[s, k], "right"))
+            wanted.append((s, g, int(k), int(ends[s, g] - sizes[s, g]), int(ranks[s, k])))
+    draws, before = np.full(ranks.shape, np.iinfo(np.int64).max), np.tile(np.array(counts)[:, None], ranks.shape[1])
+    cuts = F.broadcast(narrow.sparkSession.createDataFrame(wanted, "source long, group long, cut long, before long, rank long"))
+    held = narrow.join(F.broadcast(cuts.select("source", "group").distinct()), ["source", "group"], "left_semi")
+    order = Window.partitionBy("source", "group").orderBy("draw")
+    held = held.withColumn("place", F.row_number().over(order) - 1).withColumn("smaller", F.rank().over(order) - 1)
+    held = held.join(cuts, ["source", "group"]).filter(F.col("before") + F.col("place") == F.col("rank"))
+    for r in held.select("source", "cut", "draw", (F.col("before") + F.col("smaller")).alias("n")).toLocalIterator():
+        draws[r.source, r.cut], before[r.source, r.cut] = r.draw, r.n
+    return draws, before
+
+
 def mix_sources(docs: DataFrame, units: Mapping[str | None, int] | None = None, block_rows: int = 16) -> DataFrame:
     """Order all rows so that the sources follow their target weights from the start.
 
     ``units`` gives each source's weight as a whole number; a source it doesn't name gets one unit,
-    and without it weights follow ``smoothed_units``. The rows of a source are dealt by a hash of
-    their id into blocks of ``block_rows``. Returns all rows and columns of ``docs``, sorted, with
-    ``mix_position``: unique and rising, with gaps after blocks that are not full. It replaces a
-    column of that name. NULL counts as a source of its own. The driver holds one row for each
-    source and its places in a period, which suits some hundreds of sources.
+    and without it weights follow ``smoothed_units``. The rows of a source are drawn in order of a hash
+    of their id, in blocks of ``block_rows``. Returns all rows and columns of ``docs``, sorted, with
+    ``mix_position``: unique and rising, with gaps after blocks that are not full. It replaces a column of
+    that name. NULL counts as a source of its own. Rows that share source and id stay together; should
+    the output be split there, they may stand a little out of order, still with positions of their own.
+
+    Whole rows are shuffled once, straight to their part of the output: the ids alone tell where each part
+    begins in each source. The driver holds some numbers for each source and part, which suits some hundreds
+    of sources.
     """
     spark = docs.sparkSession
     data = [c for c in docs.columns if c.lower() != "mix_position"]
-    counts = {r.source: r.n for r in docs.groupBy(F.col("source").cast("string")).agg(F.count("*").alias("n")).collect()}
-    weights = smoothed_units(counts) if units is None else {s: units.get(s, 1) for s in counts}
-    plan = spark.createDataFrame(schedule({s: -(-n // block_rows) for s, n in counts.items()}, weights), SCHEDULE)
-    groups = -(-max(counts.values(), default=1) // GROUP_ROWS)
-
+    name = F.col("source").cast("string")
+    found = docs.groupBy(name.alias("source")).agg(F.count("*").alias("n")).orderBy("source").collect()
+    names, counts = [r.source for r in found], [r.n for r in found]
+    units = smoothed_units(dict(zip(names, counts))) if units is None else {s: units.get(s, 1) for s in names}
+    plan = schedule({i: -(-n // block_rows) for i, n in enumerate(counts)}, {i: units[s] for i, s in enumerate(names)})
+    slots = sum(-(-n // block_rows) for n in counts)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    own = [[row for row in plan if row[0] == i] for i in range(len(names))]
+    ranks = np.array([[blocks_before(rows, slots * k // parts) * block_rows for k in range(1, parts)] for rows in own], np.int64)
+
+    numbered = F.broadcast(spark.createDataFrame([(s, i) for i, s in enumerate(names)], "name string, source long"))
     row = F.struct(*(F.col(c) for c in data)).alias("row")
-    dealt = docs.select(F.col("source").cast("string").alias("source"), F.xxhash64("doc_id", F.lit("mix")).alias("draw"), row)
-    dealt = dealt.withColumn("group", F.pmod("draw", F.lit(groups)))
-    before = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = dealt.groupBy("source", "group").agg(F.count("*").alias("n")).select(
-        F.col("source").alias("s"), F.col("group").alias("g"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")
-    )
-    within = Window.partitionBy("source", "group").orderBy("draw", "row.doc_id")
-    ranked = dealt.withColumn("rank", F.row_number().over(within) - 1).join(
-        sizes, F.col("source").eqNullSafe(F.col("s")) & (F.col("group") == F.col("g"))
-    ).select("source", "row", (F.col("before") + F.col("rank")).alias("rank"))
+    dealt = docs.select(name.alias("of"), F.xxhash64("doc_id", F.lit("mix")).alias("draw"), row)
+    dealt = dealt.join(numbered, F.col("of").eqNullSafe(F.col("name"))).select("source", "draw", "row")
+    draws, before = _cuts(dealt.select("source", "draw"), counts, ranks.reshape(len(names), parts - 1), GROUPS_PER_PART * parts)
+
+    @F.pandas_udf("part int, start long")
+    def place(source: pd.Series, draw: pd.Series) -> pd.DataFrame:
+        part, start = np.zeros(len(draw), np.int32), np.zeros(len(draw), np.int64)
+        for s in source.unique():
+            at = (source == s).to_numpy()
+            part[at] = np.searchsorted(draws[s], draw[at], "right")
+            start[at] = np.append(0, before[s])[part[at]]
+        return pd.DataFrame({"part": part, "start": start})
+
+    dealt = dealt.withColumn("to", place("source", "draw")).select("source", "draw", "row", "to.part", "to.start")
+    within = Window.partitionBy("part", "source").orderBy("draw")
+    ranked = dealt.repartitionById(parts, F.col("part")).withColumn("rank", F.col("start") + F.row_number().over(within) - 1)
     block = F.floor(F.col("rank") / block_rows)
     at = block - F.col("p.first_block")
     slot = F.col("p.slot") + F.floor(at / F.col("p.blocks")) * F.col("p.period") + F.get("p.places", (at % F.col("p.blocks")).cast("int"))
     placed = ranked.join(
-        F.broadcast(plan).alias("p"),
-        ranked["source"].eqNullSafe(F.col("p.source")) & block.between(F.col("p.first_block"), F.col("p.last_block")),
+        F.broadcast(spark.createDataFrame(plan, SCHEDULE)).alias("p"),
+        (ranked["source"] == F.col("p.source")) & block.between(F.col("p.first_block"), F.col("p.last_block")),
     )
-    return placed.select("row.*", (slot * block_rows + F.col("rank") % block_rows).cast("long").alias("mix_position")).orderBy("mix_position")
+    position = (slot * block_rows + F.col("rank") % block_rows).cast("long").alias("mix_position")
+    return placed.select("row.*", position).sortWithinPartitions("mix_position")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

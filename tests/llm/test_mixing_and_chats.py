@@ -17,8 +17,7 @@ def test_every_source_stays_within_a_block_of_its_share():
             assert abs(sum(x < slot for x in places[source]) - slot * u / 15) < 1
 
 
-def test_mixing_keeps_all_rows_in_order(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "GROUP_ROWS", 50)
+def test_mixing_keeps_all_rows_in_order(spark):
     sizes = {"big": 400, "small": 40, None: 9}
     rows = [(i, None if i % 7 == 0 else f"t{i}", s, 1) for s, n in sizes.items() for i in range(n)]
     docs = spark.createDataFrame([*rows, (0, None, "big", 1), (None, "x", "big", 1)], "doc_id long, text string, source string, mix_position int")
@@ -32,6 +31,33 @@ def test_mixing_keeps_all_rows_in_order(spark, monkeypatch):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_equals_the_schedule_applied_in_memory(spark):
+    sizes = {None: 1, "a": 903, "b": 77, "c": 16}
+    docs = spark.createDataFrame([(1000 * k + i, s) for k, (s, n) in enumerate(sizes.items()) for i in range(n)], "doc_id long, source string")
+    units = {"a": 3, "b": 2, "c": 2, None: 1}
+    draws = {r.doc_id: r.h for r in docs.selectExpr("doc_id", "xxhash64(doc_id, 'mix') AS h").collect()}
+    left = {s: sorted((d for d in draws if list(sizes)[d // 1000] == s), key=draws.get) for s in sizes}
+    order = []  # each slot's source, by the schedule's definition: released blocks, earliest deadline first
+    blocks = {s: -(-n // 8) for s, n in sizes.items()}
+    while blocks:
+        period = sum(units[s] for s in blocks)
+        done, slot = dict.fromkeys(blocks, 0), 0
+        while all(done[s] < n for s, n in blocks.items()):
+            ready = [s for s in blocks if done[s] * period // units[s] <= slot]
+            nth = list(blocks).index
+            s = min(ready, key=lambda s: (-(-(done[s] + 1) * period // units[s]), nth(s)))
+            order.append(s)
+            done[s] += 1
+            slot += 1
+        blocks = {s: n - done[s] for s, n in blocks.items() if n > done[s]}
+    want = []
+    for s in order:
+        want += left[s][:8]
+        del left[s][:8]
+    got = mixing.mix_sources(docs.repartition(7), units, block_rows=8).collect()
+    assert [r.doc_id for r in got] == want
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
