@@ -88,14 +88,16 @@ def fit(bucket: np.ndarray, first: np.ndarray, grade: np.ndarray, grades: int, r
     return OrdinalModel(w.astype(np.float32), lowest + np.concatenate([[0.0], np.cumsum(np.exp(gaps))]))
 
 
-def learn(rated: DataFrame, grades: int, most_texts: int = 8000) -> OrdinalModel:
-    """Fit on about ``most_texts`` rows of ``rated`` (``doc_id``, ``text``, ``grade`` from 0), drawn by a hash of the id.
+def learn(docs: DataFrame, ratings: DataFrame, grades: int, most_texts: int = 8000) -> OrdinalModel:
+    """Fit on the texts of about ``most_texts`` rows of ``ratings`` (``doc_id``, ``grade`` from 0), drawn by a hash of the id.
 
-    Rows with a NULL in any of them are not used. Texts become feature buckets on the executors.
+    ``docs`` has ``doc_id`` and ``text``. Rows with a NULL in any of these are not used. Only the drawn ratings
+    are sent to the texts, which become feature buckets on the executors.
     """
-    rows = rated.select("doc_id", "text", F.col("grade").cast("long")).dropna()
+    rows = ratings.select("doc_id", F.col("grade").cast("long")).dropna()
     draw = F.pmod(F.xxhash64("doc_id", F.lit("ratings")), F.lit(1_000_000)) / 1e6
-    sample = rows.filter(draw < most_texts / max(1, rows.count()))
+    drawn = rows.filter(draw < most_texts / max(1, rows.count()))
+    sample = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
 
     def bucketed(part: pa.RecordBatch) -> pa.Table:
         bucket, first = features(part["text"])
@@ -133,5 +135,4 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document: 0 toxic, 1 poor, 2 good; selected are those likely good."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
-    rated = docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id").select("doc_id", "text", "grade")
-    return grade_texts(docs, learn(rated, grades=3), least=2)
+    return grade_texts(docs, learn(docs, labels.select("doc_id", grade.alias("grade")), grades=3), least=2)

@@ -147,7 +147,8 @@ def test_grades_in_order(spark):
     words = [f"w{i}" for i in range(200)]
     mark = {0: ["awful", "worst"], 1: ["dull"], 2: ["fine", "clear"]}
     rows = [(i, " ".join(rng.choices(words, k=40) + mark[i % 3]), i % 3) for i in range(600)]
-    model = graded_quality.learn(spark.createDataFrame(rows[:450], "doc_id long, text string, grade int"), grades=3)
+    rated = spark.createDataFrame(rows[:450], "doc_id long, text string, grade int")
+    model = graded_quality.learn(rated.drop("grade"), rated.drop("text"), grades=3)
     assert (np.diff(model.thresholds) > 0).all()
     got = graded_quality.grade_texts(docs_of(spark, [r[:2] for r in rows[450:]]), model, least=2).collect()
     assert sum(round(r.expected_grade) == r.doc_id % 3 for r in got) >= 140
