@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brewlake.llm.shared import broadcast_if_small, map_slices, read_table, stored
+from brewlake.llm.shared import broadcast_if_small, map_slices, read_table, slices, stored
 from brewlake.llm.words import mix, run_hashes, shingles, words_of
 from brewlake.operators.graph import connected_components
 
@@ -204,8 +204,10 @@ def _groups(docs: DataFrame, sets: DataFrame, order, words: int, percent: int) -
     each other there. Then only sets that share enough with *other* groups are left; in each of
     their blocks everything outside the largest group is compared with all of the block.
     """
-    copies = sets.groupBy("set_id").agg(F.count("*").alias("copies"))
-    members = _block_members(sets.withColumn("known", F.col("set_id")), copies, "candidates")
+    facts = stored(sets.filter("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("least_shared").alias("least_shared")
+    ), "set-facts")
+    members = _block_members(sets, "set_id", facts, "candidates")
 
     def named(part: pa.RecordBatch) -> pa.Table:
         return pa.table({"set_id": ngram_sets(part["text"], words)[3], "text": part["text"]})
@@ -218,7 +220,10 @@ def _groups(docs: DataFrame, sets: DataFrame, order, words: int, percent: int) -
         _, of, count = np.unique(block["known"].to_numpy(), return_inverse=True, return_counts=True)
         block = block.take(np.argsort(count[of], kind="stable"))  # the largest group last: it is only looked up in
         known = block["known"].to_numpy()
-        value, _, first, name = ngram_sets(block["text"].combine_chunks(), words)
+        parts = [ngram_sets(part["text"], words) for batch in block.to_batches() for part in slices(batch, "text")]
+        value, name = np.concatenate([p[0] for p in parts]), np.concatenate([p[3] for p in parts])
+        first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[2]) for p in parts]))])
+        del parts
         component = link_block(value, first, order.value.rank(value), known, percent)
         leaders = np.unique(known, return_index=True)[1]
         moved = leaders[component[leaders] != leaders]
@@ -238,7 +243,7 @@ def _groups(docs: DataFrame, sets: DataFrame, order, words: int, percent: int) -
         "set_id", F.coalesce("component", "set_id").alias("known")
     )
     known = broadcast_if_small(stored(known, "known-groups"))
-    members = _block_members(sets.join(known, "set_id"), copies, "other-candidates").join(known, "set_id")
+    members = _block_members(sets.join(known, "set_id"), "known", facts, "other-candidates").join(known, "set_id")
     largest = members.groupBy("block", "known").agg(F.sum("n_shingles").alias("n")).groupBy("block").agg(
         F.max_by("known", F.struct("n", "known")).alias("largest"), F.count("*").alias("groups")
     ).filter("groups > 1")
@@ -247,19 +252,20 @@ def _groups(docs: DataFrame, sets: DataFrame, order, words: int, percent: int) -
     return connected_components(groups.select(F.col("id").alias("src"), F.col("component").alias("dst")).union(rest))
 
 
-def _block_members(sets: DataFrame, copies: DataFrame, name: str) -> DataFrame:
+def _block_members(sets: DataFrame, known: str, facts: DataFrame, name: str) -> DataFrame:
     """Sets by the blocks they meet in: ``block``, ``set_id``, ``n_shingles`` and ``n``, n-grams shared.
 
-    A block holds the sets that share an n-gram with the same smallest group (``known``). Sets that
-    share too few n-grams with other groups to be similar to any of them are left out.
+    A block holds the sets that share an n-gram with the same smallest group (column ``known``). Sets
+    that share too few n-grams with other groups to be similar to any of them are left out. The n-grams
+    are shuffled once, with nothing but their set and group; what else is known of a set joins later.
     """
-    meeting = sets.select("set_id", "known", "n_shingles", "least_shared", F.explode("beginning").alias("ngram"))
-    shared = meeting.groupBy("ngram").agg(F.min("known").alias("block"), F.max("known").alias("other"))
-    members = meeting.drop("known").join(shared.filter("block < other").drop("other"), "ngram")
-    members = stored(members.groupBy("block", "set_id", "n_shingles", "least_shared").agg(F.count("*").alias("n")), "met")
-    enough = members.groupBy("set_id", "least_shared").agg(F.sum("n").alias("n")).join(copies, "set_id")
-    enough = enough.filter("n >= least_shared * copies").select("set_id")
-    return stored(members.join(enough, "set_id").select("block", "set_id", "n_shingles", "n"), name)
+    meeting = sets.select(*{"set_id": 0, known: 0}, F.explode("beginning").alias("ngram"))
+    same = Window.partitionBy("ngram")
+    members = meeting.select("set_id", F.min(known).over(same).alias("block"), F.max(known).over(same).alias("other"))
+    members = members.filter("block < other")
+    members = stored(members.groupBy("block", "set_id").agg(F.count("*").alias("n")), "met")
+    enough = members.groupBy("set_id").agg(F.sum("n").alias("all")).join(facts, "set_id").filter("all >= least_shared * copies")
+    return stored(members.join(enough.select("set_id", "n_shingles"), "set_id").select("block", "set_id", "n_shingles", "n"), name)
 
 
 def _cells(members: DataFrame, percent: int) -> DataFrame:
