@@ -18,47 +18,59 @@ from brewlake.llm.template_leaks import find_leaks
 from brewlake.llm.trie_join import near_duplicates
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, which tells rows apart that repeat an id or have none."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a column that tells rows apart that repeat an id or have none; returns its name too."""
+    key = unused(docs, "row_key")
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter and those in no language that the labels cover."""
-    judged = docs.withColumn("judged", predict(docs, learn(docs)))
-    return judged.filter("NOT judged.rejected").select(*docs.columns)
+    """Drop documents without a letter (NULL texts too) and those in no language that the labels cover."""
+    judged = unused(docs, "judged")
+    return docs.withColumn(judged, predict(docs, learn(docs))).filter(~F.col(judged)["rejected"]).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one of each repeated row."""
-    keyed = with_row_key(docs)
-    groups = stored(near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")), "groups")
-    copies = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row_key")).distinct()
-    kept = keyed.join(broadcast_if_small(copies), "row_key", "left_anti")
-    repeated = groups.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("row_key")).count().filter("count > 1")
-    repeated = stored(repeated.select("row_key"), "repeated-rows")
+    """Keep one document of each group of near copies, and one of each repeated row.
+
+    Texts without a word (NULL texts too) are no copies of each other; they stay.
+    """
+    keyed, key = with_row_key(docs)
+    groups = stored(near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")), "groups")
+    copies = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(key)).distinct()
+    kept = keyed.join(broadcast_if_small(copies), key, "left_anti")
+    repeated = groups.filter("doc_id = component_id").groupBy(F.col("doc_id").alias(key)).count().filter("count > 1")
+    repeated = stored(repeated.select(key), "repeated-rows")
     if not repeated.isEmpty():
         repeated = broadcast_if_small(repeated)
-        once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
-        kept = kept.join(repeated, "row_key", "left_anti").unionByName(once)
+        once = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+        kept = kept.join(repeated, key, "left_anti").unionByName(once)
     return kept.select(*docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also one with other numbers, names or units."""
-    keyed = with_row_key(docs)
-    leaks = find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
-    leaks = stored(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "leaks")
-    return keyed.join(broadcast_if_small(leaks), "row_key", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item, also one with other numbers, names or units. NULL texts stay."""
+    keyed, key = with_row_key(docs)
+    leaks = find_leaks(keyed.select(F.col(key).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    leaks = stored(leaks.select(F.col("doc_id").alias(key)).distinct(), "leaks")
+    return keyed.join(broadcast_if_small(leaks), key, "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by its kind; ``n_chars`` follows the new text."""
+    """Replace personal data by its kind; ``n_chars`` follows the new text. NULL texts stay NULL."""
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Interleave the sources by their target weights; adds ``mix_position``."""
+    """Interleave the sources by their target weights; adds ``mix_position``, or replaces it."""
     return mix_sources(docs)
 
 
