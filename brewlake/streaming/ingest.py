@@ -1,136 +1,60 @@
-"""Streaming page ingestion: emit a feed run's records once the run is decided.
+"""Streaming page ingestion: land each run date's records anew whenever pages of it arrive.
 
-Pages arrive in fetch order and a retry may arrive after later pages, so a run can only be
-judged once all pages below its first empty page are present. The stream classifies every
-page with JVM expressions (statelessly), then keeps each open run's pages in Spark's state
-store, grouped by ``(feed_id, run_date)``:
+A retry may arrive long after the rest of its run, so no clock ever closes a run. Each micro-batch stores
+its pages, by run date, and then judges the runs of the dates it touched over *all* their pages, with the
+same rules as the batch ingestion. Their snapshots, records and quarantined pages are replaced as a whole.
 
-* when the run becomes good, its effective pages are emitted once and only a small
-  tombstone stays, so later fetches of the run are ignored;
-* when the event-time watermark passes the run's last fetch plus a grace period without
-  the run becoming good, the run is emitted as bad (for the quarantine) and dropped.
-
-Only failed requests are retried, so a good page is never superseded and an emitted run
-never changes. Records are then exploded from the emitted pages with JVM expressions and
-written per micro-batch to a table keyed by batch; a replayed batch replaces its own
-folder, and the checkpoint makes restarts resume without emitting a run twice.
+So the result always equals a batch ingestion of the pages so far. A replayed micro-batch replaces its own
+pages and changes nothing else. Bodies lie in storage, and the stream keeps no state but its progress.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from brewlake.functions import jsontext as J
-from brewlake.session import ship_package
+from brewlake.plans.ingest import extract
 from brewlake.sources import feed_pages as fp
 from brewlake.sources.store import PartitionedTable
 
-OUT_SCHEMA = "feed_id long, run_date date, kind string, page int, body string"
-STATE_SCHEMA = "pages string, emitted boolean, last_fetch_ms long"
-
-
-def _decide(key, frames: Iterator[pd.DataFrame], state, grace_ms: int):
-    feed_id, run_date = key
-    if state.hasTimedOut:
-        pages, emitted, _ = state.get
-        state.remove()
-        if not emitted:
-            yield pd.DataFrame({"feed_id": [feed_id], "run_date": [run_date], "kind": ["bad"], "page": [None], "body": [None]})
-        return
-    if state.exists:
-        stored, emitted, last_ms = state.get
-    else:
-        stored, emitted, last_ms = "[]", False, 0
-    new = pd.concat(list(frames), ignore_index=True)
-    if len(new):
-        last_ms = max(last_ms, int(new["fetched_ms"].max()))
-    if emitted:
-        state.update(("[]", True, last_ms))
-        state.setTimeoutTimestamp(last_ms + grace_ms)
-        return
-    rows = pd.concat([pd.DataFrame(json.loads(stored)), new[["page_id", "page", "fetched_ms", "is_empty", "ok", "body"]]],
-                     ignore_index=True) if stored != "[]" else new[["page_id", "page", "fetched_ms", "is_empty", "ok", "body"]]
-    eff = rows.sort_values(["fetched_ms", "page_id"]).drop_duplicates("page", keep="last")
-    empties = eff.loc[eff["is_empty"], "page"]
-    good = False
-    if len(empties):
-        end = int(empties.min())
-        below = eff[(eff["page"] >= 1) & (eff["page"] < end)]
-        good = len(below) == end - 1 and bool(below["ok"].all())
-    if good:
-        state.update(("[]", True, last_ms))
-        state.setTimeoutTimestamp(last_ms + grace_ms)
-        yield pd.DataFrame({
-            "feed_id": feed_id, "run_date": run_date, "kind": "page",
-            "page": below["page"].astype("int32").values, "body": below["body"].values,
-        })
-        return
-    state.update((rows.to_json(orient="records"), False, last_ms))
-    state.setTimeoutTimestamp(last_ms + grace_ms)
+RECORD_SCHEMA = "feed_id long, run_date date, page int, pos int, record string, id string"
 
 
-def decided_runs(pages: DataFrame, grace: str = "1 hour", grace_ms: int = 3_600_000) -> DataFrame:
-    """Stream of decided runs: ``kind='page'`` rows of good runs, one ``kind='bad'`` row per bad run."""
-    c = fp.classify(pages)
-    slim = c.select(
-        "feed_id", "run_date", "page_id", "page", "fetched_at",
-        F.unix_millis("fetched_at").alias("fetched_ms"), "is_empty",
-        F.col("reason").isNull().alias("ok"), "body",
-    ).withWatermark("fetched_at", grace)
+def _pages_table(spark: SparkSession, out_root: str) -> PartitionedTable:
+    """Arrived pages, in one part for each run date and micro-batch (``<date>_<batch>``)."""
+    return PartitionedTable(spark, f"{out_root}/pages", "arrival")
 
-    def fn(key, frames, state):
-        yield from _decide(key, frames, state, grace_ms)
 
-    return slim.groupBy("feed_id", "run_date").applyInPandasWithState(
-        fn, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def records_of(decided: DataFrame) -> DataFrame:
-    """Snapshot records of the emitted pages (same columns as the batch ingestion)."""
-    pages = decided.filter(F.col("kind") == "page")
-    out = pages.select("feed_id", "run_date", "page", F.posexplode(J.elements("body")).alias("pos", "record"))
-    return out.select("feed_id", "run_date", "page", F.col("pos").cast("int").alias("pos"), "record",
-                      J.record_id("record").alias("id"))
+def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str) -> None:
+    """Store the pages of one micro-batch and land the run dates they belong to."""
+    pages = _pages_table(spark, out_root)
+    arrival = F.concat_ws("_", F.col("run_date").cast("string"), F.lit(str(batch_id)))
+    dates = {part.split("_")[0] for part in pages.write_all(batch.withColumn("arrival", arrival))}
+    if not dates:
+        return
+    touched = pages.read([part for part in pages.manifest() if part.split("_")[0] in dates]).drop("arrival")
+    found = extract(touched, f"{out_root}/snapshots", f"{out_root}/quarantine")
+    PartitionedTable(spark, f"{out_root}/records", "run_date").write_all(found, replace=sorted(dates))
 
 
 def start(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str, files_per_batch: int = 1):
     """Run the ingestion stream over every file available now; returns the finished query.
 
-    ``out_root`` receives a records table and a quarantine table, both keyed by micro-batch.
-    Rerunning with the same checkpoint only processes new files.
+    ``out_root`` receives the arrived pages, a snapshot folder for each run date, the records and the
+    quarantined pages. Rerunning with the same checkpoint only processes new files.
     """
-    ship_package(spark)
-    stream = (spark.readStream.schema(fp.PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
-    decided = decided_runs(stream)
-
-    records_table = PartitionedTable(spark, f"{out_root}/records", "batch_id")
-    bad_table = PartitionedTable(spark, f"{out_root}/quarantine", "batch_id")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch replaces its own partition, so its rows are stored exactly once.
-        batch.persist()
-        try:
-            tag = F.lit(batch_id).cast("long").alias("batch_id")
-            records_table.replace_partition(str(batch_id), records_of(batch).select("*", tag))
-            bad = batch.filter(F.col("kind") == "bad").select("feed_id", "run_date", tag)
-            bad_table.replace_partition(str(batch_id), bad)
-        finally:
-            batch.unpersist()
-
-    q = decided.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return q
+    stream = spark.readStream.schema(fp.PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, batch_id: land_batch(spark, batch, batch_id, out_root))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return query
 
 
 def read_records(spark: SparkSession, out_root: str) -> DataFrame:
-    """All records the stream has landed."""
-    df = PartitionedTable(spark, f"{out_root}/records", "batch_id").read()
-    return df.select("feed_id", "run_date", "page", "pos", "record", "id")
+    """The records of all runs that are good by the pages so far."""
+    table = PartitionedTable(spark, f"{out_root}/records", "run_date")
+    if not table.manifest():
+        return spark.createDataFrame([], RECORD_SCHEMA)
+    return table.read().select("feed_id", "run_date", "page", "pos", "record", "id")
