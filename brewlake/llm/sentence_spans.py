@@ -8,11 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm.shared import broadcast_if_small, map_slices, read_table, stored
+from brewlake.llm.shared import map_slices, read_table, stored
 from brewlake.llm.words import Words, mix, run_hashes, words_of
 
 ENDS = np.isin(np.arange(256), list(b".!?"))
-RUNS = "doc_id long, text_key long, place int, span long"
 
 
 def sentences(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -34,38 +33,20 @@ def sentences(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarra
     return words, np.append(start, n), words.start[start] - offset[text], np.searchsorted(text, np.arange(len(texts) + 1))
 
 
-def run_starts(words: Words, size: int) -> np.ndarray:
-    """Where runs of ``size`` words begin that lie within one text."""
-    start = np.arange(max(0, len(words.hash) - size + 1))
-    return start[words.text[start] == words.text[start + size - 1]]
+def spans(words: Words, sentence: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sliding spans of all texts: where they begin and end among the words, and their hashes.
 
-
-def runs_table(part: pa.RecordBatch, words: Words, start: np.ndarray, size: int) -> pa.Table:
-    text = words.text[start]
-    return pa.table({
-        "doc_id": part["doc_id"].take(pa.array(text)), "text_key": part["text_key"].take(pa.array(text)),
-        "place": pa.array(start - words.first[text], pa.int32()), "span": run_hashes(words.hash, start, start + size).view(np.int64),
-    })
-
-
-def anchors(part: pa.RecordBatch, least_words: int) -> pa.Table:
-    """Of every ``least_words`` words in a row, the run of half that length with the smallest hash.
-
-    Equal passages of ``least_words`` words have the same anchor, wherever they stand.
+    From each sentence on, and back from each sentence, a span takes in the next sentences, the last of
+    them only as far as it takes to reach ``least_words`` words. A sentence of that length is a span itself.
     """
-    words, size = words_of(part["text"]), (least_words + 1) // 2
-    start = run_starts(words, least_words)
-    if len(start):
-        every = np.arange(len(words.hash) - size + 1)
-        spans = np.lib.stride_tricks.sliding_window_view(run_hashes(words.hash, every, every + size), least_words - size + 1)
-        start = np.unique(start + spans.argmin(axis=1)[start])
-    return runs_table(part, words, start, size)
-
-
-def listed(places: pa.Array, words: Words) -> np.ndarray:
-    """The words at the places listed for each text."""
-    counts = pc.fill_null(pc.list_value_length(places), 0).to_numpy(zero_copy_only=False)
-    return np.repeat(words.first[:-1], counts) + places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    start, end = sentence[:-1], sentence[1:]
+    text = words.text[start]
+    on, back = np.maximum(end, start + least_words), np.minimum(start, end - least_words)
+    fits = on <= words.first[text + 1]
+    reaches = (back >= words.first[text]) & (back < start)
+    begin, stop = np.concatenate([start[fits], back[reaches]]), np.concatenate([on[fits], end[reaches]])
+    order = np.argsort(begin, kind="stable")
+    return begin[order], stop[order], run_hashes(words.hash, begin[order], stop[order])
 
 
 def within(n: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -73,62 +54,45 @@ def within(n: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(start, minlength=n + 1) - np.bincount(end, minlength=n + 1))[:n] > 0
 
 
-def runs_at_anchors(part: pa.RecordBatch, least_words: int) -> pa.Table:
-    """All runs of ``least_words`` words that hold one of the anchors at ``places``."""
-    words = words_of(part["text"])
-    at = listed(part["places"], words)
-    near = within(len(words.hash), np.maximum(at - least_words // 2, 0), at + 1)
-    start = run_starts(words, least_words)
-    return runs_table(part, words, start[near[start]], least_words)
-
-
-def repeated_words(words: Words, sentence: np.ndarray, copied: np.ndarray, least_words: int) -> np.ndarray:
-    """Which words lie in a run that begins at ``copied``, or in one that an earlier sentence of the text holds."""
-    found = within(len(words.hash), copied, copied + least_words)
-    start = run_starts(words, least_words)
-    key = mix(run_hashes(words.hash, start, start + least_words) + words.text[start].astype(np.uint64))
-    _, first, group = np.unique(key, return_index=True, return_inverse=True)
-    back = start - start[first[group]]
-    begin = np.repeat(sentence[:-1], np.diff(sentence))
-    for k in range(least_words):
-        word = start[back > 0] + k
-        found[word[word - back[back > 0] < begin[word]]] = True
-    return found
+def of_text(text: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """Spans as they are told apart within a batch: those of different texts differ."""
+    return mix(span + mix(text.astype(np.uint64) + np.uint64(1)))
 
 
 def remove_repeated_spans(docs: DataFrame, least_words: int = 25) -> DataFrame:
-    """Remove sentences that lie in a passage of ``least_words`` words or more seen before.
+    """Remove sentences that lie in a passage seen before.
 
-    A passage may begin and end within sentences: all runs of ``least_words`` words (in lower case, white
-    space ignored) that documents share are found. The run in the document with the smallest ``doc_id``,
-    and there the first one, stays. A sentence goes if all its words lie in other copies, or at least half
-    of ``least_words``; so what stays of a copy is shorter than ``least_words``, and a sentence that only
-    begins or ends like another is kept.
+    Passages are found by the sliding spans of their sentences (see ``spans``), with words in lower case and
+    white space ignored. The span in the document with the smallest ``doc_id`` stays, and there the first
+    one; all others are copies. A sentence goes if all its words lie in copies, so no text is lost. A
+    passage may begin and end within sentences: those that it covers in part stay, and the others all go if
+    it has twice ``least_words`` words.
 
     Returns ``doc_id``, the remaining ``text``, ``n_sentences`` before and ``removed``, the numbers
     of the sentences that went, for each row. Rows with a NULL id are neither searched nor changed;
     rows that repeat an id don't count as copies of each other. A NULL text stays NULL.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-
-    def shared(runs: DataFrame) -> DataFrame:
-        owners = runs.groupBy("span").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other")).filter("owner < other")
-        return runs.join(broadcast_if_small(stored(owners.select("span", "owner"), "repeated-spans")), "span")
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
 
-    def places(runs: DataFrame) -> DataFrame:
-        return runs.groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"))
+    def found(part: pa.RecordBatch) -> pa.Table:
+        words, sentence, _, _ = sentences(part["text"])
+        begin, _, span = spans(words, sentence, least_words)
+        return pa.table({"span": span.view(np.int64), "doc_id": part["doc_id"].take(pa.array(words.text[begin]))})
 
-    searched = rows.filter("doc_id IS NOT NULL")
-    held = places(shared(stored(map_slices(searched, lambda part: anchors(part, least_words), RUNS), "anchors")))
-    near = searched.join(held, ["doc_id", "text_key"])
-    runs = stored(map_slices(near, lambda part: runs_at_anchors(part, least_words), RUNS), "word-runs")
-    copied = places(shared(runs).filter("doc_id > owner"))
+    held = stored(map_slices(rows.filter("doc_id IS NOT NULL"), found, "span long, doc_id long"), "sentence-spans")
+    shared = held.groupBy("span").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).filter("owner < last")
+    copies = held.join(shared, "span").filter("doc_id > owner").groupBy("doc_id").agg(F.collect_set("span").alias("copies"))
 
     def cut(part: pa.RecordBatch) -> pa.Table:
-        words, start, byte, first = sentences(part["text"])
-        repeated = np.concatenate([[0], np.cumsum(repeated_words(words, start, listed(part["places"], words), least_words))])
-        n_repeated = repeated[start[1:]] - repeated[start[:-1]]
-        all_gone = n_repeated >= np.minimum(np.diff(start), (least_words + 1) // 2)
+        words, sentence, byte, first = sentences(part["text"])
+        begin, stop, span = spans(words, sentence, least_words)
+        key = of_text(words.text[begin], span)
+        per_text = pc.fill_null(pc.list_value_length(part["copies"]), 0).to_numpy(zero_copy_only=False)
+        listed = part["copies"].flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        _, earliest, same = np.unique(key, return_index=True, return_inverse=True)
+        copy = np.isin(key, of_text(np.repeat(np.arange(len(per_text)), per_text), listed)) | (begin > begin[earliest[same]])
+        covered = np.concatenate([[0], np.cumsum(within(len(words.hash), begin[copy], stop[copy]))])
+        all_gone = covered[sentence[1:]] - covered[sentence[:-1]] == np.diff(sentence)
         all_gone &= np.repeat(part["doc_id"].is_valid().to_numpy(zero_copy_only=False), np.diff(first))
         texts, removed = [], []
         for i, text in enumerate(part["text"].to_pylist()):
@@ -144,7 +108,7 @@ def remove_repeated_spans(docs: DataFrame, least_words: int = 25) -> DataFrame:
             "removed": pa.array(removed, pa.list_(pa.int32())),
         })
 
-    marked = rows.join(copied, ["doc_id", "text_key"], "left").select("doc_id", "text", "places")
+    marked = rows.join(copies, "doc_id", "left").select("doc_id", "text", "copies")
     return map_slices(marked, cut, "doc_id long, text string, n_sentences int, removed array<int>")
 
 

@@ -73,7 +73,42 @@ def test_shared_passages_that_begin_and_end_within_sentences(spark):
     same_start = [(8, f"{words('s', 30)}. The {words('t', 40)}."), (9, f"{words('s', 30)}. The {words('u', 40)}.")]
     one = [(10, "it " * 60), (11, f"{words('v', 30)} {words('v', 30)}"), *((i, f"{words('w', 30)}. " * 2) for i in (12, None))]
     got = sentence_spans.remove_repeated_spans(docs_of(spark, rows + same_start + one)).collect()
-    assert {r.doc_id: r.removed for r in got} == {0: [], 1: [1, 2, 3], 2: [1, 2, 3], 8: [], 9: [0], 10: [], 11: [], 12: [1], None: []}
+    assert {r.doc_id: r.removed for r in got} == {0: [], 1: [2], 2: [2], 8: [], 9: [0], 10: [], 11: [], 12: [1], None: []}
+
+
+def test_sentences_that_share_only_a_part_stay(spark):
+    words = lambda tag, n: " ".join(f"{tag}{i}" for i in range(n))
+    rows = [(1, f"{words('a', 25)} {words('b', 80)}."), (2, f"{words('a', 25)} {words('c', 80)}."), (3, f"{words('d', 5)}. {words('a', 25)} {words('e', 3)}.")]
+    assert all(not r.removed for r in sentence_spans.remove_repeated_spans(docs_of(spark, rows)).collect())
+
+
+def test_removed_sentences_equal_plain_search(spark):
+    """Texts made of few sentences, so that passages repeat within and across them in all ways."""
+    rng = np.random.default_rng(6)
+    pool = [" ".join(f"w{rng.integers(30)}" for _ in range(rng.integers(1, 9))) + "." for _ in range(9)]
+    least = 8
+    docs = [(i, [pool[k] for k in rng.integers(0, len(pool), rng.integers(0, 12))]) for i in range(60)]
+
+    def plain_spans(parts):
+        words = [(w, k) for k, part in enumerate(parts) for w in part.split()]
+        for k in range(len(parts)):
+            at = [i for i, (_, j) in enumerate(words) if j == k]
+            for a, b in {(at[0], max(at[-1] + 1, at[0] + least)), (min(at[0], at[-1] + 1 - least), at[-1] + 1)}:
+                if a >= 0 and b <= len(words):
+                    yield a, b, tuple(w for w, _ in words[a:b])
+
+    seen, want = {}, {}
+    for i, parts in docs:
+        copied = set()
+        for a, b, span in sorted(plain_spans(parts)):
+            if seen.setdefault(span, (i, a)) != (i, a):
+                copied.update(range(a, b))
+        place = [k for k, part in enumerate(parts) for _ in part.split()]
+        want[i] = [k for k in range(len(parts)) if all(p in copied for p, j in enumerate(place) if j == k)]
+    got = sentence_spans.remove_repeated_spans(docs_of(spark, [(i, " ".join(p)) for i, p in docs]).repartition(4), least).collect()
+    assert {r.doc_id: r.removed for r in got} == want and sum(map(len, want.values())) > 50
+    texts = dict(docs)
+    assert all(r.text.split() == " ".join(x for k, x in enumerate(texts[r.doc_id]) if k not in r.removed).split() for r in got)
 
 
 def test_benchmark_items_with_other_values(spark):
