@@ -20,6 +20,10 @@ BUCKET_BITS = 16
 WINDOWS = (8, 16, 32, 64)
 #: Short notices of each licence family, as their texts or their publishers word them.
 TEMPLATES = {
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3", "Licensed under the AGPL version 3",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at apache.org/licenses/LICENSE-2.0",
@@ -37,15 +41,34 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
         "Licensed under CC BY-NC 4.0", "Licensed under CC BY-NC-SA 4.0",
     ],
+    "cc0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        "This work is dedicated to the public domain under CC0 1.0", "Released under CC0 1.0 Universal",
+    ],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License",
+    ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Licensed under the GPL version 2 or later",
     ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Licensed under the ISC License",
+    ],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3", "Licensed under the LGPL version 2.1 or later",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    ],
     "mit": [
         "Released under the MIT License", "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
+    "mpl": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License 2.0",
+    ],
     "proprietary": ["All rights reserved", "All rights reserved. No part of this publication may be reproduced without prior written permission"],
 }
 
@@ -133,7 +156,7 @@ def fit(others: list[str], copies: int = 60, rounds: int = 100, false_alarms: fl
     """Logistic regression on word 1- and 2-grams: varied templates against paragraphs of the corpus.
 
     Paragraphs that hold most of a template are not used as counter-examples. A fifth of the others is
-    held back: the least probability of a family is what at most a share ``false_alarms`` of them exceeds,
+    held back: the least probability of any licence is what at most a share ``false_alarms`` of them exceeds,
     as a whole or in any window.
     """
     families, rng = sorted(TEMPLATES), np.random.default_rng(3)
@@ -165,7 +188,7 @@ def fit(others: list[str], copies: int = 60, rounds: int = 100, false_alarms: fl
         lines = grams_of(pa.array(held))
         begin, end, whose = pieces(lines.start)
         chance = np.zeros(len(held))
-        np.maximum.at(chance, whose, model.chances(lines.bucket, begin, end)[:, :-1].max(axis=1))
+        np.maximum.at(chance, whose, 1 - model.chances(lines.bucket, begin, end)[:, -1])
         model.least = float(max(0.5, np.quantile(chance, 1 - false_alarms)))
     return model
 
@@ -178,15 +201,15 @@ def learn(docs: DataFrame, most_texts: int = 300) -> LicenceModel:
     return fit(sorted({line for text in sample for line in text.split("\n") if any(c.isalnum() for c in line)}))
 
 
-def find_licences(docs: DataFrame, model: LicenceModel, least_likeness: float = 0.6) -> DataFrame:
+def find_licences(docs: DataFrame, model: LicenceModel, least_likeness: float = 0.6, some_likeness: float = 0.35) -> DataFrame:
     """Licence notices of each text: ``doc_id``, ``licence`` and ``notices``.
 
     Every paragraph is classified as a whole and in overlapping windows, so a notice is found within a long
-    line too. A family counts if its probability exceeds the calibrated least one and the piece holds
-    ``least_likeness`` of the word 1- and 2-grams of one of its templates; a paragraph with probable notices
-    but no such template has one of family ``unknown``. Of pieces that overlap, the one most like a
-    template counts. ``notices`` has the family,
-    probability and byte range of each; ``licence`` is the most probable family, NULL if there is none.
+    line too. A piece counts if the probability that it states a licence exceeds the calibrated least one.
+    Its family is sure if it has at least half of this probability and the piece holds ``least_likeness`` of
+    the word 1- and 2-grams of one of its templates. A piece that holds less, but ``some_likeness`` at least,
+    has the family ``unknown``. Of pieces that overlap, the one most like a template counts. ``notices`` has
+    the family, probability and byte range of each; ``licence`` is the most probable family, NULL if there is none.
     NULL and empty texts have no notices. Each row gives one row; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -196,10 +219,13 @@ def find_licences(docs: DataFrame, model: LicenceModel, least_likeness: float =
         begin, end, whose = pieces(grams.start)
         chance = m.chances(grams.bucket, begin, end)[:, :-1]
         probable: dict[int, list[tuple]] = {}
-        for i in np.flatnonzero(chance.max(axis=1, initial=0) > m.least):
+        any_licence = chance.sum(axis=1)
+        for i in np.flatnonzero(any_licence > m.least):
             family, a, b = m.families[int(chance[i].argmax())], int(begin[i]), int(end[i])
             likeness = m.likeness(family, grams.held(a, b))
-            sure = likeness >= least_likeness
+            if likeness < some_likeness:
+                continue
+            sure = bool(likeness >= least_likeness and 2 * chance[i].max() >= any_licence[i])
             probable.setdefault(int(whose[i]), []).append((sure, likeness if sure else 0, float(chance[i].max()), a, b, family))
         found: list[list[dict]] = [[] for _ in range(part.num_rows)]
         for line in sorted(probable):

@@ -221,3 +221,21 @@ def test_licence_notices_within_long_lines(spark):
     got = {r.doc_id: r for r in licences.find_licences(docs_of(spark, [*rows, both, (91, prose(900))]), model).collect()}
     assert [got[k].licence for k, _ in rows] == [*notices] * 5 and got[91].licence is None
     assert [n.family for n in got[90].notices] == [*notices]
+
+
+def test_related_licences_are_told_apart_and_prose_has_none(spark):
+    rng = np.random.default_rng(8)
+    vocabulary = [f"{a}{b}" for a in ("ba", "do", "ki", "lu", "me", "na") for b in ("ra", "st", "ve", "xi", "yo", "zu")] + ["the", "and", "of", "to"]
+    prose = lambda n: " ".join(rng.choice(vocabulary, n)) + "."
+    plain = docs_of(spark, [(i, "\n".join(prose(15) for _ in range(5))) for i in range(300)])
+    model = licences.learn(plain)
+    notices = {
+        "lgpl": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "agpl": "This program is licensed under the GNU Affero General Public License, version 3",
+        "gpl": "This program is licensed under the GNU General Public License, version 2",
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    }
+    held = docs_of(spark, [(i, f"{prose(20)}\n{text}\n{prose(20)}") for i, text in enumerate(notices.values())])
+    assert {r.doc_id: r.licence for r in licences.find_licences(held, model).collect()} == dict(enumerate(notices))
+    assert licences.find_licences(plain, model).filter("licence IS NOT NULL").count() == 0
