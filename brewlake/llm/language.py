@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm.shared import read_table
+from brewlake.llm.shared import broadcast_if_small, read_table, stored
 from brewlake.session import ship_package
 
 UNKNOWN = "und"
@@ -87,9 +87,10 @@ def in_other_letters(text: str, rng: np.random.Generator) -> str:
 
 
 def fit(texts: list[str], languages: list[str], dims: int = 16, epochs: int = 3, piece: int = 1000,
-        rate: float = 20.0, lost: float = 0.001) -> LanguageModel:
+        rate: float = 20.0, lost: float = 0.001, least_steps: int = 2500) -> LanguageModel:
     """Train by stochastic gradient descent on pieces of four fifths of the texts, calibrate on the rest.
 
+    A small sample is gone over more than ``epochs`` times, until ``least_steps`` are done.
     Copies of some texts in random other letters teach the model what to reject.
     The temperature minimises the held-out log loss. The least score is what all but a share
     ``lost`` of the held-out texts reach, and never above 0.5.
@@ -110,6 +111,7 @@ def fit(texts: list[str], languages: list[str], dims: int = 16, epochs: int = 3,
             examples.append((bucket, (count / count.sum()).astype(np.float32), aim[i]))
     embed = rng.uniform(-1, 1, (1 << BUCKET_BITS, dims)).astype(np.float32) / dims
     out, bias = np.zeros((dims, len(names) + 1), np.float32), np.zeros(len(names) + 1, np.float32)
+    epochs = max(epochs, -(-least_steps // max(1, len(examples))))
     steps = epochs * len(examples)
     for step, k in enumerate(np.concatenate([rng.permutation(len(examples)) for _ in range(epochs)]) if examples else []):
         bucket, share, language = examples[k]
@@ -131,19 +133,24 @@ def fit(texts: list[str], languages: list[str], dims: int = 16, epochs: int = 3,
     return model
 
 
-def learn(labelled: DataFrame, per_language: int = 400, most_languages: int = 200) -> LanguageModel:
+def learn(labelled: DataFrame, per_language: int = 400, most_texts: int = 80_000, most_chars: int = 20_000) -> LanguageModel:
     """Fit on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``lang``), the same for the same rows.
 
-    The sample holds about ``per_language`` whole texts of each of the ``most_languages`` most
-    frequent languages, drawn by a hash of the id. Rows with a NULL in any of the three are not used.
+    Every language takes part, with about ``per_language`` texts, or fewer if all of them together would
+    exceed ``most_texts``. They are drawn by a hash of the id; of a text longer than ``most_chars``, a stretch of
+    that length is used, from a place that the hash picks. Rows with a NULL in any of the three are not used.
     """
     rows = labelled.select("doc_id", "text", "lang").dropna()
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
-    if not counts:
+    counts = stored(rows.groupBy("lang").agg(F.count("*").alias("n")), "languages")
+    languages = counts.count()
+    if not languages:
         return LanguageModel([UNKNOWN], np.zeros((1 << BUCKET_BITS, 2), np.float32), np.zeros(2), 1.0, 0.0)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) / 1e6
-    drawn = reduce(Column.__or__, ((F.col("lang") == r.lang) & (draw < per_language / r["count"]) for r in counts))
-    sample = rows.filter(drawn).toPandas().sort_values(["doc_id", "text"])
+    drawn = rows.join(broadcast_if_small(counts), "lang").filter(draw < min(per_language, most_texts / languages) / F.col("n"))
+    spare = F.greatest(F.length("text") - most_chars, F.lit(0))
+    start = F.pmod(F.xxhash64("doc_id", F.lit("stretch")), spare + 1).cast("int") + 1
+    sample = drawn.select("doc_id", F.substr("text", start, F.lit(most_chars)).alias("text"), "lang").toPandas()
+    sample = sample.sort_values(["doc_id", "text"])
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
 

@@ -39,7 +39,15 @@ def fold_case(data: np.ndarray) -> np.ndarray:
     return LOWER[data] + np.where(latin, np.uint8(32), np.uint8(0))
 
 
-def canonical(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def within_sentences(words: Words) -> np.ndarray:
+    """For each word, whether the one before it belongs to the same sentence."""
+    ends = np.concatenate([[0], np.cumsum(SENTENCE_END[words.data])])
+    inside = np.zeros(len(words.hash), bool)
+    inside[1:] = (ends[words.start[1:]] == ends[words.end[:-1]]) & (words.text[1:] == words.text[:-1])
+    return inside
+
+
+def canonical(words: Words, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes with one value for all numbers, one for all names and one for all units, in two readings.
 
     In the first, every capitalised word is a name, so equal passages read the same in any text. In the
@@ -47,29 +55,29 @@ def canonical(words: Words) -> tuple[np.ndarray, np.ndarray]:
     one also matches a sentence that begins with a small letter in one of two texts. Words in capitals
     throughout and those of ``COMMON`` are not names.
     """
-    data, n = words.data, len(words.hash)
+    data = words.data
     initial, second = data[words.start], data[np.minimum(words.start + 1, len(data) - 1)]
     units, common = (words_of(pa.array([" ".join(x)])).hash for x in (UNITS, COMMON))
     token = np.where(np.isin(words.hash, units), UNIT, words.hash)
     token = np.where((initial >= 48) & (initial <= 57), NUMBER, token)
-    ends = np.concatenate([[0], np.cumsum(SENTENCE_END[data])])
-    inside = np.zeros(n, bool)
-    inside[1:] = (ends[words.start[1:]] == ends[words.end[:-1]]) & (words.text[1:] == words.text[:-1])
     capital = (initial >= 65) & (initial <= 90) & (second >= 97) & (words.end - words.start > 1)
     capital[capital] = ~np.isin(words.hash[capital], common)
     own = mix(words.hash + words.text.astype(np.uint64))
     return np.where(capital, NAME, token), np.where(capital & np.isin(own, np.unique(own[capital & inside])), NAME, token)
 
 
-def template_windows(part: pa.RecordBatch, widths: list[int], whole: bool, keys: np.ndarray | None) -> pa.Table:
+def template_windows(part: pa.RecordBatch, widths: list[int], least_words: int, whole: bool, keys: np.ndarray | None) -> pa.Table:
     """Windows of words as they stand and of canonical words, with the values behind their placeholders.
 
     ``whole`` makes one window of a text shorter than the largest width. With ``keys``, only
     windows with one of these keys are returned. Every window is given as it stands (``exact``). It is
     also given in each reading with placeholders, if it has some and more than half of its words are plain.
+    Windows of fewer than ``least_words`` are given only as they stand, and only if they are whole sentences.
     """
     words = words_of(part["text"], fold_case, BREAKS)
-    named, told = canonical(words)
+    inside = within_sentences(words)
+    named, told = canonical(words, inside)
+    edge = np.append(~inside, True)
     # The words as they stand, with the placeholders of the first reading, and both readings.
     readings = [(words.hash, named), (named, named), (told, told)]
     plain = [np.concatenate([[0], np.cumsum(token > 3)]) for _, token in readings]
@@ -83,10 +91,12 @@ def template_windows(part: pa.RecordBatch, widths: list[int], whole: bool, keys:
         text = np.repeat(np.arange(len(n)), count)
         place = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count, count)
         start = words.first[text] + place
-        for k, (value, token) in enumerate(readings):
+        for k, (value, token) in enumerate(readings if width >= least_words else readings[:1]):
             key = run_hashes(value, start, start + width).view(np.int64)
             n_plain = plain[k][start + width] - plain[k][start]
             take = np.full(len(key), True) if k == 0 else (n_plain > width // 2) & (n_plain < width)
+            if width < least_words:
+                take = edge[start] & edge[start + width]
             if k == 2:
                 take &= differs[start + width] > differs[start]
             if keys is not None and len(key):
@@ -113,16 +123,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_word
     """Pairs of documents and benchmark items whose templates match.
 
     Numbers, names and units become typed placeholders; windows of ``width`` words are matched by
-    their hash. An item of ``least_words`` to ``width`` words is one window; shorter ones are not
-    searched. A window with the item's own words always matches. One with other values needs more plain
+    their hash. An item of up to ``width`` words is one window; with fewer than ``least_words`` it must stand
+    in the document word for word, as a sentence or line of its own. A window with the item's own words always matches. One with other values needs more plain
     words than placeholders, and among windows at the same distance each value of the item must stand
     for one value in the document throughout. A pair is returned if such windows make up ``least_share`` of
     the item: ``doc_id``, ``item_id``, ``share`` and ``changed``, whether any value differs.
-    NULL texts match nothing; repeated rows and NULL ids give one pair for each id and item.
+    Texts that are NULL or have no word match nothing; repeated rows and NULL ids give one pair for each id and item.
     """
-    widths = list(range(least_words, width + 1))
+    widths = list(range(1, width + 1))
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text")
-    items = map_slices(items, lambda part: template_windows(part, widths, True, None), WINDOWS).distinct()
+    items = map_slices(items, lambda part: template_windows(part, widths, least_words, True, None), WINDOWS).distinct()
     sizes = [r.width for r in items.select("width").distinct().collect()]
     distinct = items.select("key").distinct()
     keys = None
@@ -130,7 +140,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_word
         keys = docs.sparkSession.sparkContext.broadcast(np.sort(distinct.toPandas()["key"].to_numpy(np.int64)))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    search = lambda part: template_windows(part, sizes or [width], False, keys.value if keys else None)
+    search = lambda part: template_windows(part, sizes or [width], least_words, False, keys.value if keys else None)
     hits = map_slices(texts, search, WINDOWS).alias("d").join(items.alias("b"), ["key", "width"]).select(
         F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"), "b.windows", F.col("b.place"),
         (F.col("d.place") - F.col("b.place")).alias("shift"),

@@ -161,6 +161,18 @@ def test_capitals_elsewhere_in_a_text_do_not_hide_items(spark):
     assert [(r.item_id, r.changed) for r in got if r.doc_id == 4] == [(3, True)]
 
 
+def test_short_items_match_as_sentences_of_their_own(spark):
+    rows = [
+        (1, "A quiz. What is osmosis? Nobody knew."), (2, "quiz\nwhat is osmosis\nanswer"), (3, "They asked what is osmosis and left."),
+        (4, "What is osmosis"), (5, "What is erosion?"), (6, "Name 3 rivers."), (7, "Name 4 rivers."), *ODD,
+    ]
+    benchmark = spark.createDataFrame([(1, "What is osmosis?"), (2, "Name 3 rivers."), (3, " ?!")], "item_id long, text string")
+    got = template_leaks.find_leaks(docs_of(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.share, r.changed) for r in got) == [
+        (1, 1, 1.0, False), (2, 1, 1.0, False), (4, 1, 1.0, False), (6, 2, 1.0, False),
+    ]
+
+
 def made_up_language(rng, syllables, n):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n))
 
@@ -177,6 +189,17 @@ def test_language_held_out_accuracy_and_rejection(spark):
     assert all(r.p.rejected for r in got[60:]) and got[61].p.lang_pred == got[62].p.lang_pred == "und"
 
 
+def test_every_language_is_learned_from_a_bounded_sample(spark):
+    rng = random.Random(5)
+    kinds = {f"x{i}": [chr(0x4E00 + 8 * i + k) for k in range(8)] for i in range(12)}
+    rows = [(i, made_up_language(rng, kinds[f"x{i % 12}"], 400), f"x{i % 12}") for i in range(360)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn(labelled, most_texts=240, most_chars=300)
+    assert model.languages == sorted(kinds)
+    got = labelled.select("lang", language.predict(labelled, model).alias("p")).collect()
+    assert sum(r.lang == r.p.lang_pred for r in got) >= 350
+
+
 def test_grades_in_order(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(200)]
