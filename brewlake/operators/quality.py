@@ -227,6 +227,27 @@ def _result_struct(i: int, kind: str, kw: Mapping[str, Any], rule: Rule) -> Colu
     )
 
 
+def runnable_checks(expectations: Sequence[Mapping[str, Any]], rules: Mapping[str, Rule]) -> list[tuple[str, Mapping[str, Any]]]:
+    """Each expectation's type and arguments; raises :class:`SuiteError` if one of them cannot run."""
+    checks = [(e.get("expectation_type"), e.get("kwargs") or {}) for e in expectations]
+    for kind, kw in checks:
+        if kind not in rules:
+            raise SuiteError(f"no rule for expectation type {kind}")
+        if not isinstance(rules[kind], TableRule) and checked_column(kw) is None:
+            raise SuiteError(f"{kind} names no column")
+    return checks
+
+
+def failed_checks(expectations: Sequence[Mapping[str, Any]], rules: Mapping[str, Rule] = RULES) -> Column:
+    """The positions in the suite, ascending, of the checks on single rows that a row fails.
+
+    Checks on the row count or on rows together say nothing about one row and are left out.
+    """
+    checks = runnable_checks(expectations, rules)
+    failed = [F.when(rules[kind].unexpected(kw), F.lit(i)) for i, (kind, kw) in enumerate(checks) if isinstance(rules[kind], RowRule)]
+    return F.array_compact(F.array(*failed)).cast("array<int>")
+
+
 def evaluate_suite(
     df: DataFrame, expectations: Sequence[Mapping[str, Any]], by: Sequence[str] = (), rules: Mapping[str, Rule] = RULES
 ) -> DataFrame:
@@ -235,12 +256,7 @@ def evaluate_suite(
     A type without a rule, or a column check without a column, raises :class:`SuiteError` before any
     data is read.
     """
-    checks = [(e.get("expectation_type"), e.get("kwargs") or {}) for e in expectations]
-    for kind, kw in checks:
-        if kind not in rules:
-            raise SuiteError(f"no rule for expectation type {kind}")
-        if not isinstance(rules[kind], TableRule) and checked_column(kw) is None:
-            raise SuiteError(f"{kind} names no column")
+    checks = runnable_checks(expectations, rules)
     counts = [F.count(F.lit(1)).alias("__rows")]
     grouped = []
     for i, (kind, kw) in enumerate(checks):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +14,10 @@ from pyspark.sql import functions as F
 
 from brewlake.operators import quality
 from brewlake.plans import models
+from brewlake.plans.layers import name_table
+from brewlake.schema import RAW_SCHEMA
 from brewlake.session import work_path
-from brewlake.sources.store import PartitionedTable
+from brewlake.sources.store import PartitionedTable, VersionedTable, create_namespace
 from brewlake.sources.tables import expectation_suites, model_tests, raw_breweries
 
 TARGET = "raw_breweries"
@@ -119,6 +123,27 @@ def quality_gate(spark: SparkSession, raw: DataFrame, suite: dict, run_id: str,
     return stored
 
 
+#: Rows of the raw table that pass all checks on single rows, and those that fail one or more.
+PASSING_ROWS, FAILING_ROWS = "quality.passing_rows", "quality.failing_rows"
+
+
+def split_failing_rows(spark: SparkSession, raw: DataFrame, suite: dict, root: str,
+                       rules: Mapping[str, quality.Rule] = quality.RULES) -> DataFrame:
+    """Divide the raw table into clean rows and failing ones; returns the latter, with their ``failed_checks``.
+
+    Every row is judged alone, in one scan, and written once, to one of two folders of a new version. Then
+    ``quality.passing_rows`` (the raw columns) and ``quality.failing_rows`` are pointed at them. Repeated rows are kept.
+    """
+    judged = raw.withColumn("failed_checks", quality.failed_checks(suite["expectations"], rules))
+    path = VersionedTable(spark, f"{root}/judged_rows").replace(
+        judged.withColumn("failing", F.size("failed_checks") > 0), partition_by=["failing"]
+    )
+    create_namespace(spark, "quality", f"{root}/catalog/quality.db")
+    name_table(spark, PASSING_ROWS, f"{path}/failing=false", RAW_SCHEMA)
+    name_table(spark, FAILING_ROWS, f"{path}/failing=true", judged.schema)
+    return spark.table(FAILING_ROWS)
+
+
 # --------------------------------------------------------------------------- jobs
 
 DEFAULT_RUN_ID = "adhoc"
@@ -145,6 +170,17 @@ def run_suite_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_suite(raw_breweries(spark, folder), _suite(spark, folder))
 
 
+#: The suite whose checks decide which raw rows are set aside.
+ROW_SUITE_ID = 11
+
+
+def split_failing_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows that fail a check of the directory's row suite, with the checks; all others become a clean table."""
+    suite = load_suite(expectation_suites(spark, folder), ROW_SUITE_ID)
+    root = work_path(spark, "split_rows", hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12])
+    return split_failing_rows(spark, raw_breweries(spark, folder), suite, root)
+
+
 def suite_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Overall verdict and counts of one evaluation of the default suite."""
     suite = _suite(spark, folder)
