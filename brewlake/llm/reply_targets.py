@@ -26,19 +26,8 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
-def reply_examples(turns: DataFrame) -> DataFrame:
-    """Expand conversations into one training example for each assistant turn, in linear space.
-
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. One row comes back for each turn:
-    ``conv_id``, ``turn``, ``formatted``, where it begins and ends in the conversation's text (code
-    points), ``is_example``, and for these ``loss_start`` and ``loss_end``. The row of an assistant
-    turn is an example: its context is the conversation's text up to ``start``, and only the reply
-    between ``loss_start`` and ``loss_end`` is trained on. Contexts are shared rather than copied, as
-    copies would grow with the square of a conversation's length; ``example_texts`` writes them out.
-
-    A NULL text or role counts as empty. Rows that share a turn number follow each other by role and
-    text. Rows with a NULL ``conv_id`` form one conversation. Other columns are ignored.
-    """
+def placed_turns(turns: DataFrame) -> DataFrame:
+    """Format each turn and find where it begins and ends in its conversation's text (code points)."""
     head = F.concat(F.lit("<turn "), escape(F.col("role")), F.lit(">\n"))
     parts = turns.select("conv_id", "turn", "role", "text", head.alias("head"), escape(F.col("text")).alias("body"))
     parts = parts.withColumn("formatted", F.concat("head", "body", F.lit("</turn>\n")))
@@ -48,57 +37,88 @@ def reply_examples(turns: DataFrame) -> DataFrame:
     trained = F.coalesce(F.col("role") == TRAINED_ROLE, F.lit(False))
     loss = start + F.length("head")
     return placed.select(
-        "conv_id", "turn", "formatted", start.alias("start"), "end", trained.alias("is_example"),
+        "conv_id", "turn", "formatted", start.alias("start"), trained.alias("is_example"),
         F.when(trained, loss).alias("loss_start"), F.when(trained, loss + F.length("body")).alias("loss_end"),
     )
 
 
-def example_texts(examples: DataFrame) -> DataFrame:
-    """Write out each example's whole ``text``, context included, with its loss range.
+def reply_examples(turns: DataFrame) -> DataFrame:
+    """Expand conversations into one training example for each assistant turn, after all turns before it.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. An example has ``conv_id`` and ``turn`` of
+    its reply, ``turns`` (the formatted turns from the first to the reply), ``start`` (where the reply's turn
+    begins in their text, in code points), and ``loss_start`` and ``loss_end``, between which lies the reply:
+    only this is trained on. A conversation that does not end with a reply gives one more row with all its turns,
+    where ``is_example`` is false and nothing is trained on.
+
+    The size grows with the square of a conversation's number of turns. A NULL text or role counts as empty.
+    Rows that share a turn number follow each other by role and text. Rows with a NULL ``conv_id`` form one
+    conversation. Other columns are ignored.
+    """
+    in_order = Window.partitionBy("conv_id").orderBy("start")
+    so_far = F.collect_list("formatted").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    is_last = F.lead("start").over(in_order).isNull()
+    expanded = placed_turns(turns).withColumns({"turns": so_far, "is_last": is_last}).filter("is_example OR is_last")
+    return expanded.select("conv_id", "turn", "turns", "start", "is_example", "loss_start", "loss_end")
+
 
-    The size grows with the square of a conversation's number of turns.
+def example_texts(examples: DataFrame, unanswered: bool = False) -> DataFrame:
+    """Each example as one ``text``, with its loss range.
+
+    With ``unanswered``, also the texts of conversations that do not end with a reply; their range is NULL.
     """
-    so_far = Window.partitionBy("conv_id").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    text = F.array_join(F.collect_list("formatted").over(so_far), "").alias("text")
-    return examples.select("conv_id", "turn", text, "is_example", "loss_start", "loss_end").filter("is_example").drop("is_example")
+    kept = examples if unanswered else examples.filter("is_example")
+    return kept.select("conv_id", "turn", "start", F.array_join("turns", "").alias("text"), "loss_start", "loss_end")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Read the examples of each conversation back into turns and replies, and digest both.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (role, line break, text, line break for each
-    turn), ``loss_chars`` and ``loss_sha256`` of all text under the loss mask, and
-    ``formatted_chars``. Rows stream through in order: a task keeps running digests, not texts.
+    turn), ``loss_chars`` and ``loss_sha256`` of all text under the loss mask, ``formatted_chars``, and
+    ``n_examples`` and ``example_chars``, the number and length of the examples. Each example has to
+    continue the one before it; otherwise the query fails. A task keeps running digests and one example.
     """
     ship_package(turns.sparkSession)
-    fields = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-
-    def row(conv: int | None, n: int, whole, chars: int, loss, size: int) -> dict:
-        return {"conv_id": conv, "n_turns": n, "turns_sha256": whole.hexdigest(), "loss_chars": chars,
-                "loss_sha256": loss.hexdigest(), "formatted_chars": size}
-
+    fields = (
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
+        "n_examples long, example_chars long"
+    )
     types = pa.schema([(f.split()[0], pa.int64() if f.endswith("long") else pa.string()) for f in fields.split(", ")])
 
+    def row(conv: int | None, n: int, whole, chars: int, loss, text: str, examples: int, size: int) -> dict:
+        values = (conv, n, whole.hexdigest(), chars, loss.hexdigest(), len(text), examples, size)
+        return dict(zip(types.names, values))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
         for batch in batches:
             done = []
-            for x in batch.to_pylist():
-                if state is None or state[0] != x["conv_id"]:
+            for conv, text, start, end in zip(*(batch[c] for c in ("conv_id", "text", "loss_start", "loss_end"))):
+                conv, text, start, end = conv.as_py(), text.as_py(), start.as_py(), end.as_py()
+                if state is None or state[0] != conv:
                     if state:
                         done.append(row(*state))
-                    state = [x["conv_id"], 0, sha256(), 0, sha256(), 0]
-                role, text = map(unescape, TURN.fullmatch(x["formatted"]).groups())
-                state[1] += 1
-                state[2].update(f"{role}\n{text}\n".encode())
-                if x["is_example"]:
-                    reply = unescape(x["formatted"][x["loss_start"] - x["start"] : x["loss_end"] - x["start"]])
+                    state = [conv, 0, sha256(), 0, sha256(), "", 0, 0]
+                at = len(state[5])
+                if not text.startswith(state[5]):
+                    raise ValueError(f"an example of conversation {conv} lacks the turns before it")
+                while at < len(text):
+                    turn = TURN.match(text, at)
+                    role, said = map(unescape, turn.groups())
+                    state[1] += 1
+                    state[2].update(f"{role}\n{said}\n".encode())
+                    at = turn.end()
+                if start is not None:
+                    reply = unescape(text[start:end])
                     state[3] += len(reply)
                     state[4].update(reply.encode())
-                state[5] = x["end"]
+                    state[6] += 1
+                    state[7] += len(text)
+                state[5] = text
             yield pa.RecordBatch.from_pylist(done, types)
         if state:
             yield pa.RecordBatch.from_pylist([row(*state)], types)
 
-    examples = reply_examples(turns.withColumn("conv_id", F.col("conv_id").cast("long")))
-    return examples.sortWithinPartitions("conv_id", "start").mapInArrow(read, fields)
+    texts = example_texts(reply_examples(turns.withColumn("conv_id", F.col("conv_id").cast("long"))), unanswered=True)
+    return texts.sortWithinPartitions("conv_id", "start").mapInArrow(read, fields)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 
 from brewlake.llm import mixing, personal_data, reply_targets
 
@@ -123,3 +124,24 @@ def test_replies_read_back_from_the_loss_mask(spark):
     digests = {r.conv_id: r for r in reply_targets.conversation_digests(turns).collect()}
     assert (digests[1].n_turns, digests[1].loss_chars, digests[2].loss_chars, len(digests)) == (5, 13, 0, 4)
     assert reply_targets.conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_every_reply_is_an_example_with_all_turns_before_it(spark):
+    # Made-up turns; the second conversation ends without a reply, the third has none.
+    talks = {1: "uauaa", 2: "saus", 3: "uu"}
+    rows = [(c, n, {"u": "user", "a": "assistant", "s": "system"}[r], f"<{c}.{n}>") for c, t in talks.items() for n, r in enumerate(t)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(3)
+    found = defaultdict(list)
+    for r in reply_targets.reply_examples(turns).orderBy("conv_id", "start").collect():
+        found[r.conv_id].append((len(r.turns), r.is_example))
+    assert found == {1: [(2, True), (4, True), (5, True)], 2: [(2, True), (4, False)], 3: [(2, False)]}
+    digests = {r.conv_id: r for r in reply_targets.conversation_digests(turns).collect()}
+    assert {c: r.n_examples for c, r in digests.items()} == {1: 3, 2: 1, 3: 0}
+    for conv, r in digests.items():
+        said = [(role, text) for c, _, role, text in rows if c == conv]
+        replies = "".join(text for role, text in said if role == "assistant")
+        lengths = [len(f"<turn {role}>\n\\{text[:-1]}\\></turn>\n") for role, text in said]
+        assert r.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for role, text in said).encode()).hexdigest()
+        assert (r.n_turns, r.loss_chars, r.loss_sha256) == (len(said), len(replies), sha256(replies.encode()).hexdigest())
+        assert r.formatted_chars == sum(lengths)
+        assert r.example_chars == sum(sum(lengths[: n + 1]) for n, (role, _) in enumerate(said) if role == "assistant")
