@@ -6,6 +6,17 @@ import json
 
 from brewlake.functions import jsontext as J
 from brewlake.schema import RAW_PAYLOAD_COLUMNS
+from brewlake.sources import snapshots
+
+
+def parses(df) -> int:
+    """How often the plan of ``df`` parses a record."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("from_json(StructField")
+
+
+def test_conforming_parses_each_record_once(spark):
+    records = spark.createDataFrame([('{"id": "a", "phone": 5}',)], "record string")
+    assert parses(snapshots.conform(records)) == 1
 
 
 def test_numbers_keep_their_spelling(spark):
