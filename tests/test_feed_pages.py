@@ -9,7 +9,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from brewlake.sources import feed_pages as fp
+from brewlake.sources import snapshots
 from tests import feed_reference as ref
+from tests.test_jsontext import parses
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
@@ -146,3 +148,8 @@ def test_snapshot_reports(spark, folder):
         for k in ref.KNOWN:
             want_c[(d, k)] = (len(rows), sum(k in r[4] for r in rows), sum(r[4].get(k) is not None for r in rows))
     assert cov == want_c
+
+
+def test_rebuilt_history_parses_each_record_once(spark, sf0001):
+    eff = fp.classified_effective(fp.read_pages(spark, sf0001))
+    assert parses(snapshots.conform(fp.records_from(eff, fp.run_status(eff)), keep=["feed_id"])) == 1
