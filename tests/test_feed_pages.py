@@ -153,3 +153,7 @@ def test_snapshot_reports(spark, folder):
 def test_rebuilt_history_parses_each_record_once(spark, sf0001):
     eff = fp.classified_effective(fp.read_pages(spark, sf0001))
     assert parses(snapshots.conform(fp.records_from(eff, fp.run_status(eff)), keep=["feed_id"])) == 1
+
+
+def test_coverage_drift_parses_each_record_once(spark, sf0001):
+    assert parses(fp.coverage_drift(fp.read_pages(spark, sf0001))) == 1
