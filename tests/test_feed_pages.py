@@ -161,3 +161,7 @@ def test_coverage_drift_parses_each_record_once(spark, sf0001):
 
 def test_key_coverage_parses_each_record_once(spark, sf0001):
     assert parses(fp.key_coverage(fp.records(fp.read_pages(spark, sf0001)))) == 1
+
+
+def test_case_variants_parse_each_record_once(spark, sf0001):
+    assert parses(fp.case_variant_keys(fp.read_pages(spark, sf0001))) == 1
