@@ -41,9 +41,10 @@ def fold_case(data: np.ndarray) -> np.ndarray:
 
 def within_sentences(words: Words) -> np.ndarray:
     """For each word, whether the one before it belongs to the same sentence."""
-    ends = np.concatenate([[0], np.cumsum(SENTENCE_END[words.data])])
+    ends = np.flatnonzero(SENTENCE_END[words.data])
     inside = np.zeros(len(words.hash), bool)
-    inside[1:] = (ends[words.start[1:]] == ends[words.end[:-1]]) & (words.text[1:] == words.text[:-1])
+    same = np.searchsorted(ends, words.start[1:]) == np.searchsorted(ends, words.end[:-1])
+    inside[1:] = same & (words.text[1:] == words.text[:-1])
     return inside
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +29,27 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=32)
-def _powers(base: np.uint64, bits: int) -> np.ndarray:
-    table = np.full(1 << bits, base)
-    table[0] = 1
-    return np.multiply.accumulate(table, out=table)
+#: The longest tables of powers so far, of ``BASE`` and of its inverse; shorter ones are their beginnings.
+_powers: list[np.ndarray] = []
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """``BASE ** i`` and its inverse for ``i < n``, modulo 2**64."""
-    bits = max(10, int(n).bit_length())
-    return _powers(BASE, bits)[:n], _powers(BASE_INVERSE, bits)[:n]
+    if not _powers or len(_powers[0]) < n:
+        tables = [np.full(1 << max(10, int(n).bit_length()), base) for base in (BASE, BASE_INVERSE)]
+        for table in tables:
+            table[0] = 1
+            np.multiply.accumulate(table, out=table)
+        _powers[:] = tables
+    return _powers[0][:n], _powers[1][:n]
 
 
 def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """One hash for each run ``values[start:end]``; equal runs have equal hashes wherever they stand."""
     up, down = powers(len(values) + 1)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)], dtype=np.uint64)])
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.multiply(values, up[: len(values)], out=total[1:])
+    np.cumsum(total, out=total)
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
@@ -82,8 +85,9 @@ def words_of(
     begins = np.cumsum([0, *(len(x) + 1 for x in raw)])
     first = np.searchsorted(start, begins)
     text = np.repeat(np.arange(len(raw)), np.diff(first))
-    folded = fold(data) if fold else data
-    return Words(data, run_hashes(folded.astype(np.uint64) + np.uint64(1), start, end), text, start, end, first)
+    values = (fold(data) if fold else data).astype(np.uint64)
+    values += np.uint64(1)
+    return Words(data, run_hashes(values, start, end), text, start, end, first)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from brewlake.llm import graded_quality, language, licences, repetition, sentence_spans, template_leaks
-from brewlake.llm.words import shingles, words_of
+from brewlake.llm.words import powers, shingles, words_of
 
 ODD = [(1, None), (2, ""), (3, "x"), (3, "x"), (None, "é \x1c y")]
 
@@ -262,3 +262,9 @@ def test_related_licences_are_told_apart_and_prose_has_none(spark):
     held = docs_of(spark, [(i, f"{prose(20)}\n{text}\n{prose(20)}") for i, text in enumerate(notices.values())])
     assert {r.doc_id: r.licence for r in licences.find_licences(held, model).collect()} == dict(enumerate(notices))
     assert licences.find_licences(plain, model).filter("licence IS NOT NULL").count() == 0
+
+
+def test_hashing_keeps_one_table_of_powers():
+    longest = powers(100_000)
+    for n in (10, 5_000, 70_000):
+        assert all(np.shares_memory(a, b) and len(a) == n for a, b in zip(powers(n), longest))
