@@ -167,7 +167,7 @@ def test_case_variants_parse_each_record_once(spark, sf0001):
     assert parses(fp.case_variant_keys(fp.read_pages(spark, sf0001))) == 1
 
 
-@pytest.mark.parametrize("report", [fp.records, lambda pages: fp.key_coverage(fp.records(pages))])
+@pytest.mark.parametrize("report", [fp.coverage_drift, fp.records, lambda pages: fp.key_coverage(fp.records(pages))])
 def test_each_page_body_is_parsed_once(spark, sf0001, report):
     plan = report(fp.read_pages(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(ArrayType") == 1
