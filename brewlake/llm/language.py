@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,10 +159,13 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.judge(x) for x in texts], columns=["lang_pred", "score", "rejected"])
+    kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 
-    return F.pandas_udf(run, "lang_pred string, score double, rejected boolean")(F.col(text))
+    def run(texts: pa.Array) -> pa.Array:
+        # One text at a time: a batch is never held as Python strings, too.
+        return pa.array([shared.value.judge(x.as_py()) for x in texts], kind)
+
+    return F.arrow_udf(run, "lang_pred string, score double, rejected boolean")(F.col(text))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
